@@ -1,0 +1,218 @@
+"""Spreadsheet (``.xlsx``) folders as tables.
+
+Weekly exports and attendance sheets arrive as workbooks. A folder of them
+is read with Spark's ``binaryFile`` source; each workbook is decoded inside
+a task (``mapInPandas``) into cells ``(file, row, col, value)``, using only
+the standard ``zipfile`` and XML modules. Tables are then assembled with
+ordinary Spark operations, so the work scales with the number of files and
+no workbook passes through the driver.
+
+Cell values come back as text: numbers as written in the file, shared and
+inline strings, booleans as ``TRUE``/``FALSE``, and date-formatted numbers
+as ISO dates (``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``). Empty cells are
+absent. Rows and columns are numbered from 0.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import posixpath
+import re
+import sys
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+# The decoding functions run inside Python tasks; ship them with the task
+# instead of requiring this package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CELL_SCHEMA = "file string, sheet string, row bigint, col bigint, value string"
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_REF = re.compile(r"([A-Z]+)([0-9]+)")
+# Built-in number formats that display dates or times.
+_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_EPOCH = dt.datetime(1899, 12, 30)
+
+
+def column_index(letters: str) -> int:
+    """0-based index of a column name such as ``A`` or ``AB``."""
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format shows a date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    root = ET.fromstring(zf.read("xl/styles.xml"))
+    custom = {}
+    for fmt in root.iterfind("m:numFmts/m:numFmt", _NS):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", fmt.get("formatCode", "")).lower()
+        custom[int(fmt.get("numFmtId"))] = any(ch in code for ch in "ymd")
+    styles = set()
+    for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)):
+        fid = int(xf.get("numFmtId", "0"))
+        if fid in _DATE_FORMAT_IDS or custom.get(fid, False):
+            styles.add(i)
+    return styles
+
+
+def _serial_to_text(serial: str) -> str:
+    value = _EPOCH + dt.timedelta(days=float(serial))
+    value = value.replace(microsecond=0) if value.microsecond < 500_000 else \
+        (value + dt.timedelta(seconds=1)).replace(microsecond=0)
+    return value.strftime("%Y-%m-%d") if value.time() == dt.time() else value.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _sheet_targets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """``(sheet name, part path)`` in workbook order."""
+    book = ET.fromstring(zf.read("xl/workbook.xml"))
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.iterfind("rel:Relationship", _NS)}
+    sheets = []
+    for s in book.iterfind("m:sheets/m:sheet", _NS):
+        target = targets[s.get(f"{{{_NS['r']}}}id")]
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        sheets.append((s.get("name"), path))
+    return sheets
+
+
+def decode_cells(content: bytes, sheet: str | int | None = None) -> Iterator[tuple[str, int, int, str]]:
+    """Cells of one sheet (by name or position; default the first) of one
+    workbook as ``(sheet, row, col, value)``."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        sheets = _sheet_targets(zf)
+        if isinstance(sheet, int):
+            name, part = sheets[sheet]
+        elif sheet is None:
+            name, part = sheets[0]
+        else:
+            matches = [s for s in sheets if s[0] == sheet]
+            if not matches:
+                return
+            name, part = matches[0]
+        shared = []
+        if "xl/sharedStrings.xml" in zf.namelist():
+            shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
+        dates = _date_styles(zf)
+        root = ET.fromstring(zf.read(part))
+        for r_index, row in enumerate(root.iterfind("m:sheetData/m:row", _NS)):
+            row_no = int(row.get("r", r_index + 1)) - 1
+            for c_index, cell in enumerate(row.iterfind("m:c", _NS)):
+                ref = _REF.fullmatch(cell.get("r", ""))
+                col = column_index(ref.group(1)) if ref else c_index
+                kind = cell.get("t", "n")
+                v = cell.find("m:v", _NS)
+                if kind == "inlineStr":
+                    node = cell.find("m:is", _NS)
+                    value = _text(node) if node is not None else None
+                elif v is None or v.text is None:
+                    value = None
+                elif kind == "s":
+                    value = shared[int(v.text)]
+                elif kind == "b":
+                    value = "TRUE" if v.text == "1" else "FALSE"
+                elif kind == "n" and int(cell.get("s", "0")) in dates:
+                    value = _serial_to_text(v.text)
+                else:
+                    value = v.text
+                if value is not None:
+                    yield name, row_no, col, value
+
+
+def workbook_cells(spark: SparkSession, folder: str, sheet: str | int | None = None,
+                   pattern: str = "*.xlsx") -> DataFrame:
+    """Every cell of one sheet of every workbook directly in ``folder``.
+
+    The folder is not searched recursively; an empty folder is an error.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "false").load(folder).select("path", "content"))
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for path, content in zip(batch["path"], batch["content"]):
+                name = posixpath.basename(path)
+                out.extend((name, s, r, c, v) for s, r, c, v in decode_cells(bytes(content), sheet))
+            yield pd.DataFrame(out, columns=["file", "sheet", "row", "col", "value"])
+
+    return files.mapInPandas(decode, CELL_SCHEMA)
+
+
+def _rows_as_maps(cells: DataFrame, header_row: int) -> DataFrame:
+    body = cells.filter(F.col("row") > F.lit(header_row))
+    return body.groupBy("file", "row").agg(F.map_from_entries(F.collect_list(F.struct("col", "value"))).alias("cells"))
+
+
+def sheet_table(cells: DataFrame, header_row: int = 0, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows of every file under their own header, stacked by header name.
+
+    Columns are ``file``, ``row`` and the header names (``columns`` when
+    given, else every header found, in order of first appearance); a column
+    a file lacks is null. All values are text.
+    """
+    headers = cells.filter(F.col("row") == F.lit(header_row)).select("file", "col", F.col("value").alias("header"))
+    if columns is None:
+        # One row per distinct header name: bounded by the width of the sheets.
+        order = headers.groupBy("header").agg(F.min("col").alias("c")).orderBy("c", "header").collect()
+        columns = [r.header for r in order]
+    body = cells.filter(F.col("row") > F.lit(header_row)).join(headers, ["file", "col"], "inner")
+    rows = body.groupBy("file", "row").agg(
+        F.map_from_entries(F.collect_list(F.struct("header", "value"))).alias("cells"))
+    return rows.select("file", "row", *[F.col("cells").getItem(c).alias(c) for c in columns])
+
+
+def stack_by_position(cells: DataFrame, header_row: int = 0) -> DataFrame:
+    """Rows of every file stacked by column position under the header of the
+    last file (by file name); each file's own header row is left out."""
+    last = cells.agg(F.max("file").alias("file")).first()["file"]
+    # The header of one file: bounded by the width of the sheet.
+    header = cells.filter((F.col("file") == F.lit(last)) & (F.col("row") == F.lit(header_row))).orderBy("col").collect()
+    names = {r["col"]: r["value"] for r in header}
+    rows = _rows_as_maps(cells, header_row)
+    return rows.select("file", "row", *[F.col("cells").getItem(F.lit(c)).alias(n) for c, n in sorted(names.items())])
+
+
+def attendance_grid(cells: DataFrame, title_rows: int = 2, label_cols: int = 3, name_col: int = 1,
+                    max_rows: int | None = None) -> DataFrame:
+    """Attendance sheets laid out as a grid into long rows.
+
+    After ``title_rows`` title rows come a row of dates (a merged cell over
+    each date's shift columns, so only its first column holds the date) and
+    a row of shift labels; the body has ``label_cols`` label columns (number,
+    name, total) and then one code per date and shift. ``max_rows`` cuts the
+    sheet after that many rows. Returns ``file, employee, work_date, shift,
+    code`` for every non-empty code cell.
+    """
+    date_row, shift_row = title_rows, title_rows + 1
+    grid = cells if max_rows is None else cells.filter(F.col("row") < F.lit(max_rows))
+    dates = grid.filter((F.col("row") == F.lit(date_row)) & (F.col("col") >= F.lit(label_cols)))
+    shifts = grid.filter((F.col("row") == F.lit(shift_row)) & (F.col("col") >= F.lit(label_cols)))
+    # A merged date header covers the columns to its right until the next date.
+    header = shifts.select("file", "col", F.col("value").alias("shift")).join(
+        dates.select("file", "col", F.col("value").alias("date_text")), ["file", "col"], "left")
+    fill = Window.partitionBy("file").orderBy("col").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    header = header.withColumn("work_date", F.to_date(F.last("date_text", ignorenulls=True).over(fill)))
+    body = grid.filter(F.col("row") > F.lit(shift_row))
+    names = body.filter(F.col("col") == F.lit(name_col)).select("file", "row", F.col("value").alias("employee"))
+    codes = body.filter(F.col("col") >= F.lit(label_cols)).select("file", "row", "col", F.col("value").alias("code"))
+    joined = codes.join(header.select("file", "col", "work_date", "shift"), ["file", "col"], "inner").join(
+        names, ["file", "row"], "inner")
+    return joined.select("file", "employee", "work_date", "shift", "code")
