@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskflow.plans import exports as X
 from deskflow.plans import scorecards as S
+from deskflow.plans.sql_export import export_sql
 from deskflow.session import fresh_work_dir
 from deskflow.sources import exports as E
 from deskflow.sources.files import read_saved_table, write_table
@@ -239,3 +242,27 @@ SELECT team, report_date, platform, department, metric, value,
        CASE WHEN (CASE {_RED} ELSE false END) THEN 'red' ELSE 'green' END AS status
 FROM u
 """
+
+
+# A typical caller statement: resolved and open tickets per client since a date.
+CLIENT_TICKETS_STATEMENT = """
+SELECT a.name AS client, count(*) AS tickets, count_if(t.is_resolved) AS resolved
+FROM tickets t JOIN accounts a ON a.account_id = t.account_id
+WHERE t.created_at >= :since
+GROUP BY a.name
+"""
+
+
+def run_caller_sql_export(spark: SparkSession, tables_dir: str, statement: str = CLIENT_TICKETS_STATEMENT,
+                          args: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """Run a caller's SQL over the registered tables and write it as CSV."""
+    params = args if args is not None else {"since": dt.datetime(2024, 3, 1)}
+    return export_sql(spark, tables_dir, statement, out_dir or fresh_work_dir(spark, "sql_export"), params)
+
+
+RUN_CALLER_SQL_EXPORT_SQL = """
+SELECT a.name AS client, count(*) AS tickets, count_if(t.is_resolved) AS resolved
+FROM tickets t JOIN accounts a ON a.account_id = t.account_id
+WHERE t.created_at >= TIMESTAMP '2024-03-01 00:00:00'
+GROUP BY a.name
+"""

@@ -187,7 +187,7 @@ def stack_by_position(cells: DataFrame, header_row: int = 0) -> DataFrame:
     header = cells.filter((F.col("file") == F.lit(last)) & (F.col("row") == F.lit(header_row))).orderBy("col").collect()
     names = {r["col"]: r["value"] for r in header}
     rows = _rows_as_maps(cells, header_row)
-    return rows.select("file", "row", *[F.col("cells").getItem(F.lit(c)).alias(n) for c, n in sorted(names.items())])
+    return rows.select("file", "row", *[F.try_element_at(F.col("cells"), F.lit(c)).alias(n) for c, n in sorted(names.items())])
 
 
 def attendance_grid(cells: DataFrame, title_rows: int = 2, label_cols: int = 3, name_col: int = 1,
