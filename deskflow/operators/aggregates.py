@@ -96,5 +96,13 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in others])
 
 
+def literal_rows(spark, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    """A small table of caller-given values (patterns, weekdays), built on the
+    JVM from literals so no Python worker is involved."""
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows]
+    one = spark.range(1)
+    return one.select(F.explode(F.array(*structs)).alias("__r")).select(*[F.col(f"__r.{n}").alias(n) for n in names])
+
+
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()

@@ -26,6 +26,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow.operators.aggregates import literal_rows
 from deskflow.sources.paths import create_exclusive, path_exists, remove_path
 
 KEYS = ("team", "report_date")
@@ -37,7 +38,7 @@ def committed_loads(spark: SparkSession, history_path: str) -> DataFrame:
     """The ``(team, report_date)`` pairs already in the history."""
     ledger = f"{history_path}/{LEDGER}"
     if not path_exists(spark, ledger):
-        return spark.createDataFrame([], "team string, report_date date")
+        return _keys_table(spark, [])
     return spark.read.parquet(ledger).select(*KEYS).distinct()
 
 
@@ -45,8 +46,8 @@ def read_history(spark: SparkSession, history_path: str, columns: Sequence[str])
     """The committed history rows (partitions of committed loads only)."""
     data = f"{history_path}/{DATA}"
     if not path_exists(spark, data):
-        return spark.createDataFrame([], "team string, report_date date").select(*[
-            F.lit(None).alias(c) if c not in KEYS else F.col(c) for c in columns])
+        return _keys_table(spark, []).select(*[F.lit(None).alias(c) if c not in KEYS else F.col(c)
+                                               for c in columns])
     rows = spark.read.parquet(data)
     return rows.join(committed_loads(spark, history_path), list(KEYS), "left_semi").select(*columns)
 
@@ -87,10 +88,18 @@ def append_snapshots(spark: SparkSession, loads: DataFrame, history_path: str,
         with lock:
             (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*KEYS).parquet(f"{history_path}/{DATA}"))
-            spark.createDataFrame(keys, "team string, report_date date").write.mode("append").parquet(
+            _keys_table(spark, keys).write.mode("append").parquet(
                 f"{history_path}/{LEDGER}")
     remove_path(spark, staged)
-    return spark.createDataFrame(keys, "team string, report_date date")
+    return _keys_table(spark, keys)
+
+
+def _keys_table(spark: SparkSession, keys: list[tuple]) -> DataFrame:
+    """``(team, report_date)`` rows from a short list of load keys."""
+    if not keys:
+        return spark.range(0).select(F.lit(None).cast("string").alias("team"),
+                                     F.lit(None).cast("date").alias("report_date"))
+    return literal_rows(spark, keys, list(KEYS))
 
 
 def stamp(df: DataFrame, team: str, report_date) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions.columns import WEEKDAYS
-from deskflow.operators.aggregates import crosstab_counts
+from deskflow.operators.aggregates import crosstab_counts, literal_rows
 
 SHIFT_LABELS = ("S1", "S2", "S3")
 COMPLETED_PATTERN = "COMP"
@@ -28,7 +28,7 @@ ATTENDANCE_CODES = {
 
 def _by_weekday_and_shift(changes: DataFrame, shifts: Sequence[str]) -> DataFrame:
     counts = crosstab_counts(changes, ["shift_day"], "shift", shifts, [s.lower() for s in shifts])
-    spine = changes.sparkSession.createDataFrame([(d, i) for i, d in enumerate(WEEKDAYS)], "shift_day string, i int")
+    spine = literal_rows(changes.sparkSession, [(d, i) for i, d in enumerate(WEEKDAYS)], ["shift_day", "i"])
     # The spine has exactly seven rows.
     joined = F.broadcast(spine).join(counts, "shift_day", "left").orderBy("i")
     return joined.select(F.col("shift_day").alias("day"),

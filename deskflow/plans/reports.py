@@ -21,6 +21,7 @@ from deskflow.operators.aggregates import (
     count_by,
     count_if_by,
     crosstab_counts,
+    literal_rows,
     position_by,
     row_total,
     share_of_total,
@@ -214,8 +215,7 @@ def client_scorecard(exports: DataFrame, patterns: Sequence[str]) -> DataFrame:
     per_pattern = tagged.groupBy("pattern").agg(
         F.avg("respond").alias("respond_mean"), F.avg("resolve").alias("resolve_mean"),
         F.count_if("missed").cast("bigint").alias("sla_misses"))
-    spark = exports.sparkSession
-    every = spark.createDataFrame([(p,) for p in patterns], "pattern string")
+    every = literal_rows(exports.sparkSession, [(p,) for p in patterns], ["pattern"])
     # per_pattern has at most one row per caller-given pattern.
     return every.join(F.broadcast(per_pattern), "pattern", "left").select(
         "pattern", "respond_mean", "resolve_mean",
