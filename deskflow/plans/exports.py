@@ -9,14 +9,14 @@ back-reference).
 
 from __future__ import annotations
 
-import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
-from deskflow.sources.exports import as_date, typed
+from deskflow.sources.exports import typed
 
 
 def team_ticket_log(exports: DataFrame, team: str, department_pattern: str) -> DataFrame:
@@ -142,9 +142,46 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     return stacked
 
 
-def report_date_window(as_of: str | dt.date) -> tuple[dt.datetime, dt.datetime]:
-    """Sunday-to-Sunday bounds of the last full week before ``as_of``."""
-    d = as_date(as_of)
-    week_start = d - dt.timedelta(days=(d.weekday() + 1) % 7)
-    start = dt.datetime.combine(week_start - dt.timedelta(days=7), dt.time())
-    return start, dt.datetime.combine(week_start, dt.time())
+def select_by_header(df: DataFrame, pattern: str, exact: bool = False) -> str:
+    """Name of the first column whose header matches ``pattern`` from its
+    start (a Python regular expression over the header names, resolved before
+    the query runs), or equals it when ``exact``; an error if none does."""
+    for name in df.columns:
+        if (name == pattern) if exact else re.match(pattern, name):
+            return name
+    raise ValueError(f"no column header matches {pattern!r}")
+
+
+def exclude_clients(df: DataFrame, patterns: Sequence[str], column: str = "client") -> DataFrame:
+    """Drop rows whose client matches any of the patterns (anywhere,
+    case-sensitive); rows without a client are kept."""
+    c = F.col(column)
+    return df.filter(c.isNull() | ~c.rlike("|".join(f"(?:{p})" for p in patterns)))
+
+
+def filter_like(df: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:
+    """Rows whose value matches any SQL ``LIKE`` pattern, ignoring case (``%``
+    and ``_`` wildcards); ``'%'`` keeps every non-null value."""
+    c = F.col(column)
+    cond = F.lit(False)
+    for p in patterns:
+        cond = cond | c.ilike(p)
+    return df.filter(cond)
+
+
+def match_replace(df: DataFrame, column: str, pattern: str, value: str) -> DataFrame:
+    """Keep rows whose cell matches ``pattern`` from its first character and
+    overwrite the whole cell with ``value``."""
+    return df.filter(F.col(column).rlike(f"^(?:{pattern})")).withColumn(column, F.lit(value))
+
+
+def intersect_count(left: DataFrame, right: DataFrame, id_col: str) -> int:
+    """Size of the intersection of the distinct ids of two frames."""
+    return left.select(id_col).intersect(right.select(id_col)).count()
+
+
+def order_by_calendar(df: DataFrame, column: str, weekdays: bool = False) -> DataFrame:
+    """Rows in calendar order: by date, or by weekday name from Sunday."""
+    if weekdays:
+        return df.orderBy(F.array_position(F.array(*[F.lit(d) for d in C.WEEKDAYS]), F.col(column)))
+    return df.orderBy(F.col(column))

@@ -40,7 +40,11 @@ def _clients_with_total(log: DataFrame) -> DataFrame:
 
 
 def volume_by_client(log: DataFrame) -> DataFrame:
-    """Tickets per client, largest first, with each client's share and position."""
+    """Tickets per client, largest first, with each client's share and position.
+
+    The position is a ranking over the per-client counts, whose size is
+    bounded by the client accounts, not by the number of tickets.
+    """
     counts = share_of_total(count_by(log, ["client"]), "tickets")
     ranked = position_by(counts, [F.desc("tickets"), F.asc("client")])
     return ranked.select("client", "tickets", "share", F.col("position").cast("int"))

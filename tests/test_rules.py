@@ -256,3 +256,17 @@ def test_dispatch_summary_four_slots(spark):
     assert got[0].called == " NameE X"
     assert got[0].available == ["Ann Birch", "Di Eck"] and got[1].available == ["Ann Birch", "Cy Dale"]
     assert got[2].available is None and got[3].available is None
+
+
+def test_small_sheet_operators(spark):
+    df = spark.createDataFrame([("Orbis One", "Support", 1), ("Velt Two", "support desk", 2), (None, None, 3)],
+                               "client string, dept string, id int")
+    assert X.select_by_header(df, "de") == "dept"
+    assert X.select_by_header(df, "id", exact=True) == "id"
+    assert [r.id for r in X.exclude_clients(df, ["Orbis", "Zed"]).collect()] == [2, 3]
+    assert [r.id for r in X.filter_like(df, "dept", ["Support%"]).collect()] == [1, 2]
+    assert [r.id for r in X.filter_like(df, "dept", ["%"]).collect()] == [1, 2]
+    assert [tuple(r) for r in X.match_replace(df, "client", "Velt", "V").collect()] == [("V", "support desk", 2)]
+    assert X.intersect_count(df, df.filter("id > 1"), "id") == 2
+    days = spark.createDataFrame([("Monday",), ("Sunday",), ("Saturday",)], "d string")
+    assert [r.d for r in X.order_by_calendar(days, "d", weekdays=True).collect()] == ["Sunday", "Monday", "Saturday"]
