@@ -142,3 +142,23 @@ SELECT s.call_id, CAST(s.slot AS INTEGER) AS slot, c.called, r.available, r.busy
 FROM s LEFT JOIN c ON c.call_id = s.call_id AND c.slot = s.slot
 LEFT JOIN r ON r.call_id = s.call_id AND r.slot = s.slot
 """
+
+
+def call_answer_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily average speed of answer per hotline, with call outcomes."""
+    return K.answer_speed(_t(spark, tables_dir, "call_sessions"))
+
+
+CALL_ANSWER_SPEED_SQL = """
+WITH c AS (SELECT CAST(queued_at AS DATE) AS date, hotline_id, upper(status) AS s,
+                  CASE WHEN upper(status) = 'ANSWERED' AND bridged_at IS NOT NULL
+                       THEN CAST(trunc((epoch_us(bridged_at) - epoch_us(queued_at)) / 1000000.0) AS BIGINT) END AS wait
+           FROM call_sessions)
+SELECT date, hotline_id, CAST(count(*) AS BIGINT) AS calls,
+       CAST(count(*) FILTER (WHERE s = 'ANSWERED') AS BIGINT) AS answered,
+       CAST(count(*) FILTER (WHERE s = 'ABANDONED') AS BIGINT) AS abandoned,
+       CAST(count(*) FILTER (WHERE s = 'VOICEMAIL') AS BIGINT) AS voicemail,
+       avg(wait) AS asa_sec, CAST(max(wait) AS BIGINT) AS longest_wait_sec,
+       CAST(count(*) FILTER (WHERE wait > 30) AS BIGINT) AS slow_answers
+FROM c GROUP BY date, hotline_id
+"""

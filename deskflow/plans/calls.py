@@ -177,3 +177,26 @@ def dispatch_summary(call_log: DataFrame, slots: int = 4) -> DataFrame:
         F.try_element_at("__roster", slot).getField("available").alias("available"),
         F.try_element_at("__roster", slot).getField("busy").alias("busy"),
         F.try_element_at("__roster", slot).getField("ignored").alias("ignored"))
+
+
+# Answer-speed target in seconds, as on the KPI scorecard.
+ASA_TARGET_SECONDS = 30
+
+
+def answer_speed(calls: DataFrame, target_seconds: int = ASA_TARGET_SECONDS) -> DataFrame:
+    """Per queueing date and hotline: calls, answered, abandoned and voicemail
+    counts (status in any case), the average and longest wait from queueing
+    to bridging of answered calls, and how many answered calls waited longer
+    than the target."""
+    status = F.upper(F.col("status"))
+    answered = (status == F.lit("ANSWERED")) & F.col("bridged_at").isNotNull()
+    wait = F.when(answered, F.timestamp_diff("SECOND", F.col("queued_at"), F.col("bridged_at")))
+    return calls.groupBy(F.to_date("queued_at").alias("date"), "hotline_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("calls"),
+        F.count_if(status == F.lit("ANSWERED")).cast("bigint").alias("answered"),
+        F.count_if(status == F.lit("ABANDONED")).cast("bigint").alias("abandoned"),
+        F.count_if(status == F.lit("VOICEMAIL")).cast("bigint").alias("voicemail"),
+        F.avg(wait).alias("asa_sec"),
+        F.max(wait).cast("bigint").alias("longest_wait_sec"),
+        F.count_if(wait > F.lit(target_seconds)).cast("bigint").alias("slow_answers"),
+    )
