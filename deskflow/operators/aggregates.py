@@ -106,3 +106,10 @@ def literal_rows(spark, rows: Sequence[tuple], names: Sequence[str]) -> DataFram
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
+
+
+def pivot_mean(df: DataFrame, rows: Sequence[str], col: str, values: Sequence, value: str) -> DataFrame:
+    """Mean of ``value`` per row key and each listed ``col`` value (the wide
+    KPI layout); missing values are skipped, empty cells are null."""
+    aggs = [F.avg(F.when(F.col(col) == F.lit(v), F.col(value))).alias(str(v)) for v in values]
+    return df.groupBy(*rows).agg(*aggs)

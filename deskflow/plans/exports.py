@@ -185,3 +185,10 @@ def order_by_calendar(df: DataFrame, column: str, weekdays: bool = False) -> Dat
     if weekdays:
         return df.orderBy(F.array_position(F.array(*[F.lit(d) for d in C.WEEKDAYS]), F.col(column)))
     return df.orderBy(F.col(column))
+
+
+def project_columns(df: DataFrame, mapping: dict[str, str], prepend: dict | None = None) -> DataFrame:
+    """Pick and rename columns (``{source: target}``), with derived or
+    constant columns (``{name: Column or value}``) placed first."""
+    first = [(v if isinstance(v, F.Column) else F.lit(v)).alias(k) for k, v in (prepend or {}).items()]
+    return df.select(*first, *[F.col(src).alias(dst) for src, dst in mapping.items()])

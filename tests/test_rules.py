@@ -270,3 +270,13 @@ def test_small_sheet_operators(spark):
     assert X.intersect_count(df, df.filter("id > 1"), "id") == 2
     days = spark.createDataFrame([("Monday",), ("Sunday",), ("Saturday",)], "d string")
     assert [r.d for r in X.order_by_calendar(days, "d", weekdays=True).collect()] == ["Sunday", "Monday", "Saturday"]
+
+
+def test_projection_and_mean_pivot(spark):
+    from deskflow.operators.aggregates import pivot_mean
+    df = spark.createDataFrame([("d1", "Alpha", 2.0), ("d1", "Alpha", None), ("d1", "Beta", 4.0), ("d2", "Beta", 1.0)],
+                               "day string, platform string, score double")
+    got = sorted(tuple(r) for r in pivot_mean(df, ["day"], "platform", ["Alpha", "Beta"], "score").collect())
+    assert got == [("d1", 2.0, 4.0), ("d2", None, 1.0)]
+    projected = X.project_columns(df, {"platform": "site"}, {"team": "apps"})
+    assert projected.columns == ["team", "site"] and projected.first().team == "apps"
