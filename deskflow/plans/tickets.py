@@ -10,9 +10,12 @@ Design for scale:
   aggregate. Spark aggregates partially before the shuffle, so a runaway
   ticket holding a tenth of the history costs one partial row per input
   partition instead of a hot task; no window is partitioned by ticket.
-- The week filter applies to tickets only; history, links and children
-  are read whole, because a ticket's history and children may lie outside
-  its week.
+- The week filter applies to tickets only; a ticket's history, links and
+  children may lie outside its week. History, links and correspondence are
+  reduced to the week's tickets by a semi-join before they are aggregated
+  (broadcast when the week's ids are small enough, else one shuffle on
+  ``ticket_id`` that the aggregate reuses); children are counted over all
+  tickets.
 - Row-multiplying links (case links, distinct alert hosts) are reduced to
   one row per key before they are joined, and every join on ``ticket_id``
   reuses the same hash partitioning.
@@ -356,8 +359,14 @@ def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
     """
     t = tables
     week = previous_week(t.tickets, options.as_of)
-    linked = link_summary(t.links, with_project=False)
-    history = history_summary(t.history)
+    # Facts are needed for this week's tickets only: restrict the history,
+    # links and correspondence to them before aggregating.
+    week_ids = week.select("ticket_id")
+    links = t.links.join(week_ids, "ticket_id", "left_semi")
+    history = history_summary(t.history.join(week_ids, "ticket_id", "left_semi"))
+    cases = case_links(links)
+    transactions = t.transactions.join(cases.select("case_id"), "case_id", "left_semi")
+    linked = link_summary(links, with_project=False)
     open_branch = without_noise(week.filter(~F.col("is_resolved")), t.org_units, drop_bot_creators=False)
     open_branch = open_branch.join(linked.filter(F.col("has_correlation")).select("ticket_id"), "ticket_id",
                                    "left_anti")
@@ -373,9 +382,9 @@ def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
     rows = (both.join(linked, "ticket_id", "left")
                 .join(history, "ticket_id", "left")
                 .join(children, "ticket_id", "left")
-                .join(case_links(t.links), "ticket_id", "inner")
-                .join(alert_hosts(t.links), "ticket_id", "left"))
-    rows = rows.join(case_correspondence(t.transactions), "case_id", "left")
+                .join(cases, "ticket_id", "inner")
+                .join(alert_hosts(links), "ticket_id", "left"))
+    rows = rows.join(case_correspondence(transactions), "case_id", "left")
 
     accounts = t.accounts.select("account_id", F.col("name").alias("client"), "theme_id")
     owners = t.staff.select(F.col("login_id").alias("owner_id"),
