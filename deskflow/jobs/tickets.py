@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskflow.plans import tickets as T
 from deskflow.session import fresh_work_dir
-from deskflow.sources.files import write_csv
+from deskflow.sources.files import read_csv, write_csv
 from deskflow.sources.tables import read_table
 
 AS_OF = "2024-04-17"
@@ -267,7 +267,7 @@ def export_ticket_log_csv(spark: SparkSession, tables_dir: str, as_of: str = AS_
     path = out_dir or fresh_work_dir(spark, "ticket_log_csv")
     log = T.log_for_export(ticket_log_weekly(spark, tables_dir, as_of))
     write_csv(log, path)
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    return read_csv(spark, path)
 
 
 TICKET_LOG_WEEKLY_SQL = """

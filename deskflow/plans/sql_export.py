@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskflow.sources.files import write_csv
+from deskflow.sources.files import read_csv, write_csv
 from deskflow.sources.paths import path_exists
 from deskflow.sources.tables import SCHEMAS, read_table, table_path
 
@@ -39,6 +39,4 @@ def export_sql(spark: SparkSession, tables_dir: str, statement: str, out_path: s
     back with the result's own schema."""
     result = run_sql(spark, tables_dir, statement, args)
     write_csv(result, out_path)
-    return (spark.read.schema(result.schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).csv(out_path))
+    return read_csv(spark, out_path, result.schema)

@@ -11,6 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+# A character that never occurs in the data, given as the null token so that
+# only truly empty fields read back as null.
+NO_NULL_TOKEN = "\u0001"
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
     """Save a stage or report as Parquet, optionally partitioned."""
     writer = df.write.mode(mode)
@@ -38,11 +43,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Quoted CSV with a header; values may span lines."""
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Quoted CSV with a header, as ``write_csv`` writes it; values may span
+    lines. An empty field is null and a quoted empty field an empty string
+    (no text token is taken for null)."""
     reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    if schema:
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", NO_NULL_TOKEN))
+    if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
