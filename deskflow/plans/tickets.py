@@ -374,7 +374,8 @@ def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
     both = open_branch.unionByName(resolved_branch)
 
     # Children of a master are counted among tickets of the same branch, any date.
-    children = t.tickets.filter(F.col("master_ticket_id").isNotNull()).groupBy(
+    week_masters = week_ids.select(F.col("ticket_id").alias("master_ticket_id"))
+    children = t.tickets.join(week_masters, "master_ticket_id", "left_semi").groupBy(
         F.col("master_ticket_id").alias("ticket_id")).agg(
         F.count_if(~F.col("is_resolved")).cast("bigint").alias("__open_children"),
         F.count_if(F.col("is_resolved")).cast("bigint").alias("__resolved_children"))
@@ -390,17 +391,15 @@ def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
     owners = t.staff.select(F.col("login_id").alias("owner_id"),
                             C.full_name("first_name", "last_name").alias("owner"),
                             F.col("department_id").alias("owner_department_id"))
-    departments = unit_names(t.org_units, "department", "__dept_id", "__dept_name")
     queue_names = unit_names(t.org_units, "queue", "initial_queue_id", "initial_queue")
     rows = (rows.join(accounts, "account_id", "inner")
                 .join(owners, "owner_id", "left")
                 .join(queue_names, "initial_queue_id", "left"))
     pickup_id = F.when(F.col("is_resolved"), F.col("department_id")).otherwise(F.col("owner_department_id"))
     rows = rows.withColumn("__pickup_id", pickup_id)
-    rows = rows.join(departments.withColumnRenamed("__dept_id", "__pickup_id")
-                     .withColumnRenamed("__dept_name", "pickup_department"), "__pickup_id", "left")
-    rows = rows.join(departments.withColumnRenamed("__dept_id", "initial_department_id")
-                     .withColumnRenamed("__dept_name", "initial_department"), "initial_department_id", "left")
+    rows = rows.join(unit_names(t.org_units, "department", "__pickup_id", "pickup_department"), "__pickup_id", "left")
+    rows = rows.join(unit_names(t.org_units, "department", "initial_department_id", "initial_department"),
+                     "initial_department_id", "left")
 
     linked_corr = F.coalesce(F.col("has_correlation"), F.lit(False))
     is_corr, is_master = C.correlation_flags("master_ticket_id", linked_corr)
