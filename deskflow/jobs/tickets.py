@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow.operators.joins import left_join_split_hot_keys
 from deskflow.plans import tickets as T
 from deskflow.session import fresh_work_dir
 from deskflow.sources.files import read_csv, write_csv
@@ -229,7 +230,7 @@ def resolved_tickets_between(spark: SparkSession, tables_dir: str, start: str =
     departments = T.unit_names(org_units, "department", "department_id", "department")
     kept = kept.join(departments, "department_id", "inner").filter(~F.col("department").isin(*excluded_departments))
     alerts = T.alert_rows(_t(spark, tables_dir, "ticket_links"))
-    return kept.join(alerts, "ticket_id", "left").select("ticket_id", "created_at", "department", "host")
+    return left_join_split_hot_keys(kept, alerts, ["ticket_id"]).select("ticket_id", "created_at", "department", "host")
 
 
 RESOLVED_TICKETS_BETWEEN_SQL = """

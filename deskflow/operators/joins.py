@@ -43,3 +43,20 @@ def range_join(anchors: DataFrame, events: DataFrame, lo: Column, hi: Column, ev
     joined = a.join(e, [_BUCKET, *on], how)
     inside = (F.col("__ts") >= F.col("__lo")) & (F.col("__ts") <= F.col("__hi"))
     return joined.filter(inside).drop(_BUCKET, "__lo", "__hi", "__ts")
+
+
+def left_join_split_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left outer join written so that a key holding a large share of the
+    right side can still be split across tasks.
+
+    Adaptive execution splits a skewed partition on the right side of an
+    inner join but not of a left outer join (unmatched left rows must appear
+    once). The result is the inner join plus the left rows without any
+    match (a left-anti join against the right side's distinct keys), with
+    the right side's columns null.
+    """
+    keys = list(keys)
+    matched = left.join(right, keys, "inner")
+    unmatched = left.join(right.select(*keys).distinct(), keys, "left_anti")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in right.schema.fields if f.name not in keys}
+    return matched.unionByName(unmatched.withColumns(missing))

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
+from deskflow.operators.joins import left_join_split_hot_keys
 
 # History actions that count as an engineer or automation picking a ticket up.
 PICKUP_ACTIONS = ("User Ticket Pickup", "User Ticket Update", "Automation Update")
@@ -251,7 +252,7 @@ def monitor_alerts(tickets: DataFrame, links: DataFrame) -> DataFrame:
     """Every ticket with one row per known-state monitor alert (repeats kept),
     or one row with null host and state when it has none."""
     alerts = links.filter(_known_alert(links)).select("ticket_id", "host", "state")
-    return tickets.select("ticket_id").join(alerts, "ticket_id", "left")
+    return left_join_split_hot_keys(tickets.select("ticket_id"), alerts, ["ticket_id"])
 
 
 def alert_rows(links: DataFrame) -> DataFrame:
