@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.plans import reports as R
-from deskflow.sources.exports import as_date, weekly_log
+from deskflow.sources.exports import as_date, typed, weekly_log
 from deskflow.sources.tables import read_table
 
 TEAM = "apps"
@@ -340,3 +340,19 @@ SELECT e.export_file, e.row_no, e.ticket_id, e.client, r.segment
 FROM ticket_exports e JOIN r ON regexp_matches(e.client, r.pattern)
 WHERE e.{_WEEK.replace(' AND ', ' AND e.')}
 """
+
+
+def sla_outcome_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SLA met and missed counts per team, report week and client over every
+    loaded week, with each team-week's total, in one job."""
+    log = typed(read_table(spark, tables_dir, "ticket_exports"))
+    return R.sla_outcome_by_client(log, by=("team", "report_date"))
+
+
+SLA_OUTCOME_HISTORY_SQL = """
+WITH c AS (SELECT team, report_date, client, count(*) FILTER (WHERE miss_sla = 'No') AS met,
+                  count(*) FILTER (WHERE miss_sla = 'Yes') AS missed
+           FROM ticket_exports WHERE client IS NOT NULL GROUP BY team, report_date, client)
+SELECT team, report_date, client, CAST(met AS BIGINT) AS met, CAST(missed AS BIGINT) AS missed,
+       CAST(sum(met + missed) OVER (PARTITION BY team, report_date) AS BIGINT) AS total FROM c
+"""

@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 _ONE_ROW_KEY = "__one_row_key"
 
 
-def with_grand_total(rows: DataFrame, value_col: str, total_col: str = "total") -> DataFrame:
-    """Add the sum of ``value_col`` over all rows as ``total_col`` on every row.
-
-    The total is a global aggregate (exactly one row), attached by a
-    broadcast equi-join on a constant key: no single-partition window and no
-    cartesian product. Spark reuses the input's shuffle for both sides.
+def with_grand_total(rows: DataFrame, value_col: str, total_col: str = "total",
+                     by: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of ``value_col`` over all rows (or over each ``by`` group)
+    as ``total_col`` on every row.
+
+    Without groups the total is a global aggregate (exactly one row),
+    attached by a broadcast equi-join on a constant key: no single-partition
+    window and no cartesian product. With groups it is a grouped aggregate
+    joined back on the group keys. Spark reuses the input's shuffle for both
+    sides.
     """
-    total = rows.agg(F.coalesce(F.sum(value_col), F.lit(0)).cast("bigint").alias(total_col))
-    total = total.withColumn(_ONE_ROW_KEY, F.lit(0))
+    total_expr = F.coalesce(F.sum(value_col), F.lit(0)).cast("bigint").alias(total_col)
+    if by:
+        return rows.join(rows.groupBy(*by).agg(total_expr), list(by), "inner")
+    total = rows.agg(total_expr).withColumn(_ONE_ROW_KEY, F.lit(0))
     return rows.withColumn(_ONE_ROW_KEY, F.lit(0)).join(F.broadcast(total), _ONE_ROW_KEY).drop(_ONE_ROW_KEY)
 
 
@@ -65,19 +71,21 @@ def row_total(cols: Sequence[str]) -> Column:
     return expr.cast("bigint")
 
 
-def position_by(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """1-based distinct position in the given order.
+def position_by(rows: DataFrame, order: Sequence[Column], name: str = "position",
+                by: Sequence[str] = ()) -> DataFrame:
+    """1-based distinct position in the given order, within each ``by`` group.
 
     Meant for already aggregated, dimension-sized rows (one per client, per
-    report line): ranking needs one ordered pass over them.
+    report line): ranking needs one ordered pass over each group.
     """
-    return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
 
 
 def share_of_total(rows: DataFrame, count_col: str, share_col: str = "share",
-                   total_col: str = "__share_total") -> DataFrame:
-    """``count / total`` as double, with the total attached by ``with_grand_total``."""
-    with_total = with_grand_total(rows, count_col, total_col)
+                   total_col: str = "__share_total", by: Sequence[str] = ()) -> DataFrame:
+    """``count / total`` as double, with the total (per ``by`` group) attached
+    by ``with_grand_total``."""
+    with_total = with_grand_total(rows, count_col, total_col, by)
     return with_total.withColumn(share_col, F.try_divide(F.col(count_col).cast("double"),
                                                          F.col(total_col).cast("double"))).drop(total_col)
 

@@ -6,7 +6,10 @@ any frame with its typed columns: ``client``, ``owner``, ``shift_id``,
 and returns a small result table. Every exported row counts, repeats
 included, because the weekly sheets are the unit being reported on.
 
-Text keys compare exactly as stored; null keys never form a group.
+Text keys compare exactly as stored; null keys never form a group. The
+client and shift reports take optional ``by`` columns (for example ``team``
+and ``report_date``) so that one job reports every team and week at once,
+with totals and rankings per group.
 """
 
 from __future__ import annotations
@@ -35,67 +38,68 @@ WORKLOAD_BANDS = ((20, "green"), (40, "yellow"), (60, "orange"))
 WORKLOAD_TOP_BAND = "red"
 
 
-def _clients_with_total(log: DataFrame) -> DataFrame:
-    return with_grand_total(count_by(log, ["client"]), "tickets")
+def _clients_with_total(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return with_grand_total(count_by(log, [*by, "client"]), "tickets", by=by)
 
 
-def volume_by_client(log: DataFrame) -> DataFrame:
+def volume_by_client(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Tickets per client, largest first, with each client's share and position.
 
     The position is a ranking over the per-client counts, whose size is
     bounded by the client accounts, not by the number of tickets.
     """
-    counts = share_of_total(count_by(log, ["client"]), "tickets")
-    ranked = position_by(counts, [F.desc("tickets"), F.asc("client")])
-    return ranked.select("client", "tickets", "share", F.col("position").cast("int"))
+    counts = share_of_total(count_by(log, [*by, "client"]), "tickets", by=by)
+    ranked = position_by(counts, [F.desc("tickets"), F.asc("client")], by=by)
+    return ranked.select(*by, "client", "tickets", "share", F.col("position").cast("int"))
 
 
-def volume_by_shift(log: DataFrame) -> DataFrame:
+def volume_by_shift(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per shift: tickets that have a client, and the total over all shifts."""
-    counts = count_by(log, ["shift_id"], value=F.col("client"))
-    return with_grand_total(counts, "tickets").select("shift_id", "tickets", "total")
+    counts = count_by(log, [*by, "shift_id"], value=F.col("client"))
+    return with_grand_total(counts, "tickets", by=by).select(*by, "shift_id", "tickets", "total")
 
 
-def automated_by_client(log: DataFrame) -> DataFrame:
+def automated_by_client(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Tickets with automation, per client, with the total."""
-    return _clients_with_total(log.filter(F.col("automation") == F.lit(True)))
+    return _clients_with_total(log.filter(F.col("automation") == F.lit(True)), by)
 
 
-def unautomated_by_client(log: DataFrame) -> DataFrame:
+def unautomated_by_client(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Tickets without automation, per client, with the total."""
-    return _clients_with_total(log.filter(F.col("automation") == F.lit(False)))
+    return _clients_with_total(log.filter(F.col("automation") == F.lit(False)), by)
 
 
-def automation_coverage(log: DataFrame) -> DataFrame:
+def automation_coverage(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Tickets (with a client) whose automation was present or missing."""
     labelled = log.filter(F.col("client").isNotNull()).withColumn(
         "label", F.when(F.col("automation"), F.lit("present")).when(~F.col("automation"), F.lit("missing")))
-    return count_by(labelled, ["label"])
+    return count_by(labelled, [*by, "label"])
 
 
-def automated_misses_by_client(log: DataFrame) -> DataFrame:
+def automated_misses_by_client(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """SLA misses on tickets that had automation, per client, with the total."""
-    return _clients_with_total(log.filter((F.col("miss_sla") == F.lit(True)) & (F.col("automation") == F.lit(True))))
+    return _clients_with_total(log.filter((F.col("miss_sla") == F.lit(True))
+                                          & (F.col("automation") == F.lit(True))), by)
 
 
-def misses_by_shift(log: DataFrame) -> DataFrame:
+def misses_by_shift(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """SLA misses per shift, with the total."""
-    counts = count_by(log.filter(F.col("miss_sla") == F.lit(True)), ["shift_id"])
-    return with_grand_total(counts, "tickets")
+    counts = count_by(log.filter(F.col("miss_sla") == F.lit(True)), [*by, "shift_id"])
+    return with_grand_total(counts, "tickets", by=by).select(*by, "shift_id", "tickets", "total")
 
 
-def misses_by_client(log: DataFrame) -> DataFrame:
+def misses_by_client(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """SLA misses per client, with the total."""
-    return _clients_with_total(log.filter(F.col("miss_sla") == F.lit(True)))
+    return _clients_with_total(log.filter(F.col("miss_sla") == F.lit(True)), by)
 
 
-def sla_outcome_by_client(log: DataFrame) -> DataFrame:
+def sla_outcome_by_client(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Met and missed counts per client, and met plus missed over all clients."""
-    per_client = count_if_by(log.filter(F.col("client").isNotNull()), ["client"], {
+    per_client = count_if_by(log.filter(F.col("client").isNotNull()), [*by, "client"], {
         "met": F.col("miss_sla") == F.lit(False),
         "missed": F.col("miss_sla") == F.lit(True),
     }).withColumn("__both", F.col("met") + F.col("missed"))
-    return with_grand_total(per_client, "__both").drop("__both")
+    return with_grand_total(per_client, "__both", by=by).drop("__both")
 
 
 def missed_sla_summary(log: DataFrame) -> DataFrame:

@@ -22,3 +22,17 @@ def test_report_set_matches_jobs_and_segments_add_up(spark, sf001, scratch):
     got_totals = {r.row_key: r.value for r in workload.filter(F.col("measure") == "total").collect()}
     assert got_totals == expected_totals
     assert reports.select("report").distinct().count() >= 20
+
+
+def test_grouped_reports_equal_single_week_reports(spark, sf001):
+    from deskflow.plans import reports as R
+    from deskflow.sources.exports import typed, weekly_log
+    from deskflow.sources.tables import read_table
+
+    exports = read_table(spark, sf001, "ticket_exports")
+    grouped = R.volume_by_client(typed(exports), by=("team", "report_date")).filter(
+        (F.col("team") == "apps") & (F.col("report_date") == "2024-04-14")).drop("team", "report_date")
+    single = R.volume_by_client(weekly_log(exports, "apps", "2024-04-14"))
+    assert sorted(tuple(r) for r in grouped.collect()) == sorted(tuple(r) for r in single.collect())
+    shifts = R.misses_by_shift(typed(exports), by=("team",)).filter(F.col("team") == "apps")
+    assert shifts.select("total").distinct().count() == 1
