@@ -112,10 +112,6 @@ def literal_rows(spark, rows: Sequence[tuple], names: Sequence[str]) -> DataFram
     return one.select(F.explode(F.array(*structs)).alias("__r")).select(*[F.col(f"__r.{n}").alias(n) for n in names])
 
 
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def pivot_mean(df: DataFrame, rows: Sequence[str], col: str, values: Sequence, value: str) -> DataFrame:
     """Mean of ``value`` per row key and each listed ``col`` value (the wide
     KPI layout); missing values are skipped, empty cells are null."""

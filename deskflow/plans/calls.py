@@ -20,7 +20,6 @@ LOOKBACK_MINUTES = 30
 DEPARTMENT_PREFIX = "applications"
 WORKING_SHIFTS = (1, 2, 3)
 
-CALLING_MARKER = "Calling engineer(s):"
 ROSTER_PREFIX = "Engineers available:"
 
 # Dispatcher line patterns (Java syntax).

@@ -100,8 +100,3 @@ def _keys_table(spark: SparkSession, keys: list[tuple]) -> DataFrame:
         return spark.range(0).select(F.lit(None).cast("string").alias("team"),
                                      F.lit(None).cast("date").alias("report_date"))
     return literal_rows(spark, keys, list(KEYS))
-
-
-def stamp(df: DataFrame, team: str, report_date) -> DataFrame:
-    """Rows of one load stamped with its team and report date."""
-    return df.withColumn("team", F.lit(team)).withColumn("report_date", F.lit(report_date).cast("date"))

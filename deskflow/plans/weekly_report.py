@@ -29,9 +29,6 @@ from deskflow.plans import reports as R
 from deskflow.plans import scorecards as S
 from deskflow.plans.exports import automation_trend, sla_trend
 
-LONG_SCHEMA = "report string, segment string, row_key string, measure string, value double, text string"
-
-
 @dataclass(frozen=True)
 class ReportProfile:
     """What a team's weekly report contains."""

@@ -280,3 +280,13 @@ def test_projection_and_mean_pivot(spark):
     assert got == [("d1", 2.0, 4.0), ("d2", None, 1.0)]
     projected = X.project_columns(df, {"platform": "site"}, {"team": "apps"})
     assert projected.columns == ["team", "site"] and projected.first().team == "apps"
+
+
+def test_replace_below_and_union_by_name(spark):
+    df = spark.createDataFrame([(1.0,), (5.0,), (None,)], "v double")
+    assert [r.v for r in X.replace_below(df, "v", 2.0, 0.0).collect()] == [0.0, 5.0, None]
+    assert [r.v for r in X.replace_below(df, "v", 2.0, F.col("v") * 10).collect()] == [10.0, 5.0, None]
+    a = spark.createDataFrame([(1, "x")], "id int, note string")
+    b = spark.createDataFrame([("y", 2, True)], "note string, id int, extra boolean")
+    got = [tuple(r) for r in X.union_by_name([a, b]).collect()]
+    assert got == [(1, "x", None), (2, "y", True)]

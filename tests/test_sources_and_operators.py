@@ -79,6 +79,12 @@ def test_folder_of_workbooks_by_name_and_by_position(spark, scratch):
     assert by_position == [("1", "hello"), ("hello", "2")]
 
 
+def test_read_tables(spark, sf0001):
+    from deskflow.sources.tables import read_tables
+    tables = read_tables(spark, sf0001, "accounts", "org_units")
+    assert tables["accounts"].count() == 300 and "unit_type" in tables["org_units"].columns
+
+
 def test_drop_empty_columns(spark):
     df = spark.createDataFrame([(1, None, "a"), (2, None, None)], "a int, b string, c string")
     assert X.drop_empty_columns(df).columns == ["a", "c"]
@@ -133,6 +139,8 @@ def test_stream_survives_restarts_and_late_rows(spark, scratch):
     got = sorted(tuple(r) for r in M.current_milestones(spark, result).collect())
     expected = sorted(tuple(r) for r in M.milestone_aggregate(spark.createDataFrame(rows, schema)).collect())
     assert got == expected
+    compacted = M.compact_milestones(spark, result, os.path.join(scratch, "snapshot"))
+    assert sorted(tuple(r) for r in spark.read.parquet(compacted).collect()) == expected
 
 
 @settings(max_examples=8, deadline=None)
