@@ -349,3 +349,20 @@ WHERE (CASE r.rank WHEN 0 THEN 'calendar' WHEN 1 THEN 'change' WHEN 2 THEN 'prob
        'Marketing', 'Executive', 'Procurement', 'Facilities', 'Training', 'Account Management', 'Billing',
        'Project Office')
 """
+
+
+BACKFILL_AS_OF = "2024-07-01"
+BACKFILL_WEEKS = 17
+
+
+def ticket_log_backfill(spark: SparkSession, tables_dir: str, as_of: str = BACKFILL_AS_OF,
+                        weeks: int = BACKFILL_WEEKS) -> DataFrame:
+    """The weekly ticket logs of the ``weeks`` full weeks before ``as_of``,
+    built in one job, each row tagged with its ``week_start``."""
+    return T.ticket_log(_log_tables(spark, tables_dir), T.LogOptions(as_of, weeks=weeks))
+
+
+TICKET_LOG_BACKFILL_SQL = (
+    "SELECT CAST(created_at AS DATE) - CAST(dayofweek(created_at) AS INTEGER) AS week_start, * FROM ("
+    + TICKET_LOG_WEEKLY_SQL.replace("TIMESTAMP '2024-04-07 00:00:00'", "TIMESTAMP '2024-03-03 00:00:00'")
+    .replace("TIMESTAMP '2024-04-14 00:00:00'", "TIMESTAMP '2024-06-30 00:00:00'") + ")")

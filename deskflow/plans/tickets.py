@@ -62,21 +62,22 @@ def as_datetime(value: str | dt.date | dt.datetime) -> dt.datetime:
     return dt.datetime.combine(d, dt.time())
 
 
-def previous_week_bounds(as_of: str | dt.date) -> tuple[dt.datetime, dt.datetime]:
-    """``[start, end)`` of the last full Sunday-to-Sunday week before ``as_of``."""
+def previous_week_bounds(as_of: str | dt.date, weeks: int = 1) -> tuple[dt.datetime, dt.datetime]:
+    """``[start, end)`` of the last ``weeks`` full Sunday-to-Sunday weeks before ``as_of``."""
     d = as_datetime(as_of).date()
     week_start = d - dt.timedelta(days=(d.weekday() + 1) % 7)
     end = dt.datetime.combine(week_start, dt.time())
-    return end - dt.timedelta(days=7), end
+    return end - dt.timedelta(days=7 * weeks), end
 
 
-def previous_week(tickets: DataFrame, as_of: str | dt.date, ts_col: str = "created_at") -> DataFrame:
-    """Tickets created in the last full week before ``as_of`` (open or resolved).
+def previous_week(tickets: DataFrame, as_of: str | dt.date, ts_col: str = "created_at", weeks: int = 1) -> DataFrame:
+    """Tickets created in the last full week (or ``weeks`` weeks) before
+    ``as_of``, open or resolved.
 
     The bounds are literals, so the range reaches the Parquet scan as a
-    pushed filter and row groups outside the week are skipped.
+    pushed filter and row groups outside the weeks are skipped.
     """
-    start, end = previous_week_bounds(as_of)
+    start, end = previous_week_bounds(as_of, weeks)
     ts = F.col(ts_col)
     return tickets.filter((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
 
@@ -343,11 +344,15 @@ class LogOptions:
     excluded_departments: Sequence[str] = field(default=DEFAULT_EXCLUDED_DEPARTMENTS)
     types: Sequence[str] = field(default=LOG_TYPES)
     sla_minutes: int = 15
+    # More than one week gives every week's log in one job, with the Sunday
+    # that starts each ticket's week in a leading ``week_start`` column.
+    weeks: int = 1
 
 
 def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
     """The 25-column weekly ticket log of open and resolved tickets created in
-    the last full week before ``as_of``.
+    the last full week before ``as_of`` (or, with ``weeks`` > 1, the logs of
+    that many weeks at once, each row tagged with its ``week_start``).
 
     Branch rules: open tickets take their response time from the history
     and their pickup department from the owner, and drop tickets with a
@@ -359,7 +364,7 @@ def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
     distinct known-state alert host.
     """
     t = tables
-    week = previous_week(t.tickets, options.as_of)
+    week = previous_week(t.tickets, options.as_of, weeks=options.weeks)
     # Facts are needed for this week's tickets only: restrict the history,
     # links and correspondence to them before aggregating.
     week_ids = week.select("ticket_id")
@@ -425,8 +430,12 @@ def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
         C.shift_of_hour("last_new_at", SHIFTS, DEFAULT_SHIFT).alias("shift_id"),
         C.partner_flag("theme_id").alias("is_partner"),
     )
-    return log.filter(F.col("ticket_type").isin(*options.types)
-                      & ~F.col("initial_department").isin(*options.excluded_departments))
+    log = log.filter(F.col("ticket_type").isin(*options.types)
+                     & ~F.col("initial_department").isin(*options.excluded_departments))
+    if options.weeks > 1:
+        created = F.to_date("created_at")
+        log = log.select(F.date_sub(created, F.dayofweek(created) - 1).alias("week_start"), *LOG_COLUMNS)
+    return log
 
 
 def log_for_export(log: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from deskflow.plans import reports as R
 from deskflow.plans import scorecards as S
 from deskflow.plans.exports import automation_trend, sla_trend
 
+
 @dataclass(frozen=True)
 class ReportProfile:
     """What a team's weekly report contains."""
