@@ -25,13 +25,15 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def range_join(anchors: DataFrame, events: DataFrame, lo: Column, hi: Column, event_ts: Column,
-               bucket_seconds: int = 1800, on: Sequence[str] = (), how: str = "inner") -> DataFrame:
+               bucket_seconds: int = 1800, on: Sequence[str] = ()) -> DataFrame:
     """Pairs of ``anchors`` and ``events`` with ``lo <= event_ts <= hi``.
 
     ``lo``, ``hi`` are expressions over ``anchors``; ``event_ts`` over
     ``events``. Optional ``on`` columns must also be equal. Anchors whose
     window is empty (``lo > hi`` or a null bound) never pair. Columns of
-    both sides are kept, so give them distinct names first.
+    both sides are kept, so give them distinct names first. The join is
+    inner only: the exact bounds are applied after the bucket join, which
+    would turn an outer join's unmatched rows into repeats or drop them.
     """
     width = F.lit(bucket_seconds).cast("bigint")
     lo_s, hi_s = epoch_seconds(lo), epoch_seconds(hi)
@@ -40,7 +42,7 @@ def range_join(anchors: DataFrame, events: DataFrame, lo: Column, hi: Column, ev
     a = a.withColumn(_BUCKET, F.explode(F.sequence(F.floor(lo_s / width), F.floor(hi_s / width))))
     e = events.withColumn("__ts", event_ts).filter(F.col("__ts").isNotNull()).withColumn(
         _BUCKET, F.floor(epoch_seconds(F.col("__ts")) / width))
-    joined = a.join(e, [_BUCKET, *on], how)
+    joined = a.join(e, [_BUCKET, *on], "inner")
     inside = (F.col("__ts") >= F.col("__lo")) & (F.col("__ts") <= F.col("__hi"))
     return joined.filter(inside).drop(_BUCKET, "__lo", "__hi", "__ts")
 

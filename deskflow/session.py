@@ -47,9 +47,11 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder every executor can reach. Only
-    when it is unset (a local run or a test) is a fresh local folder created
-    and registered as the checkpoint folder.
+    On a cluster this must be set to a folder every executor can reach; an
+    unset folder there is an error, since a machine-local folder would be
+    lost with the machine and unreadable by other executors. Only in local
+    mode (a laptop run or a test) is a fresh local folder created and
+    registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -57,6 +59,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder (for example on HDFS or an "
+                             f"object store) when running on a cluster (master {master!r})")
         root = tempfile.mkdtemp(prefix="deskflow-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
