@@ -162,3 +162,25 @@ SELECT date, hotline_id, CAST(count(*) AS BIGINT) AS calls,
        CAST(count(*) FILTER (WHERE wait > 30) AS BIGINT) AS slow_answers
 FROM c GROUP BY date, hotline_id
 """
+
+
+def answer_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average speed of answer and call outcomes per weekday, hour of
+    queueing and hotline."""
+    return K.answer_speed_by_hour(_t(spark, tables_dir, "call_sessions"))
+
+
+ANSWER_SPEED_BY_HOUR_SQL = """
+WITH c AS (SELECT CAST(dayofweek(queued_at) + 1 AS INTEGER) AS day_no, dayname(queued_at) AS weekday,
+                  CAST(hour(queued_at) AS INTEGER) AS hour, hotline_id, upper(status) AS s,
+                  CASE WHEN upper(status) = 'ANSWERED' AND bridged_at IS NOT NULL
+                       THEN CAST(trunc((epoch_us(bridged_at) - epoch_us(queued_at)) / 1000000.0) AS BIGINT) END AS wait
+           FROM call_sessions)
+SELECT day_no, weekday, hour, hotline_id, CAST(count(*) AS BIGINT) AS calls,
+       CAST(count(*) FILTER (WHERE s = 'ANSWERED') AS BIGINT) AS answered,
+       CAST(count(*) FILTER (WHERE s = 'ABANDONED') AS BIGINT) AS abandoned,
+       CAST(count(*) FILTER (WHERE s = 'VOICEMAIL') AS BIGINT) AS voicemail,
+       avg(wait) AS asa_sec, CAST(max(wait) AS BIGINT) AS longest_wait_sec,
+       CAST(count(*) FILTER (WHERE wait > 30) AS BIGINT) AS slow_answers
+FROM c GROUP BY day_no, weekday, hour, hotline_id
+"""

@@ -182,15 +182,11 @@ def dispatch_summary(call_log: DataFrame, slots: int = 4) -> DataFrame:
 ASA_TARGET_SECONDS = 30
 
 
-def answer_speed(calls: DataFrame, target_seconds: int = ASA_TARGET_SECONDS) -> DataFrame:
-    """Per queueing date and hotline: calls, answered, abandoned and voicemail
-    counts (status in any case), the average and longest wait from queueing
-    to bridging of answered calls, and how many answered calls waited longer
-    than the target."""
+def _answer_speed_by(calls: DataFrame, keys: Sequence[Column], target_seconds: int) -> DataFrame:
     status = F.upper(F.col("status"))
     answered = (status == F.lit("ANSWERED")) & F.col("bridged_at").isNotNull()
     wait = F.when(answered, F.timestamp_diff("SECOND", F.col("queued_at"), F.col("bridged_at")))
-    return calls.groupBy(F.to_date("queued_at").alias("date"), "hotline_id").agg(
+    return calls.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("calls"),
         F.count_if(status == F.lit("ANSWERED")).cast("bigint").alias("answered"),
         F.count_if(status == F.lit("ABANDONED")).cast("bigint").alias("abandoned"),
@@ -199,3 +195,24 @@ def answer_speed(calls: DataFrame, target_seconds: int = ASA_TARGET_SECONDS) ->
         F.max(wait).cast("bigint").alias("longest_wait_sec"),
         F.count_if(wait > F.lit(target_seconds)).cast("bigint").alias("slow_answers"),
     )
+
+
+def answer_speed(calls: DataFrame, target_seconds: int = ASA_TARGET_SECONDS) -> DataFrame:
+    """Per queueing date and hotline: calls, answered, abandoned and voicemail
+    counts (status in any case), the average and longest wait from queueing
+    to bridging of answered calls, and how many answered calls waited longer
+    than the target."""
+    return _answer_speed_by(calls, [F.to_date("queued_at").alias("date"), F.col("hotline_id")], target_seconds)
+
+
+def answer_speed_by_hour(calls: DataFrame, target_seconds: int = ASA_TARGET_SECONDS) -> DataFrame:
+    """The measures of ``answer_speed`` per weekday and hour of queueing and
+    hotline, over every loaded week: when in the week calls wait longest.
+
+    ``weekday`` is the English day name and ``day_no`` its place from Sunday
+    (1) to Saturday (7), for calendar ordering; ``hour`` is 0 to 23.
+    """
+    queued = F.col("queued_at")
+    keys = [F.dayofweek(queued).alias("day_no"), C.weekday_name(queued).alias("weekday"),
+            F.hour(queued).alias("hour"), F.col("hotline_id")]
+    return _answer_speed_by(calls, keys, target_seconds)
