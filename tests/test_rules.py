@@ -290,3 +290,21 @@ def test_replace_below_and_union_by_name(spark):
     b = spark.createDataFrame([("y", 2, True)], "note string, id int, extra boolean")
     got = [tuple(r) for r in X.union_by_name([a, b]).collect()]
     assert got == [(1, "x", None), (2, "y", True)]
+
+
+def test_answer_speed_by_hour_counts_and_waits(spark):
+    # 2024-03-03 is a Sunday; 2024-03-04 a Monday.
+    calls = spark.createDataFrame([
+        (1, 7, "ANSWERED", TS(2024, 3, 3, 9, 0, 0), TS(2024, 3, 3, 9, 0, 20)),
+        (2, 7, "answered", TS(2024, 3, 3, 9, 59, 59), TS(2024, 3, 3, 10, 0, 44)),
+        (3, 7, "ANSWERED", TS(2024, 3, 3, 9, 30, 0), None),
+        (4, 7, "ABANDONED", TS(2024, 3, 3, 9, 10, 0), None),
+        (5, 7, "VOICEMAIL", TS(2024, 3, 4, 9, 10, 0), None),
+        (6, 8, "ANSWERED", TS(2024, 3, 3, 9, 5, 0), TS(2024, 3, 3, 9, 5, 31)),
+    ], "call_id bigint, hotline_id bigint, status string, queued_at timestamp_ntz, bridged_at timestamp_ntz")
+    got = sorted(rows(K.answer_speed_by_hour(calls)))
+    assert got == [
+        (1, "Sunday", 9, 7, 4, 3, 1, 0, 32.5, 45, 1),
+        (1, "Sunday", 9, 8, 1, 1, 0, 0, 31.0, 31, 1),
+        (2, "Monday", 9, 7, 1, 0, 0, 1, None, None, 0),
+    ]
