@@ -184,3 +184,24 @@ SELECT day_no, weekday, hour, hotline_id, CAST(count(*) AS BIGINT) AS calls,
        CAST(count(*) FILTER (WHERE wait > 30) AS BIGINT) AS slow_answers
 FROM c GROUP BY day_no, weekday, hour, hotline_id
 """
+
+
+def engineer_call_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, answered calls and talk time per engineer and day."""
+    return K.engineer_call_load(_t(spark, tables_dir, "call_sessions"), _t(spark, tables_dir, "staff"))
+
+
+ENGINEER_CALL_LOAD_SQL = """
+WITH c AS (SELECT CAST(queued_at AS DATE) AS date, login_id, upper(status) = 'ANSWERED' AS answered,
+                  CASE WHEN upper(status) = 'ANSWERED'
+                       THEN CAST(trunc((epoch_us(ended_at) - epoch_us(bridged_at)) / 1000000.0) AS BIGINT) END AS talk
+           FROM call_sessions WHERE login_id IS NOT NULL),
+l AS (SELECT date, login_id, CAST(count(*) AS BIGINT) AS calls,
+             CAST(count(*) FILTER (WHERE answered) AS BIGINT) AS answered,
+             CAST(sum(talk) AS BIGINT) AS talk_sec, avg(talk) AS avg_talk_sec,
+             CAST(max(talk) AS BIGINT) AS longest_talk_sec
+      FROM c GROUP BY date, login_id)
+SELECT l.date, l.login_id, s.username, s.first_name || ' ' || s.last_name AS "user", l.calls, l.answered,
+       l.talk_sec, l.avg_talk_sec, l.longest_talk_sec
+FROM l LEFT JOIN staff s ON s.login_id = l.login_id
+"""

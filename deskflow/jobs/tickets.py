@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskflow.operators.joins import left_join_split_hot_keys
 from deskflow.plans import tickets as T
+from deskflow.plans.backlog import daily_backlog
 from deskflow.session import fresh_work_dir
 from deskflow.sources.files import read_csv, write_csv
 from deskflow.sources.tables import read_table
@@ -366,3 +367,34 @@ TICKET_LOG_BACKFILL_SQL = (
     "SELECT CAST(created_at AS DATE) - CAST(dayofweek(created_at) AS INTEGER) AS week_start, * FROM ("
     + TICKET_LOG_WEEKLY_SQL.replace("TIMESTAMP '2024-04-07 00:00:00'", "TIMESTAMP '2024-03-03 00:00:00'")
     .replace("TIMESTAMP '2024-04-14 00:00:00'", "TIMESTAMP '2024-06-30 00:00:00'") + ")")
+
+
+def ticket_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets created, resolved and open at each day's end, per department."""
+    return daily_backlog(_t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "org_units"))
+
+
+TICKET_BACKLOG_DAILY_SQL = """
+WITH t AS (SELECT department_id, CAST(created_at AS DATE) AS cday,
+                  is_resolved AND resolve_seconds IS NULL AS unknown,
+                  CASE WHEN is_resolved AND resolve_seconds IS NOT NULL
+                       THEN CAST(greatest(created_at, created_at + to_seconds(resolve_seconds)) AS DATE) END AS rday
+           FROM tickets),
+d AS (SELECT department_id, cday AS date, 1 AS created, 0 AS resolved, CAST(unknown AS INTEGER) AS unknown FROM t
+      UNION ALL
+      SELECT department_id, rday, 0, 1, 0 FROM t WHERE rday IS NOT NULL),
+daily AS (SELECT department_id, date, sum(created) AS created, sum(resolved) AS resolved, sum(unknown) AS unknown
+          FROM d GROUP BY department_id, date),
+spine AS (SELECT f.department_id, CAST(g.date AS DATE) AS date
+          FROM (SELECT department_id, min(date) AS first_day FROM daily GROUP BY department_id) f,
+               (SELECT max(date) AS last_day FROM daily) l,
+               generate_series(f.first_day, l.last_day, INTERVAL 1 DAY) AS g(date)),
+days AS (SELECT s.department_id, s.date, CAST(coalesce(d.created, 0) AS BIGINT) AS created,
+                CAST(coalesce(d.resolved, 0) AS BIGINT) AS resolved,
+                CAST(coalesce(d.unknown, 0) AS BIGINT) AS resolved_unknown_time
+         FROM spine s LEFT JOIN daily d ON d.department_id IS NOT DISTINCT FROM s.department_id AND d.date = s.date)
+SELECT days.department_id, o.name AS department, days.date, created, resolved, resolved_unknown_time,
+       CAST(sum(created - resolved - resolved_unknown_time) OVER (PARTITION BY days.department_id ORDER BY days.date)
+            AS BIGINT) AS open_at_end
+FROM days LEFT JOIN org_units o ON o.unit_id = days.department_id AND o.unit_type = 'department'
+"""

@@ -216,3 +216,27 @@ def answer_speed_by_hour(calls: DataFrame, target_seconds: int = ASA_TARGET_SECO
     keys = [F.dayofweek(queued).alias("day_no"), C.weekday_name(queued).alias("weekday"),
             F.hour(queued).alias("hour"), F.col("hotline_id")]
     return _answer_speed_by(calls, keys, target_seconds)
+
+
+def engineer_call_load(calls: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per queueing date and answering login: its calls, how many it
+    answered (status in any case), and the talk time from bridging to the
+    end of answered calls whose end is known (total, mean and longest).
+
+    Calls are aggregated per login and day before the staff names are
+    attached, so the join sees one row per engineer-day.
+    """
+    answered = F.upper(F.col("status")) == F.lit("ANSWERED")
+    talk = F.when(answered, F.timestamp_diff("SECOND", F.col("bridged_at"), F.col("ended_at")))
+    load = calls.filter(F.col("login_id").isNotNull()).groupBy(
+        F.to_date("queued_at").alias("date"), "login_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("calls"),
+        F.count_if(answered).cast("bigint").alias("answered"),
+        F.sum(talk).cast("bigint").alias("talk_sec"),
+        F.avg(talk).alias("avg_talk_sec"),
+        F.max(talk).cast("bigint").alias("longest_talk_sec"),
+    )
+    names = staff.select("login_id", "username", C.full_name("first_name", "last_name").alias("user"))
+    return load.join(names, "login_id", "left").select(
+        "date", "login_id", "username", "user", "calls", "answered", "talk_sec", "avg_talk_sec",
+        "longest_talk_sec")

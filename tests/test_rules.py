@@ -308,3 +308,42 @@ def test_answer_speed_by_hour_counts_and_waits(spark):
         (1, "Sunday", 9, 8, 1, 1, 0, 0, 31.0, 31, 1),
         (2, "Monday", 9, 7, 1, 0, 0, 1, None, None, 0),
     ]
+
+
+def test_engineer_call_load_talk_time(spark):
+    calls = spark.createDataFrame([
+        (1, 21, "ANSWERED", TS(2024, 3, 3, 9), TS(2024, 3, 3, 9, 0, 10), TS(2024, 3, 3, 9, 5, 10)),
+        (2, 21, "answered", TS(2024, 3, 3, 11), TS(2024, 3, 3, 11, 0, 5), None),
+        (3, 21, "VOICEMAIL", TS(2024, 3, 3, 12), None, TS(2024, 3, 3, 12, 1)),
+        (4, None, "ANSWERED", TS(2024, 3, 3, 13), TS(2024, 3, 3, 13, 0, 5), TS(2024, 3, 3, 13, 1)),
+        (5, 99, "ANSWERED", TS(2024, 3, 4, 9), TS(2024, 3, 4, 9, 0, 1), TS(2024, 3, 4, 9, 0, 31)),
+    ], "call_id bigint, login_id bigint, status string, queued_at timestamp_ntz, bridged_at timestamp_ntz, "
+       "ended_at timestamp_ntz")
+    staff = spark.createDataFrame([(21, "ann", "Ann", "Birch")],
+                                  "login_id bigint, username string, first_name string, last_name string")
+    got = sorted(rows(K.engineer_call_load(calls, staff)))
+    assert got == [
+        (dt.date(2024, 3, 3), 21, "ann", "Ann Birch", 3, 2, 300, 300.0, 300),
+        (dt.date(2024, 3, 4), 99, None, None, 1, 1, 30, 30.0, 30),
+    ]
+
+
+def test_daily_backlog_carries_open_tickets(spark):
+    from deskflow.plans.backlog import daily_backlog
+    tickets = spark.createDataFrame([
+        (1, 5, TS(2024, 3, 3, 10), True, 86400 * 2),
+        (2, 5, TS(2024, 3, 3, 23), False, None),
+        (3, 5, TS(2024, 3, 4, 8), True, None),
+        (4, None, TS(2024, 3, 4, 9), True, 60),
+    ], "ticket_id bigint, department_id bigint, created_at timestamp_ntz, is_resolved boolean, "
+       "resolve_seconds bigint")
+    units = spark.createDataFrame([(5, "department", "Service Desk")], "unit_id bigint, unit_type string, name string")
+    got = sorted(rows(daily_backlog(tickets, units)), key=lambda r: (r[0] is not None, r[0] or 0, r[2]))
+    d = dt.date
+    assert got == [
+        (None, None, d(2024, 3, 4), 1, 1, 0, 0),
+        (None, None, d(2024, 3, 5), 0, 0, 0, 0),
+        (5, "Service Desk", d(2024, 3, 3), 2, 0, 0, 2),
+        (5, "Service Desk", d(2024, 3, 4), 1, 0, 1, 2),
+        (5, "Service Desk", d(2024, 3, 5), 0, 1, 0, 1),
+    ]
