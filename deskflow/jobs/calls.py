@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskflow.plans import calls as K
+from deskflow.plans.availability import status_time_by_day
 from deskflow.sources.tables import read_table
 
 DEPARTMENT_PREFIX = K.DEPARTMENT_PREFIX
@@ -205,3 +206,28 @@ SELECT l.date, l.login_id, s.username, s.first_name || ' ' || s.last_name AS "us
        l.talk_sec, l.avg_talk_sec, l.longest_talk_sec
 FROM l LEFT JOIN staff s ON s.login_id = l.login_id
 """
+
+
+def engineer_status_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds each engineer spent in each availability status per day."""
+    return status_time_by_day(_t(spark, tables_dir, "availability_history"), _t(spark, tables_dir, "staff"))
+
+
+ENGINEER_STATUS_TIME_SQL = """
+WITH s AS (SELECT login_id, lower(trim(status)) AS status, changed_at AS start_at,
+                  lead(changed_at) OVER (PARTITION BY login_id ORDER BY changed_at, change_id) AS end_at
+           FROM availability_history),
+k AS (SELECT * FROM s WHERE end_at IS NOT NULL),
+d AS (SELECT login_id, status, start_at, end_at, CAST(g.day AS DATE) AS date
+      FROM k, generate_series(CAST(CAST(start_at AS DATE) AS TIMESTAMP),
+                              CAST(CASE WHEN end_at > start_at THEN CAST(end_at - INTERVAL 1 MICROSECOND AS DATE)
+                                        ELSE CAST(start_at AS DATE) END AS TIMESTAMP),
+                              INTERVAL 1 DAY) AS g(day)),
+p AS (SELECT login_id, date, status,
+             sum(epoch_us(least(end_at, CAST(date AS TIMESTAMP) + INTERVAL 1 DAY))
+                 - epoch_us(greatest(start_at, CAST(date AS TIMESTAMP)))) AS micros,
+             CAST(count(*) FILTER (WHERE CAST(start_at AS DATE) = date) AS BIGINT) AS changes
+      FROM d GROUP BY login_id, date, status)
+SELECT p.login_id, st.username, p.date, p.status, p.micros / 1000000.0 AS seconds, p.changes
+FROM p LEFT JOIN staff st ON st.login_id = p.login_id
+"""

@@ -347,3 +347,21 @@ def test_daily_backlog_carries_open_tickets(spark):
         (5, "Service Desk", d(2024, 3, 4), 1, 0, 1, 2),
         (5, "Service Desk", d(2024, 3, 5), 0, 1, 0, 1),
     ]
+
+
+def test_status_time_splits_at_midnight_and_crosses_buckets(spark):
+    from deskflow.plans.availability import status_time_by_day
+    changes = spark.createDataFrame([
+        (1, 1, "Available", TS(2024, 3, 3, 23, 30)),
+        (2, 1, "BUSY", TS(2024, 3, 4, 0, 30)),
+        (3, 1, "busy", TS(2024, 3, 4, 0, 30)),
+        (4, 1, " available ", TS(2024, 3, 4, 5, 0)),
+        (5, 2, "On Phone", TS(2024, 3, 4, 9, 0)),
+    ], "change_id bigint, login_id bigint, status string, changed_at timestamp_ntz")
+    staff = spark.createDataFrame([(1, "ann")], "login_id bigint, username string")
+    got = sorted(rows(status_time_by_day(changes, staff)))
+    assert got == [
+        (1, "ann", dt.date(2024, 3, 3), "available", 1800.0, 1),
+        (1, "ann", dt.date(2024, 3, 4), "available", 1800.0, 0),
+        (1, "ann", dt.date(2024, 3, 4), "busy", 16200.0, 2),
+    ]
