@@ -40,6 +40,22 @@ def test_weekly_log_reads_the_history_once(spark, sf001, no_broadcast):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_backlog_reads_tickets_in_full_once(spark, sf001, no_broadcast):
+    plan = _plan(tickets.ticket_backlog_daily(spark, sf001))
+    scans = [line for line in plan.splitlines() if "tickets.parquet" in line]
+    # One scan feeds the day events; a narrow one gives the one-row last day.
+    assert len(scans) == 2
+    assert sum("department_id" in line for line in scans) == 1
+
+
+def test_status_time_orders_rows_within_login_hours(spark, sf001, no_broadcast):
+    plan = _plan(calls.engineer_status_time(spark, sf001))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    row_window = [w for w in windows if "lead(start_at" in w]
+    assert row_window and all("windowspecdefinition(login_id#" in w and "__bucket#" in w for w in row_window)
+    assert plan.count("availability_history.parquet") == 2
+
+
 def test_dispatch_summary_limits_before_the_shuffle(spark, sf001):
     plan = _plan(calls.dispatch_summary(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
