@@ -11,6 +11,7 @@ import zipfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from deskflow.operators.joins import range_join
@@ -167,3 +168,43 @@ def test_sql_export_binds_parameters(spark, sf0001, scratch):
         .groupBy("team").count()
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
     assert any(name.endswith(".csv") for name in os.listdir(out))
+
+
+class _StandInConf:
+    def __init__(self):
+        self.values = {}
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _StandInContext:
+    def __init__(self, master):
+        self.master = master
+
+    def getConf(self):
+        return _StandInConf()
+
+    def getCheckpointDir(self):
+        return None
+
+
+class _StandInSession:
+    """Only the attributes ``checkpoint_root`` reads; made up for the test."""
+
+    def __init__(self, master):
+        self.conf = _StandInConf()
+        self.sparkContext = _StandInContext(master)
+
+
+def test_checkpoint_root_requires_a_shared_folder_off_local_mode():
+    from deskflow.session import checkpoint_root
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(_StandInSession("yarn"))
+    session = _StandInSession("yarn")
+    session.conf.set("spark.checkpoint.dir", "hdfs://shared/checkpoints/")
+    session.sparkContext.setCheckpointDir = lambda path: None
+    assert checkpoint_root(session) == "hdfs://shared/checkpoints"
