@@ -166,8 +166,7 @@ FROM c GROUP BY date, hotline_id
 
 
 def answer_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average speed of answer and call outcomes per weekday, hour of
-    queueing and hotline."""
+    """Answer speed and call outcomes per weekday, queueing hour and hotline."""
     return K.answer_speed_by_hour(_t(spark, tables_dir, "call_sessions"))
 
 
