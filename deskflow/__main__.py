@@ -50,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.job == "list":
         for name, fn in sorted(jobs.items()):
-            print(f"{name:36s} {(inspect.getdoc(fn) or '').splitlines()[0]}")
+            summary = " ".join((inspect.getdoc(fn) or "").split("\n\n")[0].split())
+            print(f"{name:36s} {summary}")
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
