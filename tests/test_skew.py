@@ -14,6 +14,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from deskflow.operators.aggregates import one_row_per_key
 from deskflow.operators.joins import left_join_split_hot_keys, range_join
 from deskflow.plans.availability import status_spans
 
@@ -109,3 +110,21 @@ def test_status_spans_with_a_hot_login(skew_session):
         for (ts, _, status), (nxt, _, _) in zip(items, items[1:]):
             want.append((login, status, ts, nxt))
     assert got == sorted(want)
+
+
+def test_first_row_per_hot_key_is_combined_before_the_shuffle(skew_session):
+    spark = skew_session
+    rng = random.Random(3)
+    # Key 0 holds about a third of the rows; ties on the order column are
+    # broken by the remaining columns.
+    rows = [(0 if i % 3 == 0 else rng.randrange(1, 40), rng.randrange(20), f"v{rng.randrange(5)}")
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, rank int, label string").repartition(8)
+    first = one_row_per_key(df, ["k"], [F.col("rank")])
+    got, plan = _collect_with_plan(first.select("k", "rank", "label"))
+    best = {}
+    for k, rank, label in rows:
+        if k not in best or (rank, label) < best[k]:
+            best[k] = (rank, label)
+    assert got == sorted((k, rank, label) for k, (rank, label) in best.items())
+    assert "partial_min" in plan
