@@ -63,8 +63,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise ValueError("spark.checkpoint.dir must name a shared folder (for example on HDFS or an "
                              f"object store) when running on a cluster (master {master!r})")
-        root = tempfile.mkdtemp(prefix="deskflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The key is a core setting that a running session cannot change;
+        # registering the folder with the context makes later calls find it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deskflow-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -24,7 +24,7 @@ def spark():
     session = build_session("deskflow-tests", master="local[*]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="deskflow-test-checkpoints-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deskflow-test-checkpoints-"))
     yield session
 
 

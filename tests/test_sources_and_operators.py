@@ -171,32 +171,41 @@ def test_sql_export_binds_parameters(spark, sf0001, scratch):
 
 
 class _StandInConf:
-    def __init__(self):
-        self.values = {}
+    def __init__(self, values=None, settable=True):
+        self.values = dict(values or {})
+        self.settable = settable
 
     def get(self, key, default=None):
         return self.values.get(key, default)
 
     def set(self, key, value):
+        if not self.settable:
+            raise RuntimeError(f"cannot modify {key}")
         self.values[key] = value
 
 
 class _StandInContext:
     def __init__(self, master):
         self.master = master
+        self.checkpoint_dir = None
 
     def getConf(self):
         return _StandInConf()
 
     def getCheckpointDir(self):
-        return None
+        return self.checkpoint_dir
+
+    def setCheckpointDir(self, path):
+        self.checkpoint_dir = f"{path.rstrip('/')}/application-id"
 
 
 class _StandInSession:
-    """Only the attributes ``checkpoint_root`` reads; made up for the test."""
+    """Only the attributes ``checkpoint_root`` reads; made up for the test.
+    Like Spark, the session refuses to change ``spark.checkpoint.dir``."""
 
-    def __init__(self, master):
-        self.conf = _StandInConf()
+    def __init__(self, master, checkpoint_dir=None):
+        values = {"spark.checkpoint.dir": checkpoint_dir} if checkpoint_dir else {}
+        self.conf = _StandInConf(values, settable=False)
         self.sparkContext = _StandInContext(master)
 
 
@@ -204,7 +213,14 @@ def test_checkpoint_root_requires_a_shared_folder_off_local_mode():
     from deskflow.session import checkpoint_root
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(_StandInSession("yarn"))
-    session = _StandInSession("yarn")
-    session.conf.set("spark.checkpoint.dir", "hdfs://shared/checkpoints/")
-    session.sparkContext.setCheckpointDir = lambda path: None
+    session = _StandInSession("yarn", "hdfs://shared/checkpoints/")
     assert checkpoint_root(session) == "hdfs://shared/checkpoints"
+    assert session.sparkContext.getCheckpointDir() == "hdfs://shared/checkpoints/application-id"
+
+
+def test_checkpoint_root_registers_a_local_folder_in_local_mode():
+    from deskflow.session import checkpoint_root
+    session = _StandInSession("local[2]")
+    root = checkpoint_root(session)
+    assert "deskflow-checkpoints-" in root and root.endswith("/application-id")
+    assert checkpoint_root(session) == root
