@@ -29,6 +29,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskflow.session import fresh_work_dir
+from deskflow.sources.files import write_table
+
 # The decoding functions run inside Python tasks; ship them with the task
 # instead of requiring this package to be installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -156,6 +159,21 @@ def workbook_cells(spark: SparkSession, folder: str, sheet: str | int | None = N
     return files.mapInPandas(decode, CELL_SCHEMA)
 
 
+def saved_workbook_cells(spark: SparkSession, folder: str, sheet: str | int | None = None,
+                         pattern: str = "*.xlsx", out_dir: str | None = None) -> DataFrame:
+    """``workbook_cells``, decoded once and saved as a Parquet table.
+
+    Assembling a table reads the cells several times (headers and body), and
+    each read of ``workbook_cells`` decodes every workbook again in Python.
+    Saving the cells first (under ``out_dir``, by default a new folder under
+    the checkpoint root) makes the decode run once and cuts the lineage, so
+    a lost executor never forces a workbook to be decoded again.
+    """
+    path = write_table(workbook_cells(spark, folder, sheet, pattern),
+                       out_dir or fresh_work_dir(spark, "workbook_cells"))
+    return spark.read.parquet(path)
+
+
 def _rows_as_maps(cells: DataFrame, header_row: int) -> DataFrame:
     body = cells.filter(F.col("row") > F.lit(header_row))
     return body.groupBy("file", "row").agg(F.map_from_entries(F.collect_list(F.struct("col", "value"))).alias("cells"))

@@ -78,6 +78,8 @@ def test_folder_of_workbooks_by_name_and_by_position(spark, scratch):
     assert by_name == [("a.xlsx", "1", "hello"), ("b.xlsx", "2", "hello")]
     by_position = sorted(tuple(r) for r in B.stack_by_position(cells).select("note", "id").collect())
     assert by_position == [("1", "hello"), ("hello", "2")]
+    saved = B.saved_workbook_cells(spark, scratch, "Log")
+    assert sorted(tuple(r) for r in saved.collect()) == sorted(tuple(r) for r in cells.collect())
 
 
 def test_read_tables(spark, sf0001):
