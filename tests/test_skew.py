@@ -1,5 +1,6 @@
 """Hot keys: results stay exact when adaptive execution splits a key that
-holds about a third of all rows.
+holds about a third of all rows, and bucketed orderings equal a brute-force
+ordering.
 
 All rows here are made up for the tests. The skew thresholds are lowered so
 that the split really happens on these small inputs.
@@ -12,11 +13,13 @@ import random
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from deskflow.operators.aggregates import one_row_per_key
 from deskflow.operators.joins import left_join_split_hot_keys, range_join
-from deskflow.plans.availability import status_spans
+from deskflow.plans.availability import status_spans, status_time_by_day
 
 T0 = dt.datetime(2024, 3, 3)
 
@@ -128,3 +131,41 @@ def test_first_row_per_hot_key_is_combined_before_the_shuffle(skew_session):
             best[k] = (rank, label)
     assert got == sorted((k, rank, label) for k, (rank, label) in best.items())
     assert "partial_min" in plan
+
+
+_change = st.tuples(
+    st.integers(1, 3),                                                   # login
+    st.sampled_from(["Available", "busy", " On Phone "]),                # status
+    st.one_of(st.integers(0, 4 * 86400), st.sampled_from([86400, 2 * 86400, 3 * 86400])),  # seconds after T0
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(_change, min_size=1, max_size=20))
+def test_status_time_equals_brute_force(spark, raw):
+    changes = [(cid, login, status, T0 + dt.timedelta(seconds=s)) for cid, (login, status, s) in enumerate(raw)]
+    df = spark.createDataFrame(changes, "change_id bigint, login_id bigint, status string, changed_at timestamp_ntz")
+    staff = spark.createDataFrame([(1, "ann")], "login_id bigint, username string")
+    got = sorted(tuple(r) for r in status_time_by_day(df, staff).select(
+        "login_id", "date", "status", "seconds", "changes").collect())
+
+    per_login = defaultdict(list)
+    for cid, login, status, ts in changes:
+        per_login[login].append((ts, cid, status.strip().lower()))
+    micros = defaultdict(int)
+    starts = defaultdict(int)
+    for login, items in per_login.items():
+        items.sort()
+        for (start, _, status), (end, _, _) in zip(items, items[1:]):
+            day = start.date()
+            last = (end - dt.timedelta(microseconds=1)).date() if end > start else day
+            starts[(login, day, status)] += 1
+            while day <= last:
+                midnight = dt.datetime.combine(day, dt.time())
+                part = min(end, midnight + dt.timedelta(days=1)) - max(start, midnight)
+                micros[(login, day, status)] += part // dt.timedelta(microseconds=1)
+                starts.setdefault((login, day, status), 0)
+                day += dt.timedelta(days=1)
+    want = sorted((login, day, status, m / 1_000_000, starts[(login, day, status)])
+                  for (login, day, status), m in micros.items())
+    assert got == want
