@@ -137,6 +137,21 @@ def sla_outcome_by_client(spark: SparkSession, tables_dir: str, team: str = TEAM
     return R.sla_outcome_by_client(_log(spark, tables_dir, team, report_date))
 
 
+def sla_outcome_by_priority(spark: SparkSession, tables_dir: str, team: str = TEAM,
+                            report_date: str = REPORT_DATE) -> DataFrame:
+    """Tickets, SLA met and missed counts and the missed share per priority."""
+    return R.sla_outcome_by_priority(_log(spark, tables_dir, team, report_date))
+
+
+SLA_OUTCOME_BY_PRIORITY_SQL = f"""
+SELECT priority, CAST(count(*) AS BIGINT) AS tickets,
+       CAST(count(*) FILTER (WHERE miss_sla = 'No') AS BIGINT) AS met,
+       CAST(count(*) FILTER (WHERE miss_sla = 'Yes') AS BIGINT) AS missed,
+       (count(*) FILTER (WHERE miss_sla = 'Yes'))::DOUBLE / count(*) AS missed_share
+FROM ticket_exports WHERE {_WEEK} GROUP BY priority
+"""
+
+
 SLA_OUTCOME_BY_CLIENT_SQL = f"""
 WITH c AS (SELECT client, count(*) FILTER (WHERE miss_sla = 'No') AS met,
                   count(*) FILTER (WHERE miss_sla = 'Yes') AS missed

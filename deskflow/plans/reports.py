@@ -102,6 +102,18 @@ def sla_outcome_by_client(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_grand_total(per_client, "__both", by=by).drop("__both")
 
 
+def sla_outcome_by_priority(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per priority label: tickets, SLA met and missed counts, and the share
+    of the tickets that missed (rows with an unreadable flag count only as
+    tickets)."""
+    missed = F.col("miss_sla") == F.lit(True)
+    return log.groupBy(*by, "priority").agg(
+        F.count(F.lit(1)).cast("bigint").alias("tickets"),
+        F.count_if(F.col("miss_sla") == F.lit(False)).cast("bigint").alias("met"),
+        F.count_if(missed).cast("bigint").alias("missed"),
+    ).withColumn("missed_share", F.col("missed") / F.col("tickets"))
+
+
 def missed_sla_summary(log: DataFrame) -> DataFrame:
     """Number of misses and the sorted distinct clients among them."""
     misses = log.filter(F.col("miss_sla") == F.lit(True))

@@ -365,3 +365,10 @@ def test_status_time_splits_at_midnight_and_crosses_buckets(spark):
         (1, "ann", dt.date(2024, 3, 4), "available", 1800.0, 0),
         (1, "ann", dt.date(2024, 3, 4), "busy", 16200.0, 2),
     ]
+
+
+def test_sla_outcome_by_priority_counts_unreadable_flags_as_tickets(spark):
+    log = spark.createDataFrame([("P1", True), ("P1", False), ("P1", None), ("POther", True)],
+                                "priority string, miss_sla boolean")
+    got = sorted(rows(R.sla_outcome_by_priority(log)))
+    assert got == [("P1", 3, 1, 1, 1 / 3), ("POther", 1, 0, 1, 1.0)]
