@@ -68,6 +68,7 @@ CLIENT_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Sequence[str]]
     "misses_by_shift": (R.misses_by_shift, ["shift_id"]),
     "misses_by_client": (R.misses_by_client, ["client"]),
     "sla_outcome_by_client": (R.sla_outcome_by_client, ["client"]),
+    "sla_outcome_by_priority": (R.sla_outcome_by_priority, ["priority"]),
     "missed_sla_summary": (R.missed_sla_summary, []),
     "miss_automation_overlap": (R.miss_automation_overlap, []),
 }

@@ -21,6 +21,10 @@ def test_report_set_matches_jobs_and_segments_add_up(spark, sf001, scratch):
     expected_totals = {r.owner: float(r.total) for r in weekly.engineer_workload(spark, sf001).collect()}
     got_totals = {r.row_key: r.value for r in workload.filter(F.col("measure") == "total").collect()}
     assert got_totals == expected_totals
+    priority = reports.filter((F.col("report") == "sla_outcome_by_priority") & (F.col("segment") == "all")
+                              & (F.col("measure") == "missed"))
+    expected_missed = {r.priority: float(r.missed) for r in weekly.sla_outcome_by_priority(spark, sf001).collect()}
+    assert {r.row_key: r.value for r in priority.collect()} == expected_missed
     assert reports.select("report").distinct().count() >= 20
 
 
