@@ -30,3 +30,9 @@ def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a file or folder that the calling job created itself."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
