@@ -1,0 +1,48 @@
+"""Connected components of a graph of links, in rounds of joins and minima."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deskflow.session import fresh_work_dir
+
+
+def _to_least(links: DataFrame, both_ways: bool) -> DataFrame:
+    """Link the neighbours of every node to the least of them and the node.
+
+    With ``both_ways`` only neighbours above the node are linked anew, which
+    keeps the components; without it, each node's links lead downwards.
+    """
+    near = links.union(links.select("low", "high")) if both_ways else links
+    near = near.toDF("node", "other")
+    least = near.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+    found = near.join(least, "node")
+    if both_ways:
+        moved = found.where("other > node").select("other", "least")
+    else:
+        moved = found.select("other", "least").union(least.select("node", "least"))
+    return moved.toDF("high", "low").where("high > low").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the least node of its component, for every linked
+    node but the roots.
+
+    ``links`` has two columns of whole numbers. Each round is written to the
+    shared work folder, so a lost executor repeats one round at most. The
+    number of rounds grows with the logarithm of the number of nodes.
+    """
+    spark = links.sparkSession
+    folder = fresh_work_dir(spark, "components")
+    a, b = links.columns
+    edges = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct()
+    before, number = None, 0
+    while True:
+        edges.write.parquet(f"{folder}/{number}")
+        edges = spark.read.parquet(f"{folder}/{number}")
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if state == before:
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        before, number = state, number + 1
+        edges = _to_least(_to_least(edges, both_ways=True), both_ways=False)
