@@ -227,6 +227,22 @@ FROM u GROUP BY report_date, platform, metric
 """
 
 
+def kpi_table_by_platform(spark: SparkSession, tables_dir: str, department: str = KPI_DEPARTMENT) -> DataFrame:
+    """The wide KPI table of one department: every report date by every platform."""
+    return S.kpi_table(read_table(spark, tables_dir, "scorecards"), department)
+
+
+KPI_TABLE_BY_PLATFORM_SQL = """
+WITH r AS (SELECT * FROM scorecards WHERE department = 'Applications Support')
+SELECT d.report_date, p.platform, """ + ", ".join(
+    f"coalesce(avg({_number('r.' + m)}), 0.0) AS {m}" for m in S.TIMELINE_METRICS) + """
+FROM (SELECT DISTINCT report_date FROM r WHERE report_date IS NOT NULL) d
+CROSS JOIN (SELECT DISTINCT platform FROM r WHERE platform <> 'BLANK') p
+LEFT JOIN r ON r.report_date = d.report_date AND r.platform = p.platform
+GROUP BY d.report_date, p.platform
+"""
+
+
 def kpi_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Red or green status of every KPI cell of the weekly scorecards."""
     return S.kpi_status(read_table(spark, tables_dir, "scorecards"))

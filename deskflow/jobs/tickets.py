@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -352,21 +353,21 @@ WHERE (CASE r.rank WHEN 0 THEN 'calendar' WHEN 1 THEN 'change' WHEN 2 THEN 'prob
 """
 
 
-BACKFILL_AS_OF = "2024-07-01"
-BACKFILL_WEEKS = 17
-
-
-def ticket_log_backfill(spark: SparkSession, tables_dir: str, as_of: str = BACKFILL_AS_OF,
-                        weeks: int = BACKFILL_WEEKS) -> DataFrame:
-    """The weekly ticket logs of the ``weeks`` full weeks before ``as_of``,
-    built in one job, each row tagged with its ``week_start``."""
-    return T.ticket_log(_log_tables(spark, tables_dir), T.LogOptions(as_of, weeks=weeks))
+def ticket_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly ticket logs of every week that has tickets, built in one job,
+    each row tagged with its ``week_start``."""
+    tables = _log_tables(spark, tables_dir)
+    first, last = tables.tickets.agg(F.min("created_at"), F.max("created_at")).first()
+    first, last = first or dt.datetime(1970, 1, 4), last or dt.datetime(1970, 1, 4)
+    as_of = last.date() + dt.timedelta(days=7)
+    weeks = (T.previous_week_bounds(as_of)[1] - T.previous_week_bounds(first.date() + dt.timedelta(days=7))[0]).days // 7
+    return T.ticket_log(tables, T.LogOptions(as_of, weeks=weeks, by_week=True))
 
 
 TICKET_LOG_BACKFILL_SQL = (
     "SELECT CAST(created_at AS DATE) - CAST(dayofweek(created_at) AS INTEGER) AS week_start, * FROM ("
-    + TICKET_LOG_WEEKLY_SQL.replace("TIMESTAMP '2024-04-07 00:00:00'", "TIMESTAMP '2024-03-03 00:00:00'")
-    .replace("TIMESTAMP '2024-04-14 00:00:00'", "TIMESTAMP '2024-06-30 00:00:00'") + ")")
+    + TICKET_LOG_WEEKLY_SQL.replace("t.created_at >= TIMESTAMP '2024-04-07 00:00:00'", "t.created_at IS NOT NULL")
+    .replace("AND t.created_at < TIMESTAMP '2024-04-14 00:00:00'", "") + ")")
 
 
 def ticket_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

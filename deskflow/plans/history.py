@@ -1,7 +1,8 @@
 """Load-once history tables for weekly snapshots.
 
 A snapshot history is a Parquet table partitioned by ``team`` and
-``report_date`` plus a small ledger of committed loads. Appending:
+``report_date`` plus a small ledger of committed loads. Appending takes a
+lock file for each team, so that one writer at a time works on it, and then:
 
 1. reads the ledger and keeps only the incoming loads whose
    ``(team, report_date)`` is not committed (a left-anti join);
@@ -13,8 +14,7 @@ A snapshot history is a Parquet table partitioned by ``team`` and
 A rerun skips every committed load; a run stopped between steps 2 and 3
 rewrites the same partitions on restart and then commits them, so the
 history never holds a load twice. Each call handles any number of loads in
-one Spark job per step, and an optional lock file keeps a second writer for
-the same team from starting while one runs.
+one Spark job per step.
 """
 
 from __future__ import annotations
@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.operators.aggregates import literal_rows
-from deskflow.sources.paths import create_exclusive, path_exists, remove_path
+from deskflow.sources.paths import create_exclusive, list_ages, path_exists, remove_path
 
 KEYS = ("team", "report_date")
 LEDGER = "_loads"
 DATA = "data"
+# A lock this old belongs to a writer that was stopped.
+LOCK_HOURS = 24
 
 
 def committed_loads(spark: SparkSession, history_path: str) -> DataFrame:
@@ -55,12 +57,20 @@ def read_history(spark: SparkSession, history_path: str, columns: Sequence[str])
 @contextlib.contextmanager
 def team_lock(spark: SparkSession, history_path: str, teams: Sequence[str]) -> Iterator[None]:
     """Exclusive lock files per team in the history folder, created
-    atomically on the cluster file system and removed on exit."""
+    atomically on the cluster file system and removed on exit.
+
+    A stopped writer leaves its lock behind. Once that is older than
+    ``LOCK_HOURS``, the next writer takes the lock with the next number, which
+    only one can create.
+    """
     taken = []
     try:
         for team in sorted(set(teams)):
-            lock = f"{history_path}/_lock_{team}"
-            if not create_exclusive(spark, lock):
+            prefix = f"_lock_{team}."
+            ages = {int(name.removeprefix(prefix)): age for name, age in list_ages(spark, history_path).items()
+                    if name.startswith(prefix)}
+            lock = f"{history_path}/{prefix}{max(ages, default=0) + 1}"
+            if min(ages.values(), default=LOCK_HOURS * 3600) < LOCK_HOURS * 3600 or not create_exclusive(spark, lock):
                 raise RuntimeError(f"another writer holds the history lock of team {team!r}")
             taken.append(lock)
         yield
@@ -69,27 +79,25 @@ def team_lock(spark: SparkSession, history_path: str, teams: Sequence[str]) -> I
             remove_path(spark, lock)
 
 
-def append_snapshots(spark: SparkSession, loads: DataFrame, history_path: str,
-                     use_lock: bool = True) -> DataFrame:
+def append_snapshots(spark: SparkSession, loads: DataFrame, history_path: str) -> DataFrame:
     """Append every load of ``loads`` whose ``(team, report_date)`` is new.
 
     ``loads`` holds rows of any number of loads, each stamped with ``team``
     and ``report_date``; repeated rows inside a load are kept. Returns the
     keys appended by this call.
     """
-    new_rows = loads.join(committed_loads(spark, history_path), list(KEYS), "left_anti")
     staged = f"{history_path}/_staged/{uuid.uuid4().hex[:12]}"
-    new_rows.write.mode("overwrite").parquet(staged)
-    staged_rows = spark.read.parquet(staged)
+    loads.write.parquet(staged)
+    rows = spark.read.parquet(staged)
     # One row per load of this call: bounded by the number of weekly loads.
-    keys = [tuple(r) for r in staged_rows.select(*KEYS).distinct().collect()]
-    if keys:
-        lock = team_lock(spark, history_path, [k[0] for k in keys]) if use_lock else contextlib.nullcontext()
-        with lock:
-            (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    teams = [r.team for r in rows.select("team").distinct().collect()]
+    with team_lock(spark, history_path, teams):
+        new_rows = rows.join(committed_loads(spark, history_path), list(KEYS), "left_anti")
+        keys = [tuple(r) for r in new_rows.select(*KEYS).distinct().collect()]
+        if keys:
+            (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*KEYS).parquet(f"{history_path}/{DATA}"))
-            _keys_table(spark, keys).write.mode("append").parquet(
-                f"{history_path}/{LEDGER}")
+            _keys_table(spark, keys).write.mode("append").parquet(f"{history_path}/{LEDGER}")
     remove_path(spark, staged)
     return _keys_table(spark, keys)
 

@@ -15,11 +15,11 @@ from deskflow.functions.columns import WEEKDAYS
 from deskflow.operators.aggregates import crosstab_counts, literal_rows
 
 SHIFT_LABELS = ("S1", "S2", "S3")
-COMPLETED_PATTERN = "COMP"
+# Completed in time, and completed late.
+COMPLETED_STATUSES = ("COMP", "COMP-LATE")
 
-# Attendance outcomes and the code text each is recognised by (any case,
-# anywhere in the cell): on time, late with notice, late without notice,
-# first and second half day, absent.
+# Attendance outcomes and their codes, in any case: on time, late with notice,
+# late without, first and second half day, absent.
 ATTENDANCE_CODES = {
     "on_time": "P", "late_notice": "LN", "late_no_notice": "LW",
     "half_day_1": "1H", "half_day_2": "2H", "absent": "A",
@@ -35,25 +35,24 @@ def _by_weekday_and_shift(changes: DataFrame, shifts: Sequence[str]) -> DataFram
                          *[F.coalesce(F.col(s.lower()), F.lit(0)).cast("bigint").alias(s.lower()) for s in shifts])
 
 
-def completed_changes(changes: DataFrame, pattern: str = COMPLETED_PATTERN,
+def completed_changes(changes: DataFrame, completed: Sequence[str] = COMPLETED_STATUSES,
                       shifts: Sequence[str] = SHIFT_LABELS) -> DataFrame:
-    """Change requests whose status contains ``pattern`` (so ``INCOMPLETE``
-    counts), per weekday (Sunday to Saturday, zeros kept) and shift."""
-    return _by_weekday_and_shift(changes.filter(F.col("status").contains(pattern)), shifts)
+    """Change requests with a completed status, per weekday (Sunday to Saturday, zeros kept) and shift."""
+    return _by_weekday_and_shift(changes.filter(F.col("status").isin(*completed)), shifts)
 
 
-def uncompleted_changes(changes: DataFrame, pattern: str = COMPLETED_PATTERN,
+def uncompleted_changes(changes: DataFrame, completed: Sequence[str] = COMPLETED_STATUSES,
                         shifts: Sequence[str] = SHIFT_LABELS) -> DataFrame:
-    """The remaining change requests, per weekday and shift."""
-    return _by_weekday_and_shift(changes.filter(~F.col("status").contains(pattern)), shifts)
+    """The remaining change requests, also those without a status, per weekday and shift."""
+    return _by_weekday_and_shift(
+        changes.filter(F.col("status").isNull() | ~F.col("status").isin(*completed)), shifts)
 
 
 def attendance_by_shift(attendance: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:
-    """Per shift and date, how many cells hold each attendance code (any
-    case, as a substring, so ``LWP`` counts as late and as on time); a zero
-    count is left empty."""
+    """Per shift and date, how many cells hold each attendance code; a
+    zero count is left empty."""
     codes = codes or ATTENDANCE_CODES
-    code = F.upper(F.col("code"))
-    aggs = [F.count_if(code.contains(text.upper())).cast("bigint").alias(name) for name, text in codes.items()]
+    code = F.upper(F.trim("code"))
+    aggs = [F.count_if(code == text).cast("bigint").alias(name) for name, text in codes.items()]
     counts = attendance.groupBy("shift", "work_date").agg(*aggs)
     return counts.select("shift", "work_date", *[F.nullif(F.col(n), F.lit(0)).alias(n) for n in codes])

@@ -63,6 +63,25 @@ def kpi_timeline(cards: DataFrame, department: str, metrics: Sequence[str] = TIM
         F.coalesce(F.avg("value"), F.lit(0.0)).alias("value"))
 
 
+def kpi_table(cards: DataFrame, department: str, metrics: Sequence[str] = TIMELINE_METRICS) -> DataFrame:
+    """One department's KPIs with a row for every report date and platform, also
+    where the two never meet, and a column for each metric's mean.
+
+    A pair without any number gets 0. Filler platforms have no rows, but their
+    dates count.
+    """
+    rows = typed_scorecards(cards.filter(F.col("department") == F.lit(department)), metrics)
+    real = F.col("platform") != F.lit(FILLER_PLATFORM)
+    means = rows.filter(real).groupBy("report_date", "platform").agg(*[F.avg(m).alias(m) for m in metrics])
+    # The platforms are a handful of names.
+    platforms = [r.platform for r in rows.filter(real).select("platform").distinct().collect()]
+    names = F.array(*map(F.lit, platforms)).cast("array<string>")
+    dates = rows.filter(F.col("report_date").isNotNull()).select("report_date").distinct()
+    every = dates.select("report_date", F.explode(names).alias("platform"))
+    return every.join(means, ["report_date", "platform"], "left").select(
+        "report_date", "platform", *[F.coalesce(m, F.lit(0.0)).alias(m) for m in metrics])
+
+
 def red_condition(metric_col: str = "metric", value_col: str = "value"):
     """Column that is true when a metric's value breaks its red threshold."""
     m, v = F.col(metric_col), F.col(value_col)

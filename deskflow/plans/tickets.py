@@ -30,7 +30,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
@@ -62,6 +62,12 @@ def as_datetime(value: str | dt.date | dt.datetime) -> dt.datetime:
     return dt.datetime.combine(d, dt.time())
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A literal without a zone. It is made from text, since a Python datetime
+    would be converted from the zone of the machine that plans the query."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def previous_week_bounds(as_of: str | dt.date, weeks: int = 1) -> tuple[dt.datetime, dt.datetime]:
     """``[start, end)`` of the last ``weeks`` full Sunday-to-Sunday weeks before ``as_of``."""
     d = as_datetime(as_of).date()
@@ -79,15 +85,14 @@ def previous_week(tickets: DataFrame, as_of: str | dt.date, ts_col: str = "creat
     """
     start, end = previous_week_bounds(as_of, weeks)
     ts = F.col(ts_col)
-    return tickets.filter((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+    return tickets.filter((ts >= wall_clock(start)) & (ts < wall_clock(end)))
 
 
 def created_between(tickets: DataFrame, start: str | dt.date, end: str | dt.date,
                     ts_col: str = "created_at") -> DataFrame:
     """Inclusive range from ``start`` 00:00 to ``end`` 00:00 (the end date's midnight)."""
     ts = F.col(ts_col)
-    return tickets.filter(ts.between(F.lit(as_datetime(start)).cast("timestamp_ntz"),
-                                     F.lit(as_datetime(end)).cast("timestamp_ntz")))
+    return tickets.filter(ts.between(wall_clock(as_datetime(start)), wall_clock(as_datetime(end))))
 
 
 # ---------------------------------------------------------------- history
@@ -344,15 +349,14 @@ class LogOptions:
     excluded_departments: Sequence[str] = field(default=DEFAULT_EXCLUDED_DEPARTMENTS)
     types: Sequence[str] = field(default=LOG_TYPES)
     sla_minutes: int = 15
-    # More than one week gives every week's log in one job, with the Sunday
-    # that starts each ticket's week in a leading ``week_start`` column.
     weeks: int = 1
+    # Adds the Sunday that starts each ticket's week as a leading ``week_start``.
+    by_week: bool = False
 
 
 def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
     """The 25-column weekly ticket log of open and resolved tickets created in
-    the last full week before ``as_of`` (or, with ``weeks`` > 1, the logs of
-    that many weeks at once, each row tagged with its ``week_start``).
+    the last full week before ``as_of``, or of several weeks at once.
 
     Branch rules: open tickets take their response time from the history
     and their pickup department from the owner, and drop tickets with a
@@ -365,13 +369,13 @@ def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
     """
     t = tables
     week = previous_week(t.tickets, options.as_of, weeks=options.weeks)
-    # Facts are needed for this week's tickets only: restrict the history,
-    # links and correspondence to them before aggregating.
+    # Facts are needed for this week's tickets only. The history and the
+    # correspondence are summed up first, partly before their shuffle, so that
+    # a ticket or case with very many rows doesn't land in one task.
     week_ids = week.select("ticket_id")
     links = t.links.join(week_ids, "ticket_id", "left_semi")
-    history = history_summary(t.history.join(week_ids, "ticket_id", "left_semi"))
+    history = history_summary(t.history).join(week_ids, "ticket_id", "left_semi")
     cases = case_links(links)
-    transactions = t.transactions.join(cases.select("case_id"), "case_id", "left_semi")
     linked = link_summary(links, with_project=False)
     open_branch = without_noise(week.filter(~F.col("is_resolved")), t.org_units, drop_bot_creators=False)
     open_branch = open_branch.join(linked.filter(F.col("has_correlation")).select("ticket_id"), "ticket_id",
@@ -391,7 +395,7 @@ def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
                 .join(children, "ticket_id", "left")
                 .join(cases, "ticket_id", "inner")
                 .join(alert_hosts(links), "ticket_id", "left"))
-    rows = rows.join(case_correspondence(transactions), "case_id", "left")
+    rows = rows.join(case_correspondence(t.transactions), "case_id", "left")
 
     accounts = t.accounts.select("account_id", F.col("name").alias("client"), "theme_id")
     owners = t.staff.select(F.col("login_id").alias("owner_id"),
@@ -432,7 +436,7 @@ def ticket_log(tables: LogTables, options: LogOptions) -> DataFrame:
     )
     log = log.filter(F.col("ticket_type").isin(*options.types)
                      & ~F.col("initial_department").isin(*options.excluded_departments))
-    if options.weeks > 1:
+    if options.by_week:
         created = F.to_date("created_at")
         log = log.select(F.date_sub(created, F.dayofweek(created) - 1).alias("week_start"), *LOG_COLUMNS)
     return log

@@ -6,6 +6,8 @@ works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +38,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder; none when it does not exist."""
     fs, p = _fs_path(spark, path)
     return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def list_ages(spark: SparkSession, path: str) -> dict[str, float]:
+    """Seconds since the last change of everything in a folder, by name."""
+    fs, p = _fs_path(spark, path)
+    entries = fs.listStatus(p) if fs.exists(p) else []
+    return {entry.getPath().getName(): time.time() - entry.getModificationTime() / 1000 for entry in entries}

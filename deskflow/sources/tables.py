@@ -56,6 +56,10 @@ SCHEMAS: dict[str, str] = {
         "queue STRING, initial_queue STRING, respond_min STRING, resolve_min STRING, "
         "miss_sla STRING, shift_id BIGINT, is_partner STRING"
     ),
+    "change_requests": "change_id BIGINT, report_date DATE, status STRING, shift_day STRING, shift STRING",
+    "attendance": (
+        "attendance_id BIGINT, login_id BIGINT, employee STRING, work_date DATE, shift STRING, code STRING"
+    ),
     "scorecards": (
         "team STRING, report_date DATE, platform STRING, department STRING, "
         "score STRING, respond_min STRING, resolve_min STRING, sla_misses STRING, "

@@ -12,10 +12,7 @@ import tempfile
 import pytest
 
 from deskflow.session import build_session
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="session")

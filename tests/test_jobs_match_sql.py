@@ -16,7 +16,7 @@ import pytest
 
 import deskflow.jobs
 import sqlcheck
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def _cases():
