@@ -17,11 +17,11 @@ import os
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.llm.tokens import WordEncoder
+from deskflow.llm.tokens import encoded_parts
 from deskflow.session import fresh_work_dir
 from deskflow.sources.paths import create_exclusive, list_names
 from deskflow.sources.tables import read_table
@@ -33,13 +33,12 @@ TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``source``, ``lang``, ``tokenizer`` (the file's name) and ``tokens`` of every document."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer)
-        for batch in batches:
-            yield pd.DataFrame({"source": batch["source"], "lang": batch["lang"],
-                                "tokens": list(map(len, encoder.encode_all(batch["text"])))})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, found in encoded_parts(batches, tokenizer):
+            yield pa.RecordBatch.from_arrays([part["source"], part["lang"], pa.array(map(len, found), pa.int64())],
+                                             ["source", "lang", "tokens"])
 
-    counted = docs.select("source", "lang", "text").mapInPandas(count, "source string, lang string, tokens bigint")
+    counted = docs.select("source", "lang", "text").mapInArrow(count, "source string, lang string, tokens bigint")
     return counted.withColumn("tokenizer", F.lit(os.path.basename(tokenizer)))
 
 

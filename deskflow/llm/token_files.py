@@ -21,11 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskflow.llm.huffman import Codebook, code_lengths
-from deskflow.llm.tokens import WordEncoder
+from deskflow.llm.tokens import encoded_parts
 from deskflow.session import fresh_work_dir
 from deskflow.sources.paths import remove_path
 from deskflow.sources.tables import read_table
@@ -38,13 +39,12 @@ LONGEST_CODE = 18
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids``, each text's ids and the end id as 32-bit numbers."""
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer)
-        for batch in batches:
-            found = [np.append(ids, np.uint32(end_id)).astype("<u4").tobytes() for ids in encoder.encode_all(batch["text"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": found})
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, found in encoded_parts(batches, tokenizer):
+            ids = pa.array([np.append(x, np.uint32(end_id)).astype("<u4").tobytes() for x in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id bigint, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
 
 
 def _codes_of(encoded: DataFrame) -> pd.DataFrame:

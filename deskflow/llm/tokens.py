@@ -8,14 +8,18 @@ times faster than encoding every text afresh and gives the same ids.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-_KNOWN_WORDS = 1_000_000
-_PIECE_BYTES = 4_000_000
+_KNOWN_WORDS = 300_000
+_PIECE_BYTES = 2_000_000
 _LINE_WORDS = 200
+_ROWS_AT_ONCE = 500
 _WHITE = b" \t\n\v\f\r"
 
 
@@ -35,6 +39,8 @@ class WordEncoder:
     """Encodes texts with a word-level tokenizer file."""
 
     def __init__(self, path: str):
+        # Spark's tasks keep all cores busy; threads of the tokenizer only cost memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._forget()
 
@@ -103,3 +109,18 @@ class WordEncoder:
         at = np.cumsum([0, *map(len, held)])
         for first, last in zip(at[:-1], at[1:]):
             yield ids[ends[first]:ends[last]]
+
+
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> WordEncoder:
+    """The encoder of this process, which later tasks find with its words."""
+    return WordEncoder(path)
+
+
+def encoded_parts(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Small parts of the batches with the ids of their ``text``."""
+    encoder = encoder_of(path)
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            part = batch.slice(at, _ROWS_AT_ONCE)
+            yield part, list(encoder.encode_all(part["text"].to_pylist()))
