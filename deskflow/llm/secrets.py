@@ -29,6 +29,9 @@ DICTIONARY_WORDS = 300
 TREES, DEPTH = 20, 6
 _QUOTES = "\"'`=,;()[]{}<>"
 _CANDIDATE = r"^[A-Za-z0-9+/_.~-]{12,}$"
+# The same somewhere in a text, between blanks and quotes, with a digit in it.
+_BOUND = "[ \\t\\n\\x0B\\f\\r\"'`=,;()\\[\\]{}<>]"
+_HAS_CANDIDATE = f"(?:^|{_BOUND})(?=[A-Za-z+/_.~-]*+[0-9])[A-Za-z0-9+/_.~-]{{12,}}+(?:$|{_BOUND})"
 # Words that often stand beside a secret, and parts of paths that hold samples.
 _NAMES = r"(?i)(?:key|token|secret|passw|pwd|credential|bearer|auth)"
 _SAMPLE_PATH = r"(?i)(?:test|example|sample|fixture|mock|docs?/)"
@@ -43,7 +46,8 @@ def candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
     """``doc_id``, ``word_no``, ``value``, the words ``before`` and ``after`` it
     and ``path`` for every word that could be a secret."""
     plain = F.translate(F.col("text"), _QUOTES, " " * len(_QUOTES))
-    words = docs.select("doc_id", (F.lit("") if path is None else F.coalesce(path, F.lit(""))).alias("path"), words_of(plain).alias("w"))
+    # Most texts have no candidate and needn't be cut into words.
+    words = docs.where(F.col("text").rlike(_HAS_CANDIDATE)).select("doc_id", (F.lit("") if path is None else F.coalesce(path, F.lit(""))).alias("path"), words_of(plain).alias("w"))
     found = F.filter(F.transform("w", lambda x, i: F.when((F.length(x) >= 12) & x.rlike(_CANDIDATE) & x.rlike("[0-9]"), i)),
                      lambda i: i.isNotNull())
     at = words.select("doc_id", "path", "w", F.explode(found).alias("word_no"))
@@ -93,6 +97,6 @@ def judge(findings: DataFrame, model: SecretModel) -> DataFrame:
     return judged.select(*findings.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def find_secrets(docs: DataFrame, model: SecretModel, path: Column | None = None, least: float = 0.5) -> DataFrame:
+def confirmed(findings: DataFrame, model: SecretModel, least: float = 0.5) -> DataFrame:
     """The findings that the forest takes for secrets."""
-    return judge(candidates(docs, path), model).where(F.col("score") >= least)
+    return judge(findings, model).where(F.col("score") >= least)

@@ -28,5 +28,11 @@ def test_held_out_accuracy(spark):
     judged = secrets.judge(findings(2, 200), model).collect()
     assert len(judged) == 200
     assert sum((r.score >= 0.5) == r.is_secret for r in judged) >= 190
-    odd = secrets.find_secrets(documents(spark, ODD_TEXTS), model)
-    assert odd.count() == 0 and secrets.find_secrets(documents(spark, ODD_TEXTS).where("false"), model).count() == 0
+    odd = secrets.candidates(documents(spark, ODD_TEXTS))
+    assert secrets.confirmed(odd, model).count() == 0 and secrets.confirmed(odd.where("false"), model).count() == 0
+
+
+def test_candidates_lie_between_bounds(spark):
+    texts = ["abcdefghijk1", 'x="abcdefghijk1"', "a (abcdefghijk1)\nb abcdefghijk2,", "abcdefghijk1!", "abcdefghijkl", "abc1"]
+    found = secrets.candidates(documents(spark, texts)).orderBy("doc_id", "word_no").collect()
+    assert [(r.doc_id, r.word_no, r.value[-1]) for r in found] == [(0, 0, "1"), (1, 1, "1"), (2, 1, "1"), (2, 3, "2")]
