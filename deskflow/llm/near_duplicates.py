@@ -11,12 +11,15 @@ has it. Two texts are near copies from a weighted Jaccard similarity of
    sampling. Each shingle falls into one of ``SAMPLES`` bins; the one with the
    least draw is the bin's sample, and an empty bin takes that of another.
    Equal texts are one text from here on.
-3. Texts that agree in a band of samples meet in a bucket. Each is compared
-   with three hubs of its bucket, not with all others: the text whose buckets
-   are fullest, which in a group of copies is the one the others stem from, the
-   first one, and one picked by chance, a different one in each band.
+3. Texts that agree in a band of samples meet in a bucket. Each is first
+   compared with three hubs of its bucket: the text whose buckets are fullest,
+   which in a group of copies is the one the others stem from, the first one,
+   and one picked by chance, a different one in each band.
 4. The exact similarity decides about these pairs, and links are followed to
-   whole groups.
+   whole groups. This joins most copies with few comparisons.
+5. Texts of a bucket that are still in different groups are all compared with
+   each other, and the links found join their groups. Only pairs whose sizes
+   rule out that they are similar are left out.
 
 Missing, empty and blank texts have no shingles; they are grouped only if equal,
 a missing text counting as an empty one. A text of fewer words than a shingle
@@ -50,6 +53,8 @@ LEAST_WEIGHT = 0.25
 # those of a small table don't jump.
 PRIOR_DOCUMENTS = 1000
 CLASS_BITS = 16
+# Buckets are compared in blocks of about this many texts.
+BLOCK = 500
 
 
 def shingles(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -147,6 +152,31 @@ def _candidates(bands: DataFrame) -> DataFrame:
     return pairs.select(F.least("text_no", "hub").alias("a"), F.greatest("text_no", "hub").alias("b")).distinct()
 
 
+def _apart(bands: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of texts that share a bucket but not a group.
+
+    ``bands`` has rows of ``text_no``, ``band``, ``mass`` and ``kinds``, and
+    ``roots`` the ``root`` of each ``text_no`` that isn't one itself. The texts
+    outside a bucket's largest group are compared with all of the bucket, in
+    blocks, so that no bucket has to be compared in one task.
+    """
+    placed = bands.join(roots, "text_no", "left").withColumn("root", F.coalesce("root", "text_no"))
+    parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+    buckets = parts.groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("most")).where("n > most.n")
+    buckets = buckets.select("band", F.col("most.root").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+                             F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("other_blocks"))
+    split = placed.join(buckets, "band")
+    own = lambda blocks: F.pmod(F.xxhash64("text_no"), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
+    values = F.struct("text_no", "root", "mass", "kinds")
+    others = split.where("root <> main").select("band", "main", own("other_blocks").alias("i"), every("blocks").alias("j"), values.alias("x"))
+    whole = split.select("band", every("other_blocks").alias("i"), own("blocks").alias("j"), values.alias("y"))
+    # Neither similarity can exceed the ratio of the sizes it compares.
+    may_be_similar = " OR ".join(f"least(x.{size}, y.{size}) >= {SIMILAR - 1e-6} * greatest(x.{size}, y.{size})" for size in ("mass", "kinds"))
+    met = others.join(whole, ["band", "i", "j"]).where("x.root <> y.root AND (y.root = main OR x.text_no < y.text_no)").where(may_be_similar)
+    return met.select(F.least("x.text_no", "y.text_no").alias("a"), F.greatest("x.text_no", "y.text_no").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     """The pairs that are similar enough, judged by their whole texts."""
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,25 +212,34 @@ def group_rows(rows: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             found = [shingles(text, hashes) for text in batch["text"]]
             keys = [band_keys(sample(s, weigh(s, n, weights.value))) if len(s) else np.empty(0, np.int64) for s, n in found]
-            yield pd.DataFrame({"row_no": batch["row_no"], "h1": batch["h1"], "h2": batch["h2"], "bands": keys})
+            yield pd.DataFrame({"row_no": batch["row_no"], "h1": batch["h1"], "h2": batch["h2"], "bands": keys,
+                                "mass": [float(weigh(s, n, weights.value).sum()) for s, n in found], "kinds": [len(s) for s, _ in found]})
 
     # Two hashes of 64 bits tell texts apart.
     text = F.coalesce("text", F.lit(""))
     hashed = rows.select("row_no", text.alias("text"), F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
-    hashed.mapInPandas(sign, "row_no bigint, h1 bigint, h2 bigint, bands array<bigint>").write.parquet(f"{folder}/signed")
+    hashed.mapInPandas(sign, "row_no bigint, h1 bigint, h2 bigint, bands array<bigint>, mass double, kinds bigint").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     firsts = signed.groupBy("h1", "h2").agg(F.min("row_no").alias("text_no"))
     signed.select("row_no", "h1", "h2").join(firsts, ["h1", "h2"]).select("row_no", "text_no").write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
     distinct = signed.join(copies.where("row_no = text_no").select("row_no"), "row_no", "left_semi")
-    bands = distinct.select(F.col("row_no").alias("text_no"), F.explode("bands").alias("band"))
-    _candidates(bands).write.parquet(f"{folder}/pairs")
+    bands = distinct.select(F.col("row_no").alias("text_no"), F.explode("bands").alias("band"), "mass", "kinds")
+    _candidates(bands.select("text_no", "band")).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("row_no")).distinct()
     rows.select("row_no", "text").join(wanted, "row_no", "left_semi").write.parquet(f"{folder}/texts")
-    links = _verified(pairs, spark.read.parquet(f"{folder}/texts"), weights)
-    roots = components(links).select(F.col("node").alias("text_no"), "root")
-    return copies.join(roots, "text_no", "left").select("row_no", F.coalesce("root", "text_no").alias("group_no"))
+    # Every text that shares a bucket is here, as it was compared with a hub.
+    texts = spark.read.parquet(f"{folder}/texts")
+    roots = components(_verified(pairs, texts, weights)).select(F.col("node").alias("text_no"), "root")
+    _apart(bands, roots).write.parquet(f"{folder}/apart")
+    links = _verified(spark.read.parquet(f"{folder}/apart"), texts, weights)
+    for side in ("a", "b"):
+        root = roots.select(F.col("text_no").alias(side), "root")
+        links = links.join(root, side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
+    joined = components(links.select("a", "b")).select(F.col("node").alias("group_no"), F.col("root").alias("joined"))
+    grouped = copies.join(roots, "text_no", "left").select("row_no", F.coalesce("root", "text_no").alias("group_no"))
+    return grouped.join(joined, "group_no", "left").select("row_no", F.coalesce("joined", "group_no").alias("group_no"))
 
 
 def _numbered(docs: DataFrame, folder: str) -> DataFrame:

@@ -82,6 +82,19 @@ def test_groups_match_brute_force(spark, scratch):
     assert grouped(documents(spark, texts), f"{scratch}/a") == brute_force(texts)
 
 
+def test_one_bucket_for_all_texts(spark, scratch, monkeypatch):
+    # Pairs of copies that meet only in a bucket full of other texts.
+    monkeypatch.setattr(nd, "band_keys", lambda samples: np.zeros(1, np.int64))
+    monkeypatch.setattr(nd, "BLOCK", 7)
+    rng = random.Random(5)
+    texts = []
+    for _ in range(30):
+        base = [f"w{rng.randrange(5000)}" for _ in range(60)]
+        texts += [" ".join([*base, f"end{i}"]) for i in range(rng.choice([1, 2, 3]))]
+    rng.shuffle(texts)
+    assert grouped(documents(spark, texts), f"{scratch}/a") == brute_force(texts)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS * 2, extra="1 AS row_no").selectExpr("*", "2 AS group_no")
     kept = nd.one_of_each(docs.repartition(3))
