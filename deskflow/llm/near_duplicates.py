@@ -2,8 +2,10 @@
 
 Texts are compared by their shingles, runs of ``SHINGLE`` words. A shingle
 weighs ``1 + ln(repeats in the text)``, less if a large share of all documents
-has it. Two texts are near copies from a weighted Jaccard similarity of
-``SIMILAR`` on, and a group is all texts that such links connect.
+has it. Two texts are near copies if their Jaccard similarity is at least
+``SIMILAR``, weighted or with every distinct shingle counting once; so a text
+isn't kept apart because many others have what it shares. A group is all texts
+that such links connect.
 
 1. One pass counts in how many documents each shingle occurs, by classes of its
    hash. The counts have a fixed size, whatever the data.
@@ -97,6 +99,13 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(shared / either) if either else 1.0
 
 
+def plain_jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """Similarity of two texts given as sorted shingles that all count once."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    either = len(a) + len(b) - shared
+    return shared / either if either else 1.0
+
+
 def _mixed(x: np.ndarray, salt: int) -> np.ndarray:
     x = x + np.uint64(salt * 0x9E3779B97F4A7C15 % 2**64)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -191,7 +200,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
             for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"]):
                 if a != last:
                     last, of_last = a, weighed(text_a)
-                similar.append(weighted_jaccard(of_last, weighed(text_b)) >= SIMILAR)
+                of_b = weighed(text_b)
+                similar.append(weighted_jaccard(of_last, of_b) >= SIMILAR or plain_jaccard(of_last[0], of_b[0]) >= SIMILAR)
             yield batch.loc[similar, ["a", "b"]]
 
     joined = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")

@@ -95,6 +95,16 @@ def test_one_bucket_for_all_texts(spark, scratch, monkeypatch):
     assert grouped(documents(spark, texts), f"{scratch}/a") == brute_force(texts)
 
 
+def test_large_groups_need_no_more_similarity(spark, scratch):
+    # A third of the rows share 84 of 100 shingles with each other.
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    base = words(88)
+    texts = [" ".join([*base, *words(8)]) for _ in range(1000)] + [" ".join(words(30)) for _ in range(2000)]
+    found = grouped(documents(spark, texts), f"{scratch}/a")
+    assert found == {i: 0 if i < 1000 else i for i in range(3000)}
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS * 2, extra="1 AS row_no").selectExpr("*", "2 AS group_no")
     kept = nd.one_of_each(docs.repartition(3))
