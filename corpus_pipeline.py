@@ -8,6 +8,7 @@ reads it. All but the last return documents with all their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskflow.llm import decontamination, mixture, near_duplicates, quality_rules, token_files
 from deskflow.session import fresh_work_dir
@@ -35,8 +36,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token files of the mix, and their index."""
-    return token_files.index_of_written(docs)
+    """Token files of the mix in training order, and their index.
+
+    The mix is read from sorted Parquet files, so a row's place in training is
+    the number of its part, of the file within the part, and its row there.
+    """
+    name = F.col("_metadata.file_name")
+    number = lambda pattern: F.regexp_extract(name, pattern, 1).cast("bigint")
+    place = F.shiftleft(number("^part-([0-9]+)"), 43) + F.shiftleft(number("-c([0-9]+)"), 33) + F.col("_metadata.row_index")
+    return token_files.index_of_written(docs.select("doc_id", "text", place.alias("place")), order="place")
 
 
 STAGES = [

@@ -4,10 +4,11 @@ The files form a folder with two Parquet tables:
 
 - ``codes``: ``id`` and ``length`` of its code in bits; canonical Huffman codes
   follow from these.
-- ``blocks``: one block a document in ascending order of ``doc_id``, with
-  ``shard`` (files of lower shards hold lower ids), ``n_tokens``, ``payload``
-  (the coded ids) and ``checkpoints`` (bit offsets of every 512th id). A block
-  can be read without any other.
+- ``blocks``: one block a document in ascending order of ``place``, which is
+  the ``doc_id`` or a column that the caller names, with ``shard`` (files of
+  lower shards hold lower places), ``n_tokens``, ``payload`` (the coded ids) and
+  ``checkpoints`` (bit offsets of every 512th id). A block can be read without
+  any other.
 
 A missing or empty text has only the end id. Repeated rows are written each
 time they occur. An empty table gives empty files. Other columns are ignored.
@@ -37,14 +38,16 @@ END_ID = 2
 LONGEST_CODE = 18
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids``, each text's ids and the end id as 32-bit numbers."""
+def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID, order: str = "doc_id") -> DataFrame:
+    """``place`` (the column ``order``), ``doc_id`` and ``ids``, each text's ids
+    and the end id as 32-bit numbers."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, found in encoded_parts(batches, tokenizer):
             ids = pa.array([np.append(x, np.uint32(end_id)).astype("<u4").tobytes() for x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([part["place"], part["doc_id"], ids], ["place", "doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
+    placed = docs.select(F.col(order).cast("bigint").alias("place"), "doc_id", "text")
+    return placed.mapInArrow(encode, "place bigint, doc_id bigint, ids binary")
 
 
 def _codes_of(encoded: DataFrame) -> pd.DataFrame:
@@ -66,11 +69,12 @@ def _codes_of(encoded: DataFrame) -> pd.DataFrame:
     return found[["id", "length"]]
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> None:
-    """Encode all texts and write them to a new folder."""
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, order: str = "doc_id") -> None:
+    """Encode all texts and write them to a new folder, sorted by the whole
+    numbers in the column ``order``."""
     spark = docs.sparkSession
     encoded_path = fresh_work_dir(spark, "token-ids")
-    encode_texts(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(encoded_path)
+    encode_texts(docs, tokenizer, end_id, order).write.option("compression", "zstd").parquet(encoded_path)
     encoded = spark.read.parquet(encoded_path)
     codes = _codes_of(encoded)
     spark.createDataFrame(codes, "id bigint, length int").coalesce(1).write.parquet(f"{folder}/codes")
@@ -80,27 +84,27 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         for batch in batches:
             ids = [np.frombuffer(x, "<u4") for x in batch["ids"]]
             coded = [book.encode(x) for x in ids]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": list(map(len, ids)),
+            yield pd.DataFrame({"place": batch["place"], "doc_id": batch["doc_id"], "n_tokens": list(map(len, ids)),
                                 "payload": [payload for payload, _ in coded], "checkpoints": [marks for _, marks in coded]})
 
-    blocks = encoded.mapInPandas(compress, "doc_id bigint, n_tokens bigint, payload binary, checkpoints array<bigint>")
-    ordered = blocks.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    blocks = encoded.mapInPandas(compress, "place bigint, doc_id bigint, n_tokens bigint, payload binary, checkpoints array<bigint>")
+    ordered = blocks.repartitionByRange("place").sortWithinPartitions("place")
     ordered.select(F.spark_partition_id().alias("shard"), "*").write.parquet(f"{folder}/blocks")
     remove_path(spark, encoded_path)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``shard``, ``doc_id`` and ``ids`` (32-bit numbers) of every block."""
+    """``shard``, ``place``, ``doc_id`` and ``ids`` (32-bit numbers) of every block."""
     codes = spark.read.parquet(f"{folder}/codes").toPandas()
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         book = Codebook(codes["id"].to_numpy(), codes["length"].to_numpy())
         for batch in batches:
             ids = book.decode(list(zip(batch["payload"], batch["checkpoints"], batch["n_tokens"])))
-            yield pd.DataFrame({"shard": batch["shard"], "doc_id": batch["doc_id"],
+            yield pd.DataFrame({"shard": batch["shard"], "place": batch["place"], "doc_id": batch["doc_id"],
                                 "ids": [x.astype("<u4").tobytes() for x in ids]})
 
-    return spark.read.parquet(f"{folder}/blocks").mapInPandas(expand, "shard int, doc_id bigint, ids binary")
+    return spark.read.parquet(f"{folder}/blocks").mapInPandas(expand, "shard int, place bigint, doc_id bigint, ids binary")
 
 
 def block_index(decoded: DataFrame) -> DataFrame:
@@ -108,24 +112,25 @@ def block_index(decoded: DataFrame) -> DataFrame:
     the checksum of its ids."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"shard": batch["shard"], "doc_id": batch["doc_id"],
+            yield pd.DataFrame({"shard": batch["shard"], "place": batch["place"], "doc_id": batch["doc_id"],
                                 "n_tokens": batch["ids"].map(len) // 4, "ids_crc32": batch["ids"].map(zlib.crc32)})
 
-    rows = decoded.mapInPandas(check, "shard int, doc_id bigint, n_tokens bigint, ids_crc32 bigint")
+    rows = decoded.mapInPandas(check, "shard int, place bigint, doc_id bigint, n_tokens bigint, ids_crc32 bigint")
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     # One small row a shard is lined up in one place, documents only within shards.
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before.orderBy("shard")), F.lit(0)).alias("shard_start"))
-    within = before.partitionBy("shard").orderBy("doc_id", "n_tokens", "ids_crc32")
+    within = before.partitionBy("shard").orderBy("place", "doc_id", "n_tokens", "ids_crc32")
     placed = rows.withColumn("in_shard", F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).join(shards, "shard")
     return placed.select("doc_id", (F.col("shard_start") + F.col("in_shard")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def index_of_written(docs: DataFrame, folder: str | None = None, tokenizer: str | None = None) -> DataFrame:
+def index_of_written(docs: DataFrame, folder: str | None = None, tokenizer: str | None = None,
+                     order: str = "doc_id") -> DataFrame:
     """Write the token files of ``docs`` and index them from the files."""
     spark = docs.sparkSession
     folder = folder or fresh_work_dir(spark, "token-files")
-    write_token_files(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    write_token_files(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), order=order)
     return block_index(read_token_files(spark, folder))
 
 
