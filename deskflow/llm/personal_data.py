@@ -35,7 +35,23 @@ _NOT_MAILBOX = re.compile(r"[^A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Characters of a bank account number by its country.
+_IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HN": 28, "HR": 21, "HU": 28,
+    "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20,
+    "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28,
+    "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24,
+    "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26,
+    "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30,
+    # In use without being registered.
+    "AO": 25, "BF": 28, "BJ": 28, "CF": 27, "CG": 27, "CI": 28, "CM": 27, "CV": 25, "DZ": 26, "GA": 27, "GQ": 27, "GW": 25,
+    "IR": 26, "KM": 27, "MA": 28, "MG": 27, "ML": 28, "MZ": 25, "NE": 28, "SN": 28, "TD": 27, "TG": 28,
+}
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?=\x20?[A-Z0-9])")
+_IBAN_OF = {country: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])")
+            for country, n in _IBAN_LENGTHS.items()}
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _CONTEXT_CHARS = 60
 # Words before a span that speak for its kind, and words that speak against any.
@@ -88,6 +104,18 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             at = host.start() + 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers, each as long as its country has them."""
+    at = 0
+    while start := _IBAN_START.search(text, at):
+        whole = _IBAN_OF[start[1]].match(text, start.start()) if start[1] in _IBAN_OF else None
+        if whole and mod97(whole[0]):
+            yield whole.span()
+            at = whole.end()
+        else:
+            at = start.end()
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         yield from (("email", *span) for span in _emails(text))
@@ -102,9 +130,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for found in _PHONE.finditer(text):
             if 10 <= len(_NOT_DIGIT.sub("", found[0])) <= 15:
                 yield "phone", *found.span()
-    for found in _IBAN.finditer(text):
-        if mod97(found[0]):
-            yield "iban", *found.span()
+    yield from (("iban", *span) for span in _accounts(text))
 
 
 def personal_spans(text: str | None) -> list[Span]:

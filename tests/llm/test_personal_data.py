@@ -55,6 +55,14 @@ def test_context_moves_the_score():
     assert p.personal_spans("order GB82WEST12345698765432") == []
 
 
+def test_accounts_end_where_their_country_ends_them():
+    account = "GB82 WEST 1234 5698 7654 32"
+    for text in (f"IBAN {account} BIC WESTGB22", f"IBAN {account} 2024", f"AB12 {account} DE89370400440532013000 EUR"):
+        found = [text[s.start:s.end] for s in p.personal_spans(text) if s.kind == "iban"]
+        assert found == [account, "DE89370400440532013000"][:1 + ("DE89" in text)]
+    assert [s for s in p.personal_spans("GB82WEST12345698765432X") if s.kind == "iban"] == []
+
+
 def test_long_runs_take_linear_time():
     assert p.personal_spans("7" * 1_000_000 + " a@" + "b" * 1_000_000) == []
 
