@@ -19,9 +19,10 @@ that such links connect.
    and one picked by chance, a different one in each band.
 4. The exact similarity decides about these pairs, and links are followed to
    whole groups. This joins most copies with few comparisons.
-5. Texts of a bucket that are still in different groups are all compared with
-   each other, and the links found join their groups. Only pairs whose sizes
-   rule out that they are similar are left out.
+5. Texts from shared buckets that are still in different groups are compared
+   with each other, and the links found join their groups. Only pairs that
+   can't be similar are left out: those of too different sizes, and those that
+   share none of their rarest shingles.
 
 Missing, empty and blank texts have no shingles; they are grouped only if equal,
 a missing text counting as an empty one. A text of fewer words than a shingle
@@ -67,8 +68,9 @@ def shingles(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarr
     return np.unique(gram_hashes(hashes.of(words), min(SHINGLE, len(words))), return_counts=True)
 
 
-def class_weights(docs: DataFrame) -> np.ndarray:
-    """Weight of the shingles in each hash class, from all documents."""
+def class_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of the shingles in each hash class, from all documents, and how
+    often they occur."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, total, rows = WordHashes(), np.zeros(1 << CLASS_BITS, np.int64), 0
         for batch in batches:
@@ -81,10 +83,11 @@ def class_weights(docs: DataFrame) -> np.ndarray:
     found = docs.select("text").mapInPandas(count, "class bigint, n bigint").groupBy("class").agg(F.sum("n")).collect()
     counts = dict(map(tuple, found))
     documents = counts.pop(-1, 0) + PRIOR_DOCUMENTS
-    weights = np.ones(1 << CLASS_BITS)
+    weights, often = np.ones(1 << CLASS_BITS), np.zeros(1 << CLASS_BITS, np.int64)
     for place, n in counts.items():
+        often[place] = n
         weights[place] = min(1.0, max(LEAST_WEIGHT, np.log(documents / n) / np.log(COMMON)))
-    return weights
+    return weights, often
 
 
 def weigh(found: np.ndarray, repeats: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -161,8 +164,37 @@ def _candidates(bands: DataFrame) -> DataFrame:
     return pairs.select(F.least("text_no", "hub").alias("a"), F.greatest("text_no", "hub").alias("b")).distinct()
 
 
+def rarest(found: np.ndarray, weight: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """The shingles of a text, rarest first, of which a similar text has one.
+
+    What two similar texts share is at least ``SIMILAR`` of either. So the
+    rarest shingle they share comes before the rest of each text is less.
+    """
+    order = np.lexsort((found, often[(found >> np.uint64(64 - CLASS_BITS)).astype(np.int64)]))
+    before = np.cumsum(weight[order]) - weight[order]
+    most = 1 - SIMILAR + 1e-6
+    return found[order[(before <= most * weight.sum()) | (np.arange(len(found)) <= most * len(found))]]
+
+
+def _by_rarest(texts: DataFrame, weights, often) -> DataFrame:
+    """``text_no``, ``band`` (one of its rarest shingles), ``mass`` and ``kinds``."""
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                found, repeats = shingles(text, hashes)
+                weight = weigh(found, repeats, weights.value)
+                rows.append((rarest(found, weight, often.value).view(np.int64), float(weight.sum()), len(found)))
+            yield pd.DataFrame({"text_no": batch["row_no"], "bands": [r[0] for r in rows], "mass": [r[1] for r in rows],
+                                "kinds": [r[2] for r in rows]})
+
+    picked = texts.select("row_no", "text").mapInPandas(pick, "text_no bigint, bands array<bigint>, mass double, kinds bigint")
+    return picked.select("text_no", F.explode("bands").alias("band"), "mass", "kinds")
+
+
 def _apart(bands: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of texts that share a bucket but not a group.
+    """Pairs ``a < b`` of texts that share a band but not a group.
 
     ``bands`` has rows of ``text_no``, ``band``, ``mass`` and ``kinds``, and
     ``roots`` the ``root`` of each ``text_no`` that isn't one itself. The texts
@@ -215,34 +247,34 @@ def group_rows(rows: DataFrame, folder: str) -> DataFrame:
     new folder for tables in between.
     """
     spark = rows.sparkSession
-    weights = spark.sparkContext.broadcast(class_weights(rows))
+    weights, often = map(spark.sparkContext.broadcast, class_weights(rows))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             found = [shingles(text, hashes) for text in batch["text"]]
             keys = [band_keys(sample(s, weigh(s, n, weights.value))) if len(s) else np.empty(0, np.int64) for s, n in found]
-            yield pd.DataFrame({"row_no": batch["row_no"], "h1": batch["h1"], "h2": batch["h2"], "bands": keys,
-                                "mass": [float(weigh(s, n, weights.value).sum()) for s, n in found], "kinds": [len(s) for s, _ in found]})
+            yield pd.DataFrame({"row_no": batch["row_no"], "h1": batch["h1"], "h2": batch["h2"], "bands": keys})
 
     # Two hashes of 64 bits tell texts apart.
     text = F.coalesce("text", F.lit(""))
     hashed = rows.select("row_no", text.alias("text"), F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
-    hashed.mapInPandas(sign, "row_no bigint, h1 bigint, h2 bigint, bands array<bigint>, mass double, kinds bigint").write.parquet(f"{folder}/signed")
+    hashed.mapInPandas(sign, "row_no bigint, h1 bigint, h2 bigint, bands array<bigint>").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     firsts = signed.groupBy("h1", "h2").agg(F.min("row_no").alias("text_no"))
     signed.select("row_no", "h1", "h2").join(firsts, ["h1", "h2"]).select("row_no", "text_no").write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
     distinct = signed.join(copies.where("row_no = text_no").select("row_no"), "row_no", "left_semi")
-    bands = distinct.select(F.col("row_no").alias("text_no"), F.explode("bands").alias("band"), "mass", "kinds")
-    _candidates(bands.select("text_no", "band")).write.parquet(f"{folder}/pairs")
+    bands = distinct.select(F.col("row_no").alias("text_no"), F.explode("bands").alias("band"))
+    _candidates(bands).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("row_no")).distinct()
     rows.select("row_no", "text").join(wanted, "row_no", "left_semi").write.parquet(f"{folder}/texts")
     # Every text that shares a bucket is here, as it was compared with a hub.
     texts = spark.read.parquet(f"{folder}/texts")
     roots = components(_verified(pairs, texts, weights)).select(F.col("node").alias("text_no"), "root")
-    _apart(bands, roots).write.parquet(f"{folder}/apart")
+    _by_rarest(texts, weights, often).write.parquet(f"{folder}/rarest")
+    _apart(spark.read.parquet(f"{folder}/rarest"), roots).write.parquet(f"{folder}/apart")
     links = _verified(spark.read.parquet(f"{folder}/apart"), texts, weights)
     for side in ("a", "b"):
         root = roots.select(F.col("text_no").alias(side), "root")
