@@ -27,10 +27,10 @@ from deskflow.llm.columns import words_of
 MOST_LABELLED = 20_000
 DICTIONARY_WORDS = 300
 TREES, DEPTH = 20, 6
-_QUOTES = "\"'`=,;()[]{}<>"
+_QUOTES = "\"'`=:,;()[]{}<>"
 _CANDIDATE = r"^[A-Za-z0-9+/_.~-]{12,}$"
 # The same somewhere in a text, between blanks and quotes, with a digit in it.
-_BOUND = "[ \\t\\n\\x0B\\f\\r\"'`=,;()\\[\\]{}<>]"
+_BOUND = "[ \\t\\n\\x0B\\f\\r\"'`=:,;()\\[\\]{}<>]"
 _HAS_CANDIDATE = f"(?:^|{_BOUND})(?=[A-Za-z+/_.~-]*+[0-9])[A-Za-z0-9+/_.~-]{{12,}}+(?:$|{_BOUND})"
 # Words that often stand beside a secret, and parts of paths that hold samples.
 _NAMES = r"(?i)(?:key|token|secret|passw|pwd|credential|bearer|auth)"

@@ -33,6 +33,6 @@ def test_held_out_accuracy(spark):
 
 
 def test_candidates_lie_between_bounds(spark):
-    texts = ["abcdefghijk1", 'x="abcdefghijk1"', "a (abcdefghijk1)\nb abcdefghijk2,", "abcdefghijk1!", "abcdefghijkl", "abc1"]
+    texts = ["abcdefghijk1", 'x="abcdefghijk1"', "a (abcdefghijk1)\nb abcdefghijk2,", "abcdefghijk1!", "abcdefghijkl", "abc1", "token:abcdefghijk3"]
     found = secrets.candidates(documents(spark, texts)).orderBy("doc_id", "word_no").collect()
-    assert [(r.doc_id, r.word_no, r.value[-1]) for r in found] == [(0, 0, "1"), (1, 1, "1"), (2, 1, "1"), (2, 3, "2")]
+    assert [(r.doc_id, r.word_no, r.value[-1]) for r in found] == [(0, 0, "1"), (1, 1, "1"), (2, 1, "1"), (2, 3, "2"), (6, 1, "3")]
