@@ -230,3 +230,32 @@ p AS (SELECT login_id, date, status,
 SELECT p.login_id, st.username, p.date, p.status, p.micros / 1000000.0 AS seconds, p.changes
 FROM p LEFT JOIN staff st ON st.login_id = p.login_id
 """
+
+
+def slow_call_review(spark: SparkSession, tables_dir: str, department_prefix: str = DEPARTMENT_PREFIX,
+                     minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """Every slowly answered call with what the department was doing and whom the dispatcher tried."""
+    return K.slow_call_review(_t(spark, tables_dir, "call_sessions"), _t(spark, tables_dir, "call_log"),
+                              _t(spark, tables_dir, "availability_history"),
+                              _engineers(spark, tables_dir, department_prefix), minutes=minutes)
+
+
+SLOW_CALL_REVIEW_SQL = f"""
+WITH e AS ({_ENGINEERS}),
+s AS (SELECT * FROM call_sessions WHERE bridged_at > queued_at + INTERVAL 30 SECOND),
+a AS (SELECT DISTINCT login_id, status, changed_at FROM availability_history WHERE login_id IN (SELECT login_id FROM e)),
+n AS (SELECT s.call_id, count(*) AS n FROM s JOIN a ON a.changed_at BETWEEN s.queued_at - INTERVAL 30 MINUTE AND s.bridged_at
+      GROUP BY s.call_id),
+o AS (SELECT s.call_id, count(*) AS n FROM s JOIN call_sessions c
+        ON c.started_at BETWEEN s.queued_at - INTERVAL 30 MINUTE AND s.queued_at AND c.call_id <> s.call_id
+      WHERE c.login_id IN (SELECT login_id FROM e) GROUP BY s.call_id),
+c AS (SELECT call_id, count(DISTINCT {_CALLED}) AS n FROM call_log WHERE {_IS_CALLED} GROUP BY call_id),
+r AS (SELECT call_id, len({_AVAILABLE}) AS n, row_number() OVER (PARTITION BY call_id ORDER BY event_at DESC, log_id DESC) AS rn
+      FROM call_log WHERE starts_with(text, 'Engineers available:'))
+SELECT s.call_id, s.hotline_id, s.account_id, s.queued_at,
+       (epoch_us(s.bridged_at) - epoch_us(s.queued_at)) // 1000000 AS wait_seconds,
+       coalesce(n.n, 0) AS status_changes, coalesce(o.n, 0) AS department_calls, coalesce(c.n, 0) AS engineers_called,
+       r.n AS available_engineers
+FROM s LEFT JOIN n USING (call_id) LEFT JOIN o USING (call_id) LEFT JOIN c USING (call_id)
+LEFT JOIN r ON r.call_id = s.call_id AND r.rn = 1
+"""

@@ -101,6 +101,26 @@ LEFT JOIN org_units d ON d.unit_id = f.department_id AND d.unit_type = 'departme
 """
 
 
+def ticket_department_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each department held each ticket and how often it came there."""
+    return T.department_time(_t(spark, tables_dir, "ticket_history"), _t(spark, tables_dir, "org_units"))
+
+
+TICKET_DEPARTMENT_TIME_SQL = """
+WITH i AS (SELECT ticket_id, updated_at, min(department_id) AS d FROM ticket_history
+           WHERE department_id IS NOT NULL GROUP BY ticket_id, updated_at),
+c AS (SELECT *, lag(d) OVER (PARTITION BY ticket_id ORDER BY updated_at) AS before FROM i),
+h AS (SELECT ticket_id, d, updated_at AS start_at,
+             lead(updated_at) OVER (PARTITION BY ticket_id ORDER BY updated_at) AS end_at
+      FROM c WHERE before IS NULL OR before <> d),
+z AS (SELECT ticket_id, max(updated_at) AS end_at FROM ticket_history GROUP BY ticket_id)
+SELECT h.ticket_id, h.d AS department_id, u.name AS department, count(*) AS holds,
+       CAST(sum(epoch_us(coalesce(h.end_at, z.end_at)) - epoch_us(h.start_at)) AS BIGINT) // 1000000 AS held_seconds
+FROM h JOIN z USING (ticket_id) LEFT JOIN org_units u ON u.unit_id = h.d AND u.unit_type = 'department'
+GROUP BY h.ticket_id, h.d, u.name
+"""
+
+
 def update_handoff_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correspondence updates and hand-offs per ticket and linked case."""
     return T.update_handoff_counts(_t(spark, tables_dir, "ticket_links"), _t(spark, tables_dir, "case_transactions"))
@@ -130,6 +150,23 @@ FROM tickets t LEFT JOIN r USING (ticket_id)
 """
 
 
+def incident_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets that hang together through their masters, and each incident's reach."""
+    return T.incident_families(_t(spark, tables_dir, "tickets"))
+
+
+INCIDENT_FAMILIES_SQL = """
+WITH RECURSIVE e AS (
+    SELECT ticket_id AS a, master_ticket_id AS b FROM tickets WHERE master_ticket_id IS NOT NULL
+    UNION SELECT master_ticket_id, ticket_id FROM tickets WHERE master_ticket_id IS NOT NULL),
+r(a, b) AS (SELECT a, a FROM e UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b),
+f AS (SELECT a AS ticket_id, min(b) AS root FROM r GROUP BY a)
+SELECT min(t.ticket_id) AS family_id, count(*) AS tickets, count(*) FILTER (WHERE NOT t.is_resolved) AS open_tickets,
+       count(DISTINCT t.account_id) AS accounts, min(t.created_at) AS first_created_at, max(t.created_at) AS last_created_at
+FROM tickets t LEFT JOIN f USING (ticket_id) GROUP BY coalesce(f.root, t.ticket_id) HAVING count(*) > 1
+"""
+
+
 def correlated_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation flags per ticket and, for masters, their number of children."""
     return T.correlated_ticket_counts(_t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "ticket_links"))

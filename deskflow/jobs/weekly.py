@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow.operators.aggregates import set_overlaps
 from deskflow.plans import reports as R
 from deskflow.sources.exports import as_date, typed, weekly_log
 from deskflow.sources.tables import read_table
@@ -371,3 +372,27 @@ WITH c AS (SELECT team, report_date, client, count(*) FILTER (WHERE miss_sla = '
 SELECT team, report_date, client, CAST(met AS BIGINT) AS met, CAST(missed AS BIGINT) AS missed,
        CAST(sum(met + missed) OVER (PARTITION BY team, report_date) AS BIGINT) AS total FROM c
 """
+
+
+OUTCOME_FLAGS = ("automation", "is_correlated", "is_master", "is_partner", "miss_sla")
+
+
+def row_set_overlaps(spark: SparkSession, tables_dir: str, prefixes: tuple[str, ...] = SCORECARD_PATTERNS,
+                     flags: tuple[str, ...] = OUTCOME_FLAGS) -> DataFrame:
+    """How client groups (by name prefix) and outcomes overlap in the exported log, for every pair."""
+    sets = {p: F.col("client").startswith(p) for p in prefixes} | {f: F.col(f) == F.lit("Yes") for f in flags}
+    return set_overlaps(read_table(spark, tables_dir, "ticket_exports"), sets)
+
+
+_SET_ROWS = " UNION ALL ".join(
+    [f"SELECT '{p}' AS name, rowid FROM e WHERE starts_with(client, '{p}')" for p in SCORECARD_PATTERNS]
+    + [f"SELECT '{f}', rowid FROM e WHERE {f} = 'Yes'" for f in OUTCOME_FLAGS])
+
+ROW_SET_OVERLAPS_SQL = f"""
+WITH e AS MATERIALIZED (SELECT *, row_number() OVER () AS rowid FROM ticket_exports), s AS MATERIALIZED ({_SET_ROWS}),
+names AS (SELECT unnest({[*SCORECARD_PATTERNS, *OUTCOME_FLAGS]}) AS name),
+n AS (SELECT names.name, count(s.rowid) AS n FROM names LEFT JOIN s USING (name) GROUP BY names.name),
+b AS (SELECT a.name AS l, b.name AS r, count(*) AS n FROM s a JOIN s b ON a.rowid = b.rowid AND a.name < b.name GROUP BY ALL)
+SELECT l.name AS left_set, r.name AS right_set, l.n AS left_rows, r.n AS right_rows, coalesce(b.n, 0) AS both_rows
+FROM n l JOIN n r ON l.name < r.name LEFT JOIN b ON b.l = l.name AND b.r = r.name
+"""

@@ -9,6 +9,7 @@ partition, not a hot task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,3 +118,26 @@ def pivot_mean(df: DataFrame, rows: Sequence[str], col: str, values: Sequence, v
     KPI layout); missing values are skipped, empty cells are null."""
     aggs = [F.avg(F.when(F.col(col) == F.lit(v), F.col(value))).alias(str(v)) for v in values]
     return df.groupBy(*rows).agg(*aggs)
+
+
+def set_overlaps(df: DataFrame, sets: dict[str, Column]) -> DataFrame:
+    """Sizes of named row sets and of the intersection of every two of them.
+
+    Each row gets a bit for every set that it belongs to, and rows are counted
+    by their bits. The pairs are then made from these counts, of which there
+    are few, so the data is read once, however many sets there are. One row
+    per pair, also for sets that share nothing: ``left_set`` (the first name
+    by code point), ``right_set``, ``left_rows``, ``right_rows``, ``both_rows``.
+    """
+    names = sorted(sets)
+    bits = F.lit(0).cast("bigint")
+    for i, name in enumerate(names):
+        bits = bits + F.when(sets[name], F.lit(1 << i)).otherwise(F.lit(0))
+    counts = df.groupBy(bits.alias("bits")).agg(F.count(F.lit(1)).alias("n"))
+    has = {name: F.col("bits").bitwiseAND(1 << i) != 0 for i, name in enumerate(names)}
+    sizes = {name: F.coalesce(F.sum(F.when(has[name], F.col("n"))), F.lit(0)) for name in names}
+    pairs = [F.struct(F.lit(a).alias("left_set"), F.lit(b).alias("right_set"), sizes[a].alias("left_rows"),
+                      sizes[b].alias("right_rows"),
+                      F.coalesce(F.sum(F.when(has[a] & has[b], F.col("n"))), F.lit(0)).alias("both_rows"))
+             for a, b in combinations(names, 2)]
+    return counts.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))

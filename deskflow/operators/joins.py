@@ -62,3 +62,24 @@ def left_join_split_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[s
     unmatched = left.join(right.select(*keys).distinct(), keys, "left_anti")
     missing = {f.name: F.lit(None).cast(f.dataType) for f in right.schema.fields if f.name not in keys}
     return matched.unionByName(unmatched.withColumns(missing))
+
+
+# A key is hot when it holds more than this part of all rows; fewer keys than
+# its inverse can be hot, which bounds the table of hot keys.
+HOT_SHARE = 1 / 1000
+
+
+def join_spread_hot_keys(rows: DataFrame, values: DataFrame, key: str, count_col: str, total: int) -> DataFrame:
+    """Inner join of many rows with one row of ``values`` per key, where a key
+    may hold a large share of the rows.
+
+    ``count_col`` of ``values`` tells how many of the ``total`` rows have the
+    key. Rows of hot keys (under a thousand keys by definition) stay where
+    they are and meet a broadcast table; the rest is joined by key.
+    """
+    is_hot = F.col(count_col) > F.lit(total * HOT_SHARE)
+    hot = values.where(is_hot).drop(count_col)
+    stay = rows.join(F.broadcast(hot), key, "inner")
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(
+        values.where(~is_hot).drop(count_col), key, "inner")
+    return stay.unionByName(rest)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deskflow.functions import columns as C
 from deskflow.operators.aggregates import one_row_per_key
 from deskflow.operators.joins import range_join
+from deskflow.operators.timelines import running_totals
 
 LOOKBACK_MINUTES = 30
 DEPARTMENT_PREFIX = "applications"
@@ -240,3 +241,60 @@ def engineer_call_load(calls: DataFrame, staff: DataFrame) -> DataFrame:
     return load.join(names, "login_id", "left").select(
         "date", "login_id", "username", "user", "calls", "answered", "talk_sec", "avg_talk_sec",
         "longest_talk_sec")
+
+
+def slow_call_review(calls: DataFrame, call_log: DataFrame, availability: DataFrame, engineers: DataFrame,
+                     slow_seconds: int = ASA_TARGET_SECONDS, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """Why slowly answered calls waited: one row per call bridged more than
+    ``slow_seconds`` after queueing.
+
+    ``status_changes`` counts the department's distinct status changes from
+    ``minutes`` before queueing until bridging, ``department_calls`` its other
+    calls started from then until queueing (all bounds included). Both are
+    differences of two running totals over the events, so no pairs of calls
+    and events are made and a busy half hour costs no more than its events.
+    ``engineers_called`` and ``available_engineers`` come from the
+    dispatcher's log: distinct called names, and the length of the available
+    list in the latest roster line.
+    """
+    queued, bridged, started = F.col("queued_at"), F.col("bridged_at"), F.col("started_at")
+    micros = lambda ts: F.unix_micros(ts.cast("timestamp"))
+    since = queued - F.expr(f"INTERVAL {minutes} MINUTES")
+    ours = engineers.select("login_id", F.lit(True).alias("ours"))
+    known = calls.join(ours, "login_id", "left")
+    slow = known.where(micros(bridged) - micros(queued) > slow_seconds * 1_000_000)
+
+    # One time line of events and of questions about them. A question before a
+    # window comes ahead of the events of its instant, the others after them.
+    def entry(at: Column, place: int, change: int = 0, call: int = 0, call_id: Column | None = None) -> Column:
+        return F.struct(at.alias("at"), F.lit(place).alias("place"), F.lit(change).alias("change"),
+                        F.lit(call).alias("call"), (F.lit(None) if call_id is None else call_id).cast("bigint").alias("call_id"))
+
+    before, event, until_queued, until_bridged = range(4)
+    call_id = F.col("call_id")
+    changes = availability.join(ours, "login_id", "left_semi").select("login_id", "status", "changed_at").distinct()
+    entries = [changes.select(F.inline(F.array(entry(F.col("changed_at"), event, change=1)))),
+               known.where("ours").select(F.inline(F.array(entry(started, event, call=1)))),
+               slow.select(F.inline(F.array(entry(since, before, call_id=call_id),
+                                            entry(queued, until_queued, call_id=call_id),
+                                            entry(bridged, until_bridged, call_id=call_id))))]
+    timeline = entries[0].unionByName(entries[1]).unionByName(entries[2]).where("at IS NOT NULL")
+    totals = running_totals(timeline, [], ["at", "place"], {"changes": "change", "calls": "call"})
+    place = F.col("place")
+    counts = totals.where(place != event).groupBy("call_id").agg(
+        F.sum(F.when(place == until_bridged, F.col("changes")).when(place == before, -F.col("changes"))).alias("changes"),
+        F.sum(F.when(place == until_queued, F.col("calls")).when(place == before, -F.col("calls"))).alias("calls"))
+    itself = F.when(F.col("ours") & started.between(since, queued), F.lit(1)).otherwise(F.lit(0))
+
+    called = engineers_called(call_log).groupBy("call_id").agg(F.count_distinct("called").alias("engineers_called"))
+    rosters = call_log.where(is_roster_line(F.col("text"))).groupBy("call_id").agg(
+        F.max_by("text", F.struct("event_at", "log_id")).alias("roster"))
+    found = slow.join(counts, "call_id").join(called, "call_id", "left").join(rosters, "call_id", "left")
+    return found.select(
+        "call_id", "hotline_id", "account_id", "queued_at",
+        F.floor((micros(bridged) - micros(queued)) / F.lit(1_000_000)).cast("bigint").alias("wait_seconds"),
+        F.col("changes").cast("bigint").alias("status_changes"),
+        (F.col("calls") - itself).cast("bigint").alias("department_calls"),
+        F.coalesce("engineers_called", F.lit(0)).cast("bigint").alias("engineers_called"),
+        F.when(F.col("roster").isNotNull(), F.size(roster_lists(F.col("roster"))["available"])).cast("bigint")
+         .alias("available_engineers"))

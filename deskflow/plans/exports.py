@@ -175,11 +175,6 @@ def match_replace(df: DataFrame, column: str, pattern: str, value: str) -> DataF
     return df.filter(F.col(column).rlike(f"^(?:{pattern})")).withColumn(column, F.lit(value))
 
 
-def intersect_count(left: DataFrame, right: DataFrame, id_col: str) -> int:
-    """Size of the intersection of the distinct ids of two frames."""
-    return left.select(id_col).intersect(right.select(id_col)).count()
-
-
 def order_by_calendar(df: DataFrame, column: str, weekdays: bool = False) -> DataFrame:
     """Rows in calendar order: by date, or by weekday name from Sunday."""
     if weekdays:

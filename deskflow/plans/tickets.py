@@ -34,7 +34,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
+from deskflow.operators.components import components
 from deskflow.operators.joins import left_join_split_hot_keys
+from deskflow.operators.timelines import with_neighbours
 
 # History actions that count as an engineer or automation picking a ticket up.
 PICKUP_ACTIONS = ("User Ticket Pickup", "User Ticket Update", "Automation Update")
@@ -130,6 +132,36 @@ def history_summary(history: DataFrame) -> DataFrame:
     )
 
 
+def department_time(history: DataFrame, org_units: DataFrame) -> DataFrame:
+    """How long each department held a ticket and how often it came there.
+
+    A ticket's department at an instant is the smallest one logged then. A
+    hold starts with the ticket's first department and wherever it changes,
+    and lasts until the next hold; the last one lasts until the ticket's
+    latest log row of any kind. Every stretch between two instants goes to
+    the department it started with, so holds need no merging. A ticket with a
+    large part of the log is ordered within hours.
+    """
+    at = F.col("updated_at")
+    instants = history.where("department_id IS NOT NULL").groupBy("ticket_id", "updated_at").agg(
+        F.min("department_id").alias("department_id"))
+    stretches = with_neighbours(instants, ["ticket_id"], ["updated_at"], {"__before": "department_id"},
+                                {"__until": "updated_at"})
+    came = F.col("__before").isNull() | (F.col("__before") != F.col("department_id"))
+    micros = lambda ts: F.unix_micros(ts.cast("timestamp"))
+    # A ticket's last stretch ends with its log, which is added per ticket below.
+    held = stretches.groupBy("ticket_id", "department_id").agg(
+        F.count_if(came).cast("bigint").alias("holds"),
+        F.coalesce(F.sum(micros(F.col("__until")) - micros(at)), F.lit(0)).alias("__held"),
+        F.max(F.when(F.col("__until").isNull(), at)).alias("__last_from"))
+    ends = history.groupBy("ticket_id").agg(F.max("updated_at").alias("__end"))
+    last = F.coalesce(micros(F.col("__end")) - micros(F.col("__last_from")), F.lit(0))
+    names = unit_names(org_units, "department", "department_id", "department")
+    return held.join(ends, "ticket_id").join(names, "department_id", "left").select(
+        "ticket_id", "department_id", "department", "holds",
+        F.floor((F.col("__held") + last) / F.lit(1_000_000)).cast("bigint").alias("held_seconds"))
+
+
 def unit_names(org_units: DataFrame, unit_type: str, id_name: str, name_col: str) -> DataFrame:
     """``(id, name)`` of the org units of one type (queues or departments)."""
     return org_units.filter(F.col("unit_type") == F.lit(unit_type)).select(
@@ -216,6 +248,24 @@ def child_counts(tickets: DataFrame) -> DataFrame:
         F.col("master_ticket_id").alias("ticket_id")).agg(F.count(F.lit(1)).cast("bigint").alias("children"))
 
 
+def incident_families(tickets: DataFrame) -> DataFrame:
+    """Tickets that hang together through their masters, as one incident each.
+
+    Links count in both directions and over any distance; circles of masters
+    and tickets naming themselves are allowed. A master missing from
+    ``tickets`` joins the tickets that name it and isn't counted itself. Only
+    families with at least two rows are returned.
+    """
+    roots = components(tickets.select("ticket_id", "master_ticket_id")).withColumnRenamed("node", "ticket_id")
+    members = tickets.join(roots, "ticket_id", "left").withColumn("__root", F.coalesce("root", "ticket_id"))
+    families = members.groupBy("__root").agg(
+        F.min("ticket_id").alias("family_id"), F.count(F.lit(1)).cast("bigint").alias("tickets"),
+        F.count_if(~F.col("is_resolved")).cast("bigint").alias("open_tickets"),
+        F.count_distinct("account_id").cast("bigint").alias("accounts"),
+        F.min("created_at").alias("first_created_at"), F.max("created_at").alias("last_created_at"))
+    return families.where("tickets > 1").drop("__root")
+
+
 def correlated_ticket_counts(tickets: DataFrame, links: DataFrame) -> DataFrame:
     """Correlation flags per ticket, and for masters the number of tickets
     (any date, open or resolved) naming it as master."""

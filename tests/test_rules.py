@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
+from deskflow.operators.aggregates import set_overlaps
 from deskflow.plans import calls as K
 from deskflow.plans import exports as X
 from deskflow.plans import reports as R
@@ -267,7 +268,9 @@ def test_small_sheet_operators(spark):
     assert [r.id for r in X.filter_like(df, "dept", ["Support%"]).collect()] == [1, 2]
     assert [r.id for r in X.filter_like(df, "dept", ["%"]).collect()] == [1, 2]
     assert [tuple(r) for r in X.match_replace(df, "client", "Velt", "V").collect()] == [("V", "support desk", 2)]
-    assert X.intersect_count(df, df.filter("id > 1"), "id") == 2
+    overlaps = set_overlaps(df, {"late": F.col("id") > 1, "named": F.col("client").isNotNull(), "none": F.lit(False)})
+    assert sorted(tuple(r) for r in overlaps.collect()) == [
+        ("late", "named", 2, 2, 1), ("late", "none", 2, 0, 0), ("named", "none", 2, 0, 0)]
     days = spark.createDataFrame([("Monday",), ("Sunday",), ("Saturday",)], "d string")
     assert [r.d for r in X.order_by_calendar(days, "d", weekdays=True).collect()] == ["Sunday", "Monday", "Saturday"]
 
