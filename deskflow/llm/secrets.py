@@ -6,8 +6,8 @@ length, its changes between kinds of characters, the part of it that known
 words cover, the path of its text and the words beside it.
 
 A missing or empty text has no candidates. Repeated rows each give their
-findings. A table without candidates gives an empty result. Training needs
-findings of both labels. Other columns are ignored.
+findings. A table without candidates gives an empty result. A forest trained on
+harmless findings only takes nothing for a secret. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -18,10 +18,13 @@ from typing import NamedTuple
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.llm.columns import words_of
+from deskflow.llm.secret_examples import labelled_findings
+from deskflow.session import fresh_work_dir
+from deskflow.sources.tables import read_table
 
 # The forest learns from at most this many labelled findings, picked by hash.
 MOST_LABELLED = 20_000
@@ -94,9 +97,22 @@ def train(labelled: DataFrame) -> SecretModel:
 def judge(findings: DataFrame, model: SecretModel) -> DataFrame:
     """Add ``score``, the share of the forest that takes a finding for a secret."""
     judged = model.forest.transform(_described(findings, model.dictionary))
-    return judged.select(*findings.columns, vector_to_array("probability")[1].alias("score"))
+    # A forest that has only seen harmless findings knows no second label.
+    score = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return judged.select(*findings.columns, score.alias("score"))
 
 
 def confirmed(findings: DataFrame, model: SecretModel, least: float = 0.5) -> DataFrame:
     """The findings that the forest takes for secrets."""
     return judge(findings, model).where(F.col("score") >= least)
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents, by place and digest, so that the result doesn't
+    give them away."""
+    docs = read_table(spark, tables_dir, "documents")
+    folder = fresh_work_dir(spark, "secret-findings")
+    candidates(docs, F.col("source")).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    return confirmed(found, train(labelled_findings(spark))).select(
+        "doc_id", "word_no", F.length("value").alias("n_chars"), F.sha2("value", 256).alias("value_sha256"), "score")
