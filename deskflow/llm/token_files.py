@@ -87,9 +87,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             yield pd.DataFrame({"place": batch["place"], "doc_id": batch["doc_id"], "n_tokens": list(map(len, ids)),
                                 "payload": [payload for payload, _ in coded], "checkpoints": [marks for _, marks in coded]})
 
-    blocks = encoded.mapInPandas(compress, "place bigint, doc_id bigint, n_tokens bigint, payload binary, checkpoints array<bigint>")
-    ordered = blocks.repartitionByRange("place").sortWithinPartitions("place")
-    ordered.select(F.spark_partition_id().alias("shard"), "*").write.parquet(f"{folder}/blocks")
+    # Sorted before they are compressed: finding the ranges reads the places alone.
+    ordered = encoded.repartitionByRange("place").sortWithinPartitions("place")
+    blocks = ordered.mapInPandas(compress, "place bigint, doc_id bigint, n_tokens bigint, payload binary, checkpoints array<bigint>")
+    blocks.select(F.spark_partition_id().alias("shard"), "*").write.parquet(f"{folder}/blocks")
     remove_path(spark, encoded_path)
 
 
@@ -107,18 +108,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/blocks").mapInPandas(expand, "shard int, place bigint, doc_id bigint, ids binary")
 
 
-def block_index(decoded: DataFrame) -> DataFrame:
+def block_index(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and
-    the checksum of its ids."""
+    the checksum of its ids, of all blocks in a folder of token files."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"shard": batch["shard"], "place": batch["place"], "doc_id": batch["doc_id"],
                                 "n_tokens": batch["ids"].map(len) // 4, "ids_crc32": batch["ids"].map(zlib.crc32)})
 
-    rows = decoded.mapInPandas(check, "shard int, place bigint, doc_id bigint, n_tokens bigint, ids_crc32 bigint")
+    rows = read_token_files(spark, folder).mapInPandas(check, "shard int, place bigint, doc_id bigint, n_tokens bigint, ids_crc32 bigint")
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     # One small row a shard is lined up in one place, documents only within shards.
-    shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
+    shards = spark.read.parquet(f"{folder}/blocks").groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before.orderBy("shard")), F.lit(0)).alias("shard_start"))
     within = before.partitionBy("shard").orderBy("place", "doc_id", "n_tokens", "ids_crc32")
     placed = rows.withColumn("in_shard", F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).join(shards, "shard")
@@ -131,7 +132,7 @@ def index_of_written(docs: DataFrame, folder: str | None = None, tokenizer: str
     spark = docs.sparkSession
     folder = folder or fresh_work_dir(spark, "token-files")
     write_token_files(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), order=order)
-    return block_index(read_token_files(spark, folder))
+    return block_index(spark, folder)
 
 
 def token_files_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

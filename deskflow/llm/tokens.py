@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-_KNOWN_WORDS = 300_000
+# Words kept while a task runs, and from one task to the next.
+_KNOWN_WORDS, _LASTING_WORDS = 300_000, 60_000
 _PIECE_BYTES = 2_000_000
 _LINE_WORDS = 200
 _ROWS_AT_ONCE = 500
@@ -42,13 +43,23 @@ class WordEncoder:
         # Spark's tasks keep all cores busy; threads of the tokenizer only cost memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self._rows: dict[bytes, int] = {}
         self._ids = np.empty(0, np.uint32)
         self._starts = np.empty(0, np.int64)
         self._sizes = np.empty(0, np.int64)
+        self._uses = np.empty(0, np.int64)
+
+    def forget_rare(self, most: int = _LASTING_WORDS) -> None:
+        """Keep at most so many words: those used most often, and more than once."""
+        least = 1 if len(self._uses) <= most else max(1, int(np.partition(self._uses, -most - 1)[-most - 1]))
+        keep = self._uses > least
+        kept = np.flatnonzero(keep)
+        words = [word for word, row in self._rows.items() if keep[row]]
+        sizes = self._sizes[kept]
+        ends = np.cumsum(sizes)
+        self._ids = self._ids[np.repeat(self._starts[kept] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        self._rows = dict(zip(words, range(len(words))))
+        self._starts, self._sizes, self._uses = ends - sizes, sizes, self._uses[kept]
 
     def _learn(self, words: set[bytes]) -> None:
         # New words are encoded in lines of a few hundred; the offsets of the
@@ -67,16 +78,18 @@ class WordEncoder:
         self._rows.update(zip(new, range(first, first + len(new))))
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
         self._sizes = np.concatenate([self._sizes, sizes])
+        self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
         self._ids = np.concatenate([self._ids, ids])
 
     def _look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and how many each word has."""
         if new := set(words).difference(self._rows):
             if len(self._rows) > _KNOWN_WORDS:
-                self._forget()
-                new = set(words)
+                self.forget_rare(_KNOWN_WORDS // 2)
+                new = set(words).difference(self._rows)
             self._learn(new)
         rows = np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
+        self._uses += np.bincount(rows, minlength=len(self._uses))
         sizes = self._sizes[rows]
         ends = np.cumsum(sizes)
         return self._ids[np.repeat(self._starts[rows] - ends + sizes, sizes) + np.arange(sizes.sum())], ends
@@ -113,7 +126,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def encoder_of(path: str) -> WordEncoder:
-    """The encoder of this process, which later tasks find with its words."""
+    """The encoder of this process, which later tasks find with its frequent words."""
     return WordEncoder(path)
 
 
@@ -124,3 +137,4 @@ def encoded_parts(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[tupl
         for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
             part = batch.slice(at, _ROWS_AT_ONCE)
             yield part, list(encoder.encode_all(part["text"].to_pylist()))
+    encoder.forget_rare()
