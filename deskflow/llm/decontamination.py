@@ -179,11 +179,15 @@ def is_contaminated(n_hit, n_words):
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with all their columns."""
-    found = find_contamination(docs.select(F.col("doc_id").alias("key"), "text"), benchmark)
+    """The documents that are not contaminated, with all their columns.
+
+    Whether a row stays depends on its text alone, so missing and repeated ids
+    don't matter. Texts are told apart by 64-bit hashes.
+    """
+    found = find_contamination(docs.select(F.xxhash64("text").alias("key"), "text"), benchmark)
     bad = found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("key").distinct()
     rows = docs.select(whole_row())
-    return rows.join(bad, rows["row.doc_id"] == bad["key"], "left_anti").select("row.*")
+    return rows.join(bad, F.xxhash64("row.text") == bad["key"], "left_anti").select("row.*")
 
 
 def contamination_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,14 @@ def test_small_rows(spark):
     assert len(texts) - kept.count() == 5
 
 
+def test_rows_go_by_their_text_not_by_their_id(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    rows = [(1, passage), (1, "clean text"), (None, passage), (None, "clean too"), (2, None), (2, passage)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = d.without_contaminated(docs, spark.createDataFrame([(7, passage), (None, "clean text")], "item_id bigint, text string"))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("text IS NULL OR text LIKE 'clean%'").collect()))
+
+
 def test_tables_match_a_plain_search(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
