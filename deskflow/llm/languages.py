@@ -25,7 +25,8 @@ from deskflow.llm.columns import whole_row
 from deskflow.sources.tables import read_table
 
 # The model learns from at most this many texts per language, picked by hash.
-MOST_TEXTS = 2_000
+# Up to a thousand rows a group, Spark picks them before its shuffle.
+MOST_TEXTS = 1_000
 # Groups of this many bytes, hashed into this many classes (a power of two).
 GROUP, CLASS_BITS = 4, 15
 SMOOTHING = 0.1
