@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskflow.plans import history as H
 from deskflow.plans.scorecards import SNAPSHOT_METRICS, scorecard_snapshot_rows
@@ -15,25 +12,13 @@ from deskflow.sources.tables import read_table
 TICKET_SNAPSHOT_COLUMNS = ("team", "report_date", "export_file", "row_no", "ticket_id", "client")
 SCORECARD_SNAPSHOT_COLUMNS = ("team", "report_date", "platform", "department", *SNAPSHOT_METRICS)
 
-# Weekly loads are replayed in arrival order: every load up to this date
-# first, then all loads again (a reload of the first ones plus the rest),
-# then all loads once more (a rerun).
-FIRST_ARRIVAL_UNTIL = dt.date(2024, 5, 1)
-
-
-def _replay(spark: SparkSession, loads: DataFrame, history_path: str, columns) -> DataFrame:
-    H.append_snapshots(spark, loads.filter(F.col("report_date") <= F.lit(FIRST_ARRIVAL_UNTIL)), history_path)
-    H.append_snapshots(spark, loads, history_path)
-    H.append_snapshots(spark, loads, history_path)
-    return H.read_history(spark, history_path, columns)
-
 
 def append_ticket_snapshot(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
     """Load every team's weekly ticket logs into the history once per report
-    date, replaying the loads with reloads and a rerun; returns the history."""
-    loads = read_table(spark, tables_dir, "ticket_exports").select(*TICKET_SNAPSHOT_COLUMNS)
-    return _replay(spark, loads, history_path or fresh_work_dir(spark, "ticket_history_snapshots"),
-                   TICKET_SNAPSHOT_COLUMNS)
+    date; dates already there are skipped. Returns the history."""
+    path = history_path or fresh_work_dir(spark, "ticket_history_snapshots")
+    H.append_snapshots(spark, read_table(spark, tables_dir, "ticket_exports").select(*TICKET_SNAPSHOT_COLUMNS), path)
+    return H.read_history(spark, path, TICKET_SNAPSHOT_COLUMNS)
 
 
 APPEND_TICKET_SNAPSHOT_SQL = """
@@ -44,9 +29,9 @@ SELECT team, report_date, export_file, row_no, ticket_id, client FROM ticket_exp
 def append_scorecard_snapshot(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
     """Load every team's weekly scorecard into the scorecard history once per
     report date, metrics typed; returns the history."""
-    loads = scorecard_snapshot_rows(read_table(spark, tables_dir, "scorecards"))
-    return _replay(spark, loads, history_path or fresh_work_dir(spark, "scorecard_history"),
-                   SCORECARD_SNAPSHOT_COLUMNS)
+    path = history_path or fresh_work_dir(spark, "scorecard_history")
+    H.append_snapshots(spark, scorecard_snapshot_rows(read_table(spark, tables_dir, "scorecards")), path)
+    return H.read_history(spark, path, SCORECARD_SNAPSHOT_COLUMNS)
 
 
 _DECIMAL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 
 # A character that never occurs in the data, given as the null token so that
@@ -18,13 +19,23 @@ NO_NULL_TOKEN = "\u0001"
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
     """Save a stage or report as Parquet, optionally partitioned."""
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        partitioned_writer(df, partition_by).mode(mode).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
     return path
 
 
+def partitioned_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer of a partitioned table whose rows are gathered by partition first.
+
+    Without that, every task leaves a file in every partition. Adaptive
+    execution divides a partition that is larger than its advisory size and
+    writes small ones together, so the number of files follows the size.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by)
+
+
 def read_saved_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a table written by ``write_table``; ``columns`` restores the
     original column order (partition columns are read back last)."""

@@ -142,8 +142,36 @@ def test_stream_survives_restarts_and_late_rows(spark, scratch):
     got = sorted(tuple(r) for r in M.current_milestones(spark, result).collect())
     expected = sorted(tuple(r) for r in M.milestone_aggregate(spark.createDataFrame(rows, schema)).collect())
     assert got == expected
-    compacted = M.compact_milestones(spark, result, os.path.join(scratch, "snapshot"))
-    assert sorted(tuple(r) for r in spark.read.parquet(compacted).collect()) == expected
+
+
+def test_milestones_are_updated_in_place(spark, scratch):
+    def batch(*rows):
+        return spark.createDataFrame([(i, None, None, None, n) for i, n in rows], M.MILESTONES)
+
+    def folders():
+        return {os.path.join(at, name) for at, names, _ in os.walk(scratch) for name in names if name.startswith("bucket=")}
+
+    read = lambda: {r.ticket_id: r.row_count for r in M.current_milestones(spark, scratch).collect()}
+    assert read() == {}
+    M.update_milestones(batch(*[(i, 1) for i in range(20)]), 0, scratch, buckets=4)
+    for n in range(1, 6):
+        M.update_milestones(batch((3, 10 * n), (100 + n, 1)), n, scratch)
+    assert read() == {**dict.fromkeys(range(20), 1), 3: 50, **{100 + n: 1 for n in range(1, 6)}}
+    assert len(folders()) <= 8
+    M.update_milestones(batch((3, 999), (7, 999)), 5, scratch)       # replayed
+    M.update_milestones(batch(), 6, scratch)                         # nothing changed
+    assert read()[3] == 50 and read()[7] == 1
+
+    # A writer stopped before publishing leaves the table as it was.
+    publish, M.publish_text = M.publish_text, lambda *_: (_ for _ in ()).throw(OSError("stopped"))
+    try:
+        with pytest.raises(OSError):
+            M.update_milestones(batch((3, 60)), 7, scratch)
+    finally:
+        M.publish_text = publish
+    assert read()[3] == 50
+    M.update_milestones(batch((3, 60)), 7, scratch)
+    assert read()[3] == 60 and len(read()) == 25
 
 
 @settings(max_examples=8, deadline=None)
