@@ -11,7 +11,7 @@ the Parquet scans and plans the shuffles.
 
 Layout:
 
-- ``sources``: typed table loading, export parsing, workbooks, CSV/JDBC/Parquet.
+- ``sources``: typed table loading, export parsing, folders of sheets, CSV/JDBC/Parquet.
 - ``functions``: ``Column`` expressions (names, labels, flags, time formats).
 - ``operators``: filters, joins, aggregates, set operations, orderings.
 - ``plans``: multi-step pipelines (ticket log, call analysis, reports).

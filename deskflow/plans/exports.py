@@ -125,13 +125,11 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
 
 
 def union_by_position(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column position under the last frame's header."""
-    header = frames[-1].columns
-    stacked = None
-    for frame in frames:
-        aligned = frame.toDF(*header[: len(frame.columns)])
-        stacked = aligned if stacked is None else stacked.unionByName(aligned, allowMissingColumns=True)
-    return stacked.select(*header)
+    """Stack frames by column position under the last frame's header. Columns
+    beyond it are kept as ``column_<position>``."""
+    header = list(frames[-1].columns)
+    header += [f"column_{i + 1}" for i in range(len(header), max(len(frame.columns) for frame in frames))]
+    return union_by_name([frame.toDF(*header[:len(frame.columns)]) for frame in frames]).select(*header)
 
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:

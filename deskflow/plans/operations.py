@@ -56,3 +56,13 @@ def attendance_by_shift(attendance: DataFrame, codes: dict[str, str] | None = No
     aggs = [F.count_if(code == text).cast("bigint").alias(name) for name, text in codes.items()]
     counts = attendance.groupBy("shift", "work_date").agg(*aggs)
     return counts.select("shift", "work_date", *[F.nullif(F.col(n), F.lit(0)).alias(n) for n in codes])
+
+
+def attendance_from_grid(grid: DataFrame, labels: Sequence[str] = ("employee",)) -> DataFrame:
+    """An attendance sheet with a column for each date and shift (``2024-04-07
+    S1``) as long rows: the labels, ``work_date``, ``shift`` and ``code``, one
+    for every filled cell."""
+    cells = grid.unpivot(list(labels), [c for c in grid.columns if c not in labels], "cell", "code")
+    part = F.split("cell", " ", 2)
+    return cells.where(F.col("code").isNotNull()).select(
+        *labels, F.to_date(part[0]).alias("work_date"), part[1].alias("shift"), "code")

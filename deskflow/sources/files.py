@@ -54,7 +54,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | Sequence[str], schema=None) -> DataFrame:
     """Quoted CSV with a header, as ``write_csv`` writes it; values may span
     lines. An empty field is null and a quoted empty field an empty string
     (no text token is taken for null)."""
@@ -63,7 +63,7 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
               .option("nullValue", NO_NULL_TOKEN))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return reader.csv(path if isinstance(path, str) else list(path))
 
 
 def scan_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict[str, str] | None = None,

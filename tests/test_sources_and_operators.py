@@ -4,10 +4,8 @@ brute-force comparisons on small rows built here (all made up)."""
 from __future__ import annotations
 
 import datetime as dt
-import io
 import os
 import random
-import zipfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,68 +16,28 @@ from deskflow.operators.joins import range_join
 from deskflow.plans import exports as X
 from deskflow.plans import history as H
 from deskflow.plans.sql_export import export_sql
-from deskflow.sources import workbooks as B
+from deskflow.sources.sheets import sheets_by_name, sheets_by_position
 from deskflow.streaming import milestones as M
 
 TS = dt.datetime
-MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-
-
-def _workbook(sheet_xml: str, shared: list[str], date_style: bool = True) -> bytes:
-    """A small workbook written the way spreadsheet programs write them:
-    shared strings and a date-formatted style."""
-    files = {
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
-                           f'<sheet name="Other" sheetId="1" r:id="rId2"/><sheet name="Log" sheetId="2" r:id="rId1"/>'
-                           '</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
-                                      f'relationships"><Relationship Id="rId1" Type="{REL}/worksheet" '
-                                      'Target="worksheets/sheet2.xml"/><Relationship Id="rId2" '
-                                      f'Type="{REL}/worksheet" Target="/xl/worksheets/sheet1.xml"/></Relationships>',
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{sheet_xml}</sheetData></worksheet>',
-        "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">' + "".join(f"<si><t>{s}</t></si>" for s in shared) + "</sst>",
-    }
-    if date_style:
-        files["xl/styles.xml"] = f'<styleSheet xmlns="{MAIN}"><cellXfs count="2"><xf numFmtId="0"/>' \
-                                 '<xf numFmtId="14"/></cellXfs></styleSheet>'
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        for name, xml in files.items():
-            zf.writestr(name, xml)
-    return buf.getvalue()
-
-
-def test_decode_cells_reads_shared_inline_dates_and_gaps():
-    sheet = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>'
-             '<row r="3"><c r="A3"><v>42</v></c><c r="B3" s="1"><v>45306</v></c>'
-             '<c r="C3" t="inlineStr"><is><t xml:space="preserve"> padded </t></is></c>'
-             '<c r="D3" t="b"><v>1</v></c></row>')
-    cells = list(B.decode_cells(_workbook(sheet, ["id", "note"]), "Log"))
-    assert cells == [("Log", 0, 0, "id"), ("Log", 0, 2, "note"), ("Log", 2, 0, "42"),
-                     ("Log", 2, 1, "2024-01-15"), ("Log", 2, 2, " padded "), ("Log", 2, 3, "TRUE")]
-    assert list(B.decode_cells(_workbook(sheet, ["id", "note"]), 0)) == []
-    assert list(B.decode_cells(_workbook(sheet, ["id", "note"]), "Missing")) == []
-
-
-def test_folder_of_workbooks_by_name_and_by_position(spark, scratch):
-    first = '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>' \
-            '<row r="2"><c r="A2"><v>1</v></c><c r="B2" t="s"><v>2</v></c></row>'
-    second = '<row r="1"><c r="A1" t="s"><v>1</v></c><c r="B1" t="s"><v>0</v></c></row>' \
-             '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2"><v>2</v></c></row>'
-    for name, xml in (("a.xlsx", first), ("b.xlsx", second)):
-        with open(os.path.join(scratch, name), "wb") as out:
-            out.write(_workbook(xml, ["id", "note", "hello"], date_style=False))
-    with open(os.path.join(scratch, "ignored.txt"), "w") as out:
-        out.write("not a workbook")
-    cells = B.workbook_cells(spark, scratch, "Log")
-    by_name = sorted(tuple(r) for r in B.sheet_table(cells).select("file", "id", "note").collect())
-    assert by_name == [("a.xlsx", "1", "hello"), ("b.xlsx", "2", "hello")]
-    by_position = sorted(tuple(r) for r in B.stack_by_position(cells).select("note", "id").collect())
-    assert by_position == [("1", "hello"), ("hello", "2")]
-    saved = B.saved_workbook_cells(spark, scratch, "Log")
-    assert sorted(tuple(r) for r in saved.collect()) == sorted(tuple(r) for r in cells.collect())
+
+
+def test_sheets_by_name_and_by_position(spark, scratch):
+    def save(workbook, sheet, rows, schema):
+        spark.createDataFrame(rows, schema).write.option("header", True).csv(f"{scratch}/workbook={workbook}/sheet={sheet}")
+
+    save("a", "Log", [("1", "x")], "ID string, Text string")
+    save("b", "Log", [("y", "2", "z")], "note string, id string, extra string")
+    save("c", "Log", [("3", "w")], "id string, note string")
+    save("c", "Cover", [("nothing",)], "title string")
+    by_name = sheets_by_name(spark, scratch, "Log")
+    assert sorted(r[0] for r in by_name.select("id").collect()) == ["1", "2", "3"] and "extra" in by_name.columns
+    by_position = sheets_by_position(spark, scratch, -1)
+    assert by_position.columns == ["id", "note", "column_3"]
+    assert sorted(map(str, map(tuple, by_position.collect()))) == [
+        "('1', 'x', None)", "('3', 'w', None)", "('y', '2', 'z')"]
+    with pytest.raises(ValueError, match="no sheet 'Cover'"):
+        sheets_by_name(spark, scratch, "Cover")
 
 
 def test_read_tables(spark, sf0001):
