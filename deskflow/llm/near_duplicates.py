@@ -32,6 +32,7 @@ do no harm. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,14 +41,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.llm.columns import whole_row
-from deskflow.llm.components import components
 from deskflow.llm.words import WordHashes, gram_hashes
+from deskflow.operators.components import components
 from deskflow.session import fresh_work_dir
 from deskflow.sources.tables import read_table
 
 SHINGLE = 5
 SIMILAR = 0.8
-BANDS, BAND_SAMPLES = 16, 4
+# 99.9% of the pairs that are 80% alike agree in a band, and few unlike ones do.
+BANDS, BAND_SAMPLES = 24, 6
 SAMPLES = BANDS * BAND_SAMPLES
 # Shingles in more than one in this many documents weigh less, down to LEAST_WEIGHT.
 COMMON = 10
@@ -55,7 +57,7 @@ LEAST_WEIGHT = 0.25
 # Documents without any known shingle that the frequencies start from, so that
 # those of a small table don't jump.
 PRIOR_DOCUMENTS = 1000
-CLASS_BITS = 16
+CLASS_BITS, SLICES = 22, 64
 # Buckets are compared in blocks of about this many texts.
 BLOCK = 500
 
@@ -70,24 +72,37 @@ def shingles(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarr
 
 def class_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Weight of the shingles in each hash class, from all documents, and how
-    often they occur."""
+    often they occur. Each task sends its counts compressed, in slices that are
+    added up side by side."""
+    size = (1 << CLASS_BITS) // SLICES
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, total, rows = WordHashes(), np.zeros(1 << CLASS_BITS, np.int64), 0
+        hashes, total, rows = WordHashes(), np.zeros(1 << CLASS_BITS, np.uint32), 0
         for batch in batches:
             rows += len(batch)
             for text in batch["text"]:
                 np.add.at(total, (shingles(text, hashes)[0] >> np.uint64(64 - CLASS_BITS)).astype(np.int64), 1)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"class": np.append(seen, -1), "n": np.append(total[seen], rows)})
-
-    found = docs.select("text").mapInPandas(count, "class bigint, n bigint").groupBy("class").agg(F.sum("n")).collect()
-    counts = dict(map(tuple, found))
-    documents = counts.pop(-1, 0) + PRIOR_DOCUMENTS
-    weights, often = np.ones(1 << CLASS_BITS), np.zeros(1 << CLASS_BITS, np.int64)
-    for place, n in counts.items():
-        often[place] = n
-        weights[place] = min(1.0, max(LEAST_WEIGHT, np.log(documents / n) / np.log(COMMON)))
-    return weights, often
+        yield pd.DataFrame({"slice": range(SLICES), "rows": rows,
+                            "counts": [zlib.compress(part.astype(np.int64).tobytes(), 1) for part in total.reshape(SLICES, size)]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for number, rows, counts in zip(batch["slice"], batch["rows"], batch["counts"]):
+                before, total = sums.get(number, (0, 0))
+                sums[number] = before + rows, total + np.frombuffer(zlib.decompress(counts), np.int64)
+        for number, (rows, total) in sums.items():
+            yield pd.DataFrame({"slice": [number], "rows": [rows], "counts": [zlib.compress(total.tobytes(), 1)]})
+
+    schema = "slice int, rows bigint, counts binary"
+    found = docs.select("text").mapInPandas(count, schema).repartition("slice").mapInPandas(add, schema).collect()
+    often, documents = np.zeros((SLICES, size), np.float32), PRIOR_DOCUMENTS
+    for row in found:
+        often[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
+        documents = PRIOR_DOCUMENTS + row["rows"]
+    often = often.ravel()
+    rarity = np.log(documents / np.maximum(often, 1)) / np.log(COMMON)
+    return np.clip(rarity, LEAST_WEIGHT, 1).astype(np.float32), often
 
 
 def weigh(found: np.ndarray, repeats: np.ndarray, weights: np.ndarray) -> np.ndarray:

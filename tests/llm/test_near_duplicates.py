@@ -7,7 +7,6 @@ from collections import defaultdict
 import numpy as np
 
 from deskflow.llm import near_duplicates as nd
-from deskflow.llm.components import components
 from deskflow.llm.words import WordHashes
 from deskflow.sources.tables import read_table
 from rows import ODD_TEXTS, documents
@@ -27,14 +26,6 @@ def roots_of(links, nodes):
     return {n: root(n) for n in nodes}
 
 
-def test_components(spark):
-    rng = random.Random(3)
-    links = [(i, i + 1) for i in range(40)] + [(rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(160)]
-    found = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
-    expected = roots_of(links, {x for link in links for x in link})
-    assert found == {n: r for n, r in expected.items() if n != r}
-
-
 def test_samples_agree_as_often_as_texts_are_similar():
     rng, hashes = np.random.default_rng(1), WordHashes()
     for size, shared in ((4000, 3600), (300, 240), (12, 11)):
