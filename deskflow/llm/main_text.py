@@ -1,18 +1,21 @@
 """The main text of web pages, by the template that pages of a site share.
 
-1. Every page is cut into tokens: the opening and closing tags of containers,
-   told apart by name and class, and whole blocks of text. For each site, the
-   tokens that most pages have are grouped into equivalence classes, whose
-   tokens occur equally often on every page. A sum of page numbers, each times
-   the token's count there, stands for that vector of occurrences, so no site
-   has to be brought together in one place.
-2. A container is valid if its opening and closing tag are in one class. The
-   valid containers nest into the site's template, and what lies between its
-   tags are the slots of a page. Text that is in the template itself, the same
-   on all pages of the site, is no content.
-3. Slots within an article are the main text. A site without articles keeps
-   the slot with the most text. Slots of menus, headers, footers, sidebars,
-   notices, adverts, forms and comments are left out, known by their tags.
+1. Every page is cut into tokens: its containers, told apart by name and class,
+   and whole blocks of text. For each site, the tokens that most pages have are
+   grouped into equivalence classes, whose tokens occur equally often on every
+   page. A sum of page numbers, each times the token's count there, stands for
+   that vector of occurrences, so no site has to be brought together in one place.
+2. A class that has a container is part of the site's template. Blocks of text
+   in such a class come and go with the container: they are the template's own
+   words, and no content.
+3. The site's main container is the innermost one that still holds the text of
+   its pages: half of it for an article, else over four fifths and the headings too.
+   All slots below it are the main text, in page order. A page without that
+   container gives its own article, or else all its slots.
+
+Menus, footers, sidebars, notices, adverts, forms and comments are left out
+wherever they are, known by their tags or by a whole class name; so are headers,
+but for an article's own. A form around a whole page is none.
 
 A missing or empty page has an empty text. Pages without a host form a site.
 Repeated rows each get their result. Broken markup is read as far as it goes;
@@ -26,6 +29,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 import xxhash
@@ -35,8 +39,10 @@ from pyspark.sql import functions as F
 from deskflow.session import fresh_work_dir
 from deskflow.sources.tables import read_table
 
-# Text that is on all pages of a site is template from this many pages on.
-FEW_PAGES = 3
+# Fewer pages can have a block of text in common by chance.
+FEW_PAGES = 10
+# Share of a site's text that its main container holds, for articles and others.
+ARTICLE_SHARE, OTHER_SHARE = 0.5, 0.8
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
@@ -47,22 +53,41 @@ _EMPTY = {"br", "hr", "img", "input", "link", "meta", "wbr", "area", "base", "co
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "samp",
            "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _ARTICLE = {"article", "main"}
-# Tags, and words in the class, id or role of a tag, that mark what isn't content.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Containers that can hold a whole article.
+_LAYOUT = {"html", "body", "div", "section", "table", "td", *_ARTICLE}
+# Tags, and names in the class, id or role of a tag, that mark what isn't content.
 _ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "head", "title", "menu", "button", "select", "dialog"}
 _ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "comment", "comments", "cookie",
                 "cookies", "footer", "header", "menu", "nav", "navigation", "newsletter", "notice", "popup", "promo",
                 "related", "share", "sidebar", "sponsored", "subscribe"}
+# Words that may stand beside them in a name without changing what it means.
+_PLACES = {"area", "bar", "block", "bottom", "box", "container", "global", "inner", "left", "list", "right", "section",
+           "site", "top", "user", "widget", "wrapper"}
+
+
+def _names_aside(name: str) -> bool:
+    words = set(re.split("[-_]+", name))
+    return not words.isdisjoint(_ASIDE_WORDS) and words <= _ASIDE_WORDS | _PLACES
 
 
 class Container:
-    """An open tag. ``label`` is its name and class."""
+    """An open tag. ``label`` is its name and class, without names that have a number."""
     __slots__ = ("name", "label", "is_aside", "is_article")
 
-    def __init__(self, name: str, rest: str):
-        words = sorted(w for found in _LABEL.findall(rest) for w in "".join(found).lower().split())
-        self.name, self.label = name, ".".join([name, *words])
-        self.is_aside = name in _ASIDE_TAGS or any(not _ASIDE_WORDS.isdisjoint(re.split(r"[-_]", w)) for w in words)
+    def __init__(self, name: str, rest: str, around: list[Container]):
+        names = sorted({w for found in _LABEL.findall(rest) for w in "".join(found).lower().split()})
+        self.name, self.label = name, ".".join([name, *(w for w in names if not re.search("[0-9]", w))])
         self.is_article = name in _ARTICLE
+        if self.is_article or name in {"html", "body"} or name in _HEADINGS:
+            self.is_aside = False
+        elif name == "header":
+            self.is_aside = not any(c.is_article for c in around)
+        else:
+            self.is_aside = name in _ASIDE_TAGS or any(map(_names_aside, names))
+        if self.is_article or name == "h1":
+            for c in around:
+                c.is_aside = c.is_aside and c.name != "form"
 
 
 def walk(page: str) -> Iterator[tuple[str, object, list[Container]]]:
@@ -86,7 +111,7 @@ def walk(page: str) -> Iterator[tuple[str, object, list[Container]]]:
         if name in _EMPTY or name in _INLINE:
             continue
         if not tag["close"]:
-            stack.append(Container(name, tag["rest"]))
+            stack.append(Container(name, tag["rest"], stack))
             open_names[name] += 1
             yield "open", stack[-1], stack
         elif open_names[name]:
@@ -104,71 +129,95 @@ def _plain(pieces: list[str]) -> str:
     return " ".join("".join(pieces).split())
 
 
-def blocks(page: str) -> Iterator[tuple[str, list[Container]]]:
-    """Blocks of text with the containers they lie in."""
+def blocks(page: str) -> list[tuple[str, list[Container]]]:
+    """Blocks of content with the containers they lie in."""
+    found = []
     pieces: list[str] = []
     around: list[Container] = []
-    for kind, value, stack in walk(page):
+    for kind, value, stack in chain(walk(page), [("break", None, [])]):
         if kind == "text":
             if not pieces:
                 around = list(stack)
             pieces.append(html.unescape(value))
         elif pieces:
             if text := _plain(pieces):
-                yield text, around
+                found.append((text, around))
             pieces = []
-    if text := _plain(pieces):
-        yield text, around
+    # What is an aside is known only at the end of the page.
+    return [(text, around) for text, around in found if not any(c.is_aside for c in around)]
 
 
 def _digest(text: str) -> str:
-    return "#" + xxhash.xxh3_128_hexdigest(text.encode("utf-8", "replace"))
+    return "#" + xxhash.xxh3_64_hexdigest(text.encode("utf-8", "replace"))
 
 
-def tokens(page: str) -> Counter:
-    """How often a page has each tag of a container and each block of text."""
-    tags = Counter(("<" if kind == "open" else ">") + value.label for kind, value, _ in walk(page) if kind in ("open", "close"))
-    tags.update(_digest(text) for text, _ in blocks(page))
-    return tags
+def tokens(page: str) -> dict[str, list[int]]:
+    """The tokens of a page's content: ``[times, characters, headings, depth]``.
 
-
-def site_templates(pages: DataFrame) -> DataFrame:
-    """``site``, its valid ``containers`` and the digests of its ``fixed`` texts,
-    from ``page_no``, ``site`` and ``html``."""
+    Characters and headings are those within a container; containers that are
+    only parts of an article have none. The empty token stands for the page.
+    """
+    found = {"": [1, 0, 0, 0]}
+    seen = set()
+    for text, around in blocks(page):
+        found.setdefault(_digest(text), [0, 0, 0, 0])[0] += 1
+        heading = any(c.name == "h1" for c in around)
+        holders = {""}
+        in_article = False
+        for depth, c in enumerate(around, 1):
+            if c.name not in _LAYOUT:
+                continue
+            if id(c) not in seen:
+                seen.add(id(c))
+                found.setdefault("<" + c.label, [0, 0, 0, depth])[0] += 1
+            if c.is_article or not in_article:
+                holders.add("<" + c.label)
+            in_article = in_article or c.is_article
+        for label in holders:
+            found[label][1] += len(text)
+            found[label][2] += heading
+    return found
+
+
+def site_templates(pages: DataFrame, folder: str) -> DataFrame:
+    """``site``, its ``main`` container and the digests of its ``fixed`` texts,
+    from ``page_no``, ``site`` and ``html``. ``folder`` is a new folder."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(site, number, token, n) for site, number, page in zip(batch["site"], batch["page_no"], batch["html"])
-                    for token, n in [("", 1), *tokens(page).items()]]
-            yield pd.DataFrame(rows, columns=["site", "page_no", "token", "n"])
+            rows = [(site, number, token, *values) for site, number, page in zip(batch["site"], batch["page_no"], batch["html"])
+                    for token, values in tokens(page).items()]
+            yield pd.DataFrame(rows, columns=["site", "page_no", "token", "n", "chars", "headings", "depth"])
 
-    counted = pages.select("site", "page_no", "html").mapInPandas(count, "site string, page_no bigint, token string, n bigint")
+    counted = pages.select("site", "page_no", "html").mapInPandas(
+        count, "site string, page_no bigint, token string, n bigint, chars bigint, headings bigint, depth bigint")
     weight = F.xxhash64("page_no").cast("decimal(20,0)") * F.col("n").cast("decimal(10,0)")
-    vectors = counted.groupBy("site", "token").agg(F.sum(weight).alias("vector"), F.count(F.lit(1)).alias("pages"))
-    # The empty token is on every page once.
-    sizes = vectors.where("token = ''").select("site", F.col("pages").alias("site_pages"), F.col("vector").alias("once"))
-    # At most twice as many tokens as an average page has are on half of the pages.
-    frequent = vectors.where("token <> ''").join(sizes, "site").where("2 * pages >= site_pages")
-    classes = frequent.groupBy("site", "vector", "pages").agg(
-        F.collect_set("token").alias("tokens"), F.first("once").alias("once"), F.first("site_pages").alias("site_pages"))
-    opened = F.filter("tokens", lambda x: x.startswith("<") & F.array_contains("tokens", F.concat(F.lit(">"), F.substr(x, F.lit(2)))))
-    fixed = F.when((F.col("vector") == F.col("once")) & (F.col("site_pages") >= FEW_PAGES),
-                   F.filter("tokens", lambda x: x.startswith("#"))).otherwise(F.array().cast("array<string>"))
-    return classes.select("site", F.transform(opened, lambda x: F.substr(x, F.lit(2))).alias("c"), fixed.alias("f")) \
-        .groupBy("site").agg(F.flatten(F.collect_list("c")).alias("containers"), F.flatten(F.collect_list("f")).alias("fixed"))
-
+    counted.groupBy("site", "token").agg(
+        F.sum(weight).alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"),
+        F.sum("headings").alias("headings"), F.max("depth").alias("depth"),
+    ).where(f"token NOT LIKE '#%' OR pages >= {FEW_PAGES}").write.parquet(folder)
+    vectors = pages.sparkSession.read.parquet(folder)
 
-def main_text(page: str | None, containers: set[str], fixed: set[str]) -> str:
+    whole = vectors.where("token = ''").selectExpr("site", "pages AS site_pages", "chars AS site_chars", "headings AS site_headings")
+    # At most twice as many tokens as an average page has are on half of the pages.
+    frequent = vectors.where("token <> ''").join(whole, "site").where("2 * pages >= site_pages")
+    is_article = F.col("token").rlike(rf"^<({'|'.join(sorted(_ARTICLE))})(\.|$)")
+    holds = F.when(is_article, F.col("chars") >= ARTICLE_SHARE * F.col("site_chars")).otherwise(
+        (F.col("chars") > OTHER_SHARE * F.col("site_chars")) & (F.col("headings") == F.col("site_headings")))
+    container = F.when(F.col("token").startswith("<"), F.struct(is_article.alias("is_article"), "depth", F.substring("token", 2, 1 << 30).alias("label")))
+    classes = frequent.groupBy("site", "vector").agg(
+        F.max(F.when(holds, container)).alias("main"), F.count(container).alias("containers"),
+        F.collect_list(F.when(F.col("token").startswith("#"), F.col("token"))).alias("texts"))
+    fixed = F.when(F.col("containers") > 0, F.col("texts"))
+    return classes.groupBy("site").agg(F.max("main")["label"].alias("main"), F.flatten(F.collect_list(fixed)).alias("fixed"))
+
+
+def main_text(page: str | None, main: str | None, fixed: set[str]) -> str:
     """The main text of a page, given the template of its site."""
-    slots: dict[tuple[str, ...], list[str]] = {}
-    article = []
-    for text, around in blocks(page or ""):
-        if any(c.is_aside for c in around):
-            continue
-        if any(c.is_article for c in around):
-            article.append(text)
-        elif _digest(text) not in fixed:
-            slots.setdefault(tuple(c.label for c in around if c.label in containers and c.name != "p"), []).append(text)
-    return " ".join(article or max(slots.values(), key=lambda found: sum(map(len, found)), default=[]))
+    found = blocks(page or "")
+    below = [text for text, around in found if any(c.label == main for c in around)] \
+        or [text for text, around in found if any(c.is_article for c in around)] or [text for text, _ in found]
+    # A page that has nothing of its own is one of many copies.
+    return " ".join([text for text in below if _digest(text) not in fixed] or below)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -177,15 +226,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     folder = fresh_work_dir(spark, "site-templates")
     site = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[^/]*//([^/?#]*)", 1))
     known = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), site.alias("site"))
-    site_templates(known.withColumn("page_no", F.monotonically_increasing_id())).write.parquet(folder)
+    numbered = known.withColumn("page_no", F.monotonically_increasing_id())
+    site_templates(numbered, f"{folder}/tokens").write.parquet(f"{folder}/templates")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [main_text(page, set(() if c is None else c), set(() if f is None else f))
-                     for page, c, f in zip(batch["html"], batch["containers"], batch["fixed"])]
+            found = [main_text(page, main, set(() if fixed is None else fixed))
+                     for page, main, fixed in zip(batch["html"], batch["main"], batch["fixed"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": found})
 
-    return known.join(spark.read.parquet(folder), "site", "left").select("page_id", "url", "html", "containers", "fixed") \
+    return known.join(spark.read.parquet(f"{folder}/templates"), "site", "left").select("page_id", "url", "html", "main", "fixed") \
         .mapInPandas(extract, "page_id bigint, url string, text string")
 
 
