@@ -7,6 +7,10 @@ join them. So a document is found that is a licence, or that has a notice on a
 line of its own, however it is spelled or set; a licence that is merely
 mentioned is not.
 
+A known text of ``LONG`` words or more is also found within a longer document,
+wherever its lines break. Where a document has the text's first words, and its
+last ones at the right distance, the digest of all words between them decides.
+
 A missing or empty text has no licence. Rows that repeat a ``doc_id`` give one
 row; rows without one are taken together. An empty table gives an empty result,
 and other columns are ignored.
@@ -14,11 +18,25 @@ and other columns are ignored.
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow.llm.words import WordHashes, gram_hashes
 from deskflow.sources.tables import read_table
 
+# Whole licence texts, in files named by licence identifier.
+TEXTS = Path(__file__).parent / "license_texts"
+# The terms of a licence text lie between its publisher's notice and the advice on how to use it.
+END_OF_NOTICE = "but changing it is not allowed."
+ADVICE = "END OF TERMS AND CONDITIONS|ADDENDUM: How to use"
+
 # Notices by licence identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -34,13 +52,18 @@ NOTICES = [
 # Spellings that count as one, as patterns of whole words and what replaces them.
 SPELLINGS = [("licence", "license"), ("licenced", "licensed"), ("v ?([0-9])", "version $1"), ("programme", "program"),
              ("sub license", "sublicense"), ("non commercial", "noncommercial"), ("copyright owner", "copyright holder")]
+# A line that says who has the copyright, not one that begins with the word.
+COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\s*(?:\(c\)|©|by\b|[0-9\[<{])|\(c\)\s*(?:copyright|[0-9])|©).*$"
 # Known texts are copied to every task, so there may be no more than this many.
 MOST_KNOWN = 100_000
+# Known texts of this many words are found within other texts, by their first
+# and last ``ENDS`` words.
+LONG, ENDS = 40, 6
 
 
 def canonical(text: Column) -> Column:
     """The canonical form of a text; empty if nothing is left of it."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©).*$", " ")
+    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")
     for spelling, usual in SPELLINGS:
         plain = F.regexp_replace(plain, rf"\b{spelling}\b", usual)
@@ -55,17 +78,58 @@ def digests(known: DataFrame) -> DataFrame:
     return known.where(form != "").select("license", F.sha2(form, 256).alias("digest")).distinct()
 
 
+def _openings(known: DataFrame) -> dict[int, set[tuple[int, int]]]:
+    """Long known texts by the hash of their first words: ``(words, hash of the last ones)``."""
+    words = F.split(canonical(F.col("text")), " ")
+    ends = known.select(F.slice(words, 1, ENDS), F.slice(words, -ENDS, ENDS), F.size(words)).where(F.size(words) >= LONG)
+    found: dict[int, set[tuple[int, int]]] = {}
+    hashes = WordHashes()
+    for first, last, n in ends.distinct().collect():
+        start, end = (int(gram_hashes(hashes.of([w.encode() for w in part]), ENDS)[0]) for part in (first, last))
+        found.setdefault(start, set()).add((n, end))
+    return found
+
+
+def _whole_and_runs(forms: DataFrame, openings: dict[int, set[tuple[int, int]]]) -> DataFrame:
+    """``doc_id`` and ``digest`` of each canonical ``form`` and of the runs in it that may be known texts."""
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, starts = WordHashes(), np.array(sorted(openings), np.uint64)
+        for batch in batches:
+            rows, digests_found = [], []
+            for row, form in enumerate(batch["form"]):
+                text = form.encode()
+                words = text.split(b" ")
+                pieces = {text}
+                if len(words) > LONG:
+                    grams = gram_hashes(hashes.of(words), ENDS)
+                    for at in np.flatnonzero(np.isin(grams, starts)).tolist():
+                        pieces.update(b" ".join(words[at:at + n]) for n, end in openings[int(grams[at])]
+                                      if at + n <= len(words) and int(grams[at + n - ENDS]) == end)
+                rows += [row] * len(pieces)
+                digests_found += [hashlib.sha256(piece).hexdigest() for piece in pieces]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows].array, "digest": digests_found})
+
+    return forms.mapInPandas(search, f"doc_id {forms.schema['doc_id'].dataType.simpleString()}, digest string")
+
+
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """``doc_id`` and ``licenses``, the sorted identifiers found in each document."""
-    lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x) != "")
-    pieces = docs.select("doc_id", F.explode(F.array_distinct(F.concat(F.array("text"), lines))).alias("piece"))
-    hashed = pieces.select("doc_id", F.sha2(canonical(F.col("piece")), 256).alias("digest"))
-    found = hashed.join(F.broadcast(digests(known)), "digest").select("doc_id", "license")
+    named = digests(known)
+    forms = docs.select("doc_id", canonical(F.col("text")).alias("form")).where("form <> ''")
+    lines = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.btrim("line") != "")
+    hashed = lines.select("doc_id", F.sha2(canonical(F.col("line")), 256).alias("digest"))
+    found = hashed.union(_whole_and_runs(forms, _openings(known))).join(F.broadcast(named), "digest").select("doc_id", "license")
     every = docs.select("doc_id", F.lit(None).cast("string").alias("license"))
     return every.union(found).groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
 
 
+def known_texts(spark: SparkSession) -> DataFrame:
+    """``license`` and ``text`` of the notices and whole licence texts that come with the library."""
+    whole = [(path.stem, re.split(ADVICE, path.read_text(encoding="utf-8").split(END_OF_NOTICE)[-1])[0])
+             for path in sorted(TEXTS.glob("*.txt"))]
+    return spark.createDataFrame([*NOTICES, *whole], "license string, text string")
+
+
 def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licences that every document declares."""
-    known = spark.createDataFrame(NOTICES, "license string, text string")
-    return find_licenses(read_table(spark, tables_dir, "documents"), known)
+    """Licences that every document declares or contains."""
+    return find_licenses(read_table(spark, tables_dir, "documents"), known_texts(spark))
