@@ -61,10 +61,11 @@ MOST_KNOWN = 100_000
 LONG, ENDS = 40, 6
 
 
-def canonical(text: Column) -> Column:
-    """The canonical form of a text; empty if nothing is left of it."""
+def canonical(text: Column, between: str = "") -> Column:
+    """The canonical form of a text; empty if nothing is left of it. Characters
+    of ``between`` are kept."""
     plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")
+    plain = F.regexp_replace(plain, rf"[^\p{{L}}\p{{N}}{between}]+", " ")
     for spelling, usual in SPELLINGS:
         plain = F.regexp_replace(plain, rf"\b{spelling}\b", usual)
     return F.btrim(plain)
@@ -97,7 +98,7 @@ def _whole_and_runs(forms: DataFrame, openings: dict[int, set[tuple[int, int]]])
         for batch in batches:
             rows, digests_found = [], []
             for row, form in enumerate(batch["form"]):
-                text = form.encode()
+                text = (form or "").encode()
                 words = text.split(b" ")
                 pieces = {text}
                 if len(words) > LONG:
@@ -115,9 +116,9 @@ def _whole_and_runs(forms: DataFrame, openings: dict[int, set[tuple[int, int]]])
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """``doc_id`` and ``licenses``, the sorted identifiers found in each document."""
     named = digests(known)
-    forms = docs.select("doc_id", canonical(F.col("text")).alias("form")).where("form <> ''")
-    lines = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.btrim("line") != "")
-    hashed = lines.select("doc_id", F.sha2(canonical(F.col("line")), 256).alias("digest"))
+    forms = docs.select("doc_id", canonical(F.col("text")).alias("form"))
+    lines = docs.select("doc_id", F.explode(F.split(canonical(F.col("text"), between=r"\n"), "\n")).alias("line"))
+    hashed = lines.select("doc_id", F.sha2(F.btrim("line"), 256).alias("digest"))
     found = hashed.union(_whole_and_runs(forms, _openings(known))).join(F.broadcast(named), "digest").select("doc_id", "license")
     every = docs.select("doc_id", F.lit(None).cast("string").alias("license"))
     return every.union(found).groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
