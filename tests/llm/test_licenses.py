@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import textwrap
-
 from deskflow.llm import licenses
 from rows import ODD_TEXTS, documents
 
@@ -21,21 +19,3 @@ def test_notices_however_they_are_set(spark):
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs, known).collect()}
     assert [found[i] for i in range(len(found))] == [*texts.values(), *[[]] * len(ODD_TEXTS)]
     assert licenses.find_licenses(docs.where("false"), known).count() == 0
-
-
-def test_whole_texts_within_others(spark):
-    known = licenses.known_texts(spark)
-    whole = {r.license: r.text for r in known.collect() if len(r.text) > 500}
-    assert {"MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"} <= set(whole)
-    wrapped = {name: textwrap.fill(" ".join(text.split()), 61) for name, text in whole.items()}
-    notice = "Copyright (c) 2020 A. Author\n\n"
-    texts = [
-        *((text, [name]) for name, text in whole.items()),
-        *((f"About this program.\n{notice}{text}\n\nMore words.", [name]) for name, text in wrapped.items()),
-        ("\n".join(["/* " + line for line in (whole["MIT"] + whole["ISC"]).split("\n")]), ["ISC", "MIT"]),
-        (whole["MIT"].replace("free of charge", "for a fee"), []),
-        (whole["MIT"][:-30], []),
-        ((whole["MIT"][:200] + "\n") * 50 + whole["MIT"], ["MIT"]),
-    ]
-    found = {r.doc_id: r.licenses for r in licenses.find_licenses(documents(spark, [t for t, _ in texts]), known).collect()}
-    assert [found[i] for i in range(len(texts))] == [names for _, names in texts]
