@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskflow.llm.columns import whole_row, words_of
+from deskflow.session import fresh_work_dir
 from deskflow.sources.tables import read_table
 
 MAX_REPEATS = 3
@@ -125,17 +126,48 @@ def _sized(docs: DataFrame, *keep: Column) -> DataFrame:
                        *keep)
 
 
+def _placed(docs: DataFrame, schedule_of: Callable[[int], Schedule]) -> DataFrame:
+    """A row for every copy the mix takes, with its ``position`` in training and
+    the document as ``row``. A document that isn't taken has one row without a
+    position. ``number`` tells the documents apart."""
+    mixed = plan_mix(_sized(docs, whole_row()), schedule_of).withColumn("number", F.monotonically_increasing_id())
+    copies = mixed.select("*", F.explode(F.sequence(F.lit(0), F.greatest("copies", F.lit(1)) - 1)).alias("copy"))
+    return copies.withColumn("position", F.when(F.col("copies") > 0, _position_of_copy(F.col("copy"))))
+
+
 def training_order(docs: DataFrame, schedule_of: Callable[[int], Schedule] = curriculum) -> DataFrame:
     """The documents as training reads them: each as often as it is taken, all
     sorted by position, with the columns of ``docs``."""
-    mixed = plan_mix(_sized(docs, whole_row()), schedule_of).where("copies > 0")
-    copies = mixed.select("*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
-    placed = copies.select("row", "key", _position_of_copy(F.col("copy")).alias("position"))
+    placed = _placed(docs, schedule_of).where("copies > 0").select("row", "key", "position")
     return placed.orderBy("position", "key").select("row.*")
 
 
+def taken_from(docs: DataFrame, schedule_of: Callable[[int], Schedule] = curriculum) -> DataFrame:
+    """What the mix takes of every document, counted from the texts in training order.
+
+    ``taken`` are the words read from the document, ``position`` tells when it
+    is first read, and ``words_before`` how many words are read until then. The
+    last two are missing for a document that isn't taken.
+    """
+    spark = docs.sparkSession
+    folder = fresh_work_dir(spark, "mixture")
+    mix = _placed(docs, schedule_of).orderBy("position", "key", "number")
+    words = F.when(F.col("position").isNull(), 0).otherwise(F.size(words_of(F.col("row.text")))).cast("bigint")
+    mix.select(F.spark_partition_id().alias("part"), "number", F.col("key").alias("doc_id"), "size", "source_size", "target",
+               "position", words.alias("words")).write.parquet(folder)
+    read = spark.read.parquet(folder)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # One small row a part is lined up in one place, documents only within parts.
+    parts = read.groupBy("part").agg(F.sum("words").alias("n"))
+    parts = parts.select("part", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0)).alias("part_start"))
+    within = before.partitionBy("part").orderBy("position", "doc_id", "number")
+    placed = read.withColumn("in_part", F.coalesce(F.sum("words").over(within), F.lit(0))).join(parts, "part")
+    start = F.when(F.col("position").isNotNull(), F.col("part_start") + F.col("in_part"))
+    found = placed.groupBy("number", "doc_id", "size", "source_size", "target").agg(
+        F.sum("words").alias("taken"), F.min("position").alias("position"), F.min(start).alias("words_before"))
+    return found.drop("number")
+
+
 def mix_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from every document, and when first."""
-    mixed = plan_mix(_sized(read_table(spark, tables_dir, "documents")))
-    first = F.when(F.col("copies") > 0, _position_of_copy(F.lit(0)))
-    return mixed.select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken", first.alias("position"))
+    return taken_from(read_table(spark, tables_dir, "documents"))

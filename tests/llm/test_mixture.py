@@ -48,3 +48,17 @@ def test_odd_rows_and_reruns(spark):
     assert m.training_order(docs.where("false")).count() == 0
     sizes = {r.key: r.taken for r in m.plan_mix(m._sized(docs)).collect()}
     assert sizes[0] == 0 and len(sizes) == 36
+
+
+def test_taken_words_are_those_read_in_training_order(spark):
+    texts = [" ".join(["word"] * (1 + i % 7)) for i in range(90)] + [None, "", "same text", "same text"]
+    docs = documents(spark, texts, ["a", None, "b", "b", "b"] * 18 + ["a", "b", "b", "b"])
+    before, taken, first = 0, defaultdict(int), {}
+    for r in m.training_order(docs).collect():
+        first.setdefault(r.doc_id, before)
+        taken[r.doc_id] += len(r.text.split())
+        before += len(r.text.split())
+    found = m.taken_from(docs).collect()
+    assert {r.doc_id: (r.taken, r.words_before) for r in found} == {i: (taken[i], first.get(i)) for i in range(len(texts))}
+    assert len(found) == len(texts) and len(m.taken_from(docs.union(docs)).collect()) == 2 * len(texts)
+    assert m.taken_from(docs.where("false")).count() == 0
