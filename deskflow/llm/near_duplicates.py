@@ -19,10 +19,13 @@ that such links connect.
    and one picked by chance, a different one in each band.
 4. The exact similarity decides about these pairs, and links are followed to
    whole groups. This joins most copies with few comparisons.
-5. Texts from shared buckets that are still in different groups are compared
-   with each other, and the links found join their groups. Only pairs that
-   can't be similar are left out: those of too different sizes, and those that
-   share none of their rarest shingles.
+5. Texts of a bucket that are still in different groups are compared with each
+   other, and the links found join their groups.
+
+Before two texts are compared, their sizes and sketches are. A sketch has a bit
+for each class of shingles, which says if the text has an odd number of them.
+Where two sketches differ, so do the texts; pairs that differ in too many bits
+can't be similar and need no look at the texts. No similar pair is lost by it.
 
 Missing, empty and blank texts have no shingles; they are grouped only if equal,
 a missing text counting as an empty one. A text of fewer words than a shingle
@@ -48,8 +51,8 @@ from deskflow.sources.tables import read_table
 
 SHINGLE = 5
 SIMILAR = 0.8
-# 99.9% of the pairs that are 80% alike agree in a band, and few unlike ones do.
-BANDS, BAND_SAMPLES = 24, 6
+# 99.99% of the pairs that are 80% alike agree in a band, and few unlike ones do.
+BANDS, BAND_SAMPLES = 32, 6
 SAMPLES = BANDS * BAND_SAMPLES
 # Shingles in more than one in this many documents weigh less, down to LEAST_WEIGHT.
 COMMON = 10
@@ -58,6 +61,8 @@ LEAST_WEIGHT = 0.25
 # those of a small table don't jump.
 PRIOR_DOCUMENTS = 1000
 CLASS_BITS, SLICES = 22, 64
+# Numbers of 64 bits in a sketch.
+SKETCH = 16
 # Buckets are compared in blocks of about this many texts.
 BLOCK = 500
 
@@ -70,10 +75,9 @@ def shingles(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarr
     return np.unique(gram_hashes(hashes.of(words), min(SHINGLE, len(words))), return_counts=True)
 
 
-def class_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Weight of the shingles in each hash class, from all documents, and how
-    often they occur. Each task sends its counts compressed, in slices that are
-    added up side by side."""
+def class_weights(docs: DataFrame) -> np.ndarray:
+    """Weight of the shingles in each hash class, from all documents. Each task
+    sends its counts compressed, in slices that are added up side by side."""
     size = (1 << CLASS_BITS) // SLICES
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,7 +106,7 @@ def class_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         documents = PRIOR_DOCUMENTS + row["rows"]
     often = often.ravel()
     rarity = np.log(documents / np.maximum(often, 1)) / np.log(COMMON)
-    return np.clip(rarity, LEAST_WEIGHT, 1).astype(np.float32), often
+    return np.clip(rarity, LEAST_WEIGHT, 1).astype(np.float32)
 
 
 def weigh(found: np.ndarray, repeats: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -155,6 +159,8 @@ def sample(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
     least = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(least, (_mixed(found, 7) % np.uint64(SAMPLES)).astype(np.int64), ordered << np.uint64(32) | which)
     filled = least != np.iinfo(np.uint64).max
+    if filled.all():
+        return least
     return least[_LOOK[np.arange(SAMPLES), filled[_LOOK].argmax(axis=1)]]
 
 
@@ -165,7 +171,26 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _candidates(bands: DataFrame) -> DataFrame:
+def sketch(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The sketch of a text's shingles, of those that weigh at least 1."""
+    place = _mixed(found[weight >= 1], 9) % np.uint64(64 * SKETCH)
+    odd = np.bincount(place.astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(x: str, y: str) -> str:
+    """Condition that two texts with ``mass``, ``kinds`` and ``sketch`` fulfil if they are similar.
+
+    What the texts don't share weighs at least 1 for each bit that differs. In
+    similar texts it is at most ``(1 - SIMILAR) / (1 + SIMILAR)`` of both together.
+    """
+    differing = " + ".join(f"bit_count({x}.sketch[{i}] ^ {y}.sketch[{i}])" for i in range(SKETCH))
+    most = (1 - SIMILAR) / (1 + SIMILAR) + 1e-6
+    sizes = " OR ".join(f"least({x}.{size}, {y}.{size}) >= {SIMILAR - 1e-6} * greatest({x}.{size}, {y}.{size})" for size in ("mass", "kinds"))
+    return f"({sizes}) AND {differing} <= {most} * greatest({x}.mass + {y}.mass, {x}.kinds + {y}.kinds)"
+
+
+def _candidates(bands: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of texts and hubs of their buckets, from rows of ``text_no`` and ``band``."""
     sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = bands.join(sizes, "band")
@@ -176,65 +201,49 @@ def _candidates(bands: DataFrame) -> DataFrame:
         F.min(F.struct(F.xxhash64("text_no", "band").alias("place"), "text_no")).alias("any"))
     hubs = hubs.select("band", F.explode(F.array_distinct(F.array("fullest.text_no", "first", "any.text_no"))).alias("hub"))
     pairs = shared.select("band", "text_no").join(hubs, "band").where("text_no <> hub")
-    return pairs.select(F.least("text_no", "hub").alias("a"), F.greatest("text_no", "hub").alias("b")).distinct()
+    pairs = pairs.select(F.least("text_no", "hub").alias("a"), F.greatest("text_no", "hub").alias("b")).distinct()
+    values = F.struct("mass", "kinds", "sketch")
+    for side, name in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(sketches.select(F.col("text_no").alias(side), values.alias(name)), side)
+    return pairs.where(_may_be_similar("x", "y")).select("a", "b")
 
 
-def rarest(found: np.ndarray, weight: np.ndarray, often: np.ndarray) -> np.ndarray:
-    """The shingles of a text, rarest first, of which a similar text has one.
+def _apart(bands: DataFrame, sketches: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of texts that share a band but not a group and may be similar.
 
-    What two similar texts share is at least ``SIMILAR`` of either. So the
-    rarest shingle they share comes before the rest of each text is less.
-    """
-    order = np.lexsort((found, often[(found >> np.uint64(64 - CLASS_BITS)).astype(np.int64)]))
-    before = np.cumsum(weight[order]) - weight[order]
-    most = 1 - SIMILAR + 1e-6
-    return found[order[(before <= most * weight.sum()) | (np.arange(len(found)) <= most * len(found))]]
-
-
-def _by_rarest(texts: DataFrame, weights, often) -> DataFrame:
-    """``text_no``, ``band`` (one of its rarest shingles), ``mass`` and ``kinds``."""
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                found, repeats = shingles(text, hashes)
-                weight = weigh(found, repeats, weights.value)
-                rows.append((rarest(found, weight, often.value).view(np.int64), float(weight.sum()), len(found)))
-            yield pd.DataFrame({"text_no": batch["row_no"], "bands": [r[0] for r in rows], "mass": [r[1] for r in rows],
-                                "kinds": [r[2] for r in rows]})
-
-    picked = texts.select("row_no", "text").mapInPandas(pick, "text_no bigint, bands array<bigint>, mass double, kinds bigint")
-    return picked.select("text_no", F.explode("bands").alias("band"), "mass", "kinds")
-
-
-def _apart(bands: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of texts that share a band but not a group.
-
-    ``bands`` has rows of ``text_no``, ``band``, ``mass`` and ``kinds``, and
-    ``roots`` the ``root`` of each ``text_no`` that isn't one itself. The texts
-    outside a bucket's largest group are compared with all of the bucket, in
-    blocks, so that no bucket has to be compared in one task.
+    ``bands`` has rows of ``text_no`` and ``band``, and ``roots`` the ``root`` of
+    each ``text_no`` that isn't one itself. The texts outside a bucket's largest
+    group are compared with all of the bucket, in blocks, so that no bucket has
+    to be compared in one task.
     """
     placed = bands.join(roots, "text_no", "left").withColumn("root", F.coalesce("root", "text_no"))
     parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
     buckets = parts.groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("most")).where("n > most.n")
     buckets = buckets.select("band", F.col("most.root").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
                              F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("other_blocks"))
-    split = placed.join(buckets, "band")
+    split = placed.join(buckets, "band").join(sketches, "text_no")
     own = lambda blocks: F.pmod(F.xxhash64("text_no"), F.col(blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
-    values = F.struct("text_no", "root", "mass", "kinds")
+    values = F.struct("text_no", "root", "mass", "kinds", "sketch")
     others = split.where("root <> main").select("band", "main", own("other_blocks").alias("i"), every("blocks").alias("j"), values.alias("x"))
     whole = split.select("band", every("other_blocks").alias("i"), own("blocks").alias("j"), values.alias("y"))
-    # Neither similarity can exceed the ratio of the sizes it compares.
-    may_be_similar = " OR ".join(f"least(x.{size}, y.{size}) >= {SIMILAR - 1e-6} * greatest(x.{size}, y.{size})" for size in ("mass", "kinds"))
-    met = others.join(whole, ["band", "i", "j"]).where("x.root <> y.root AND (y.root = main OR x.text_no < y.text_no)").where(may_be_similar)
+    apart = f"x.root <> y.root AND (y.root = main OR x.text_no < y.text_no) AND {_may_be_similar('x', 'y')}"
+    met = others.join(whole, ["band", "i", "j"]).where(apart)
     return met.select(F.least("x.text_no", "y.text_no").alias("a"), F.greatest("x.text_no", "y.text_no").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
-    """The pairs that are similar enough, judged by their whole texts."""
+def _verified(pairs: DataFrame, rows: DataFrame, weights, folder: str) -> DataFrame:
+    """The pairs that are similar enough, judged by their whole texts.
+
+    ``folder`` is a new folder for the pairs and the texts that they need.
+    """
+    spark = pairs.sparkSession
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row_no")).distinct()
+    rows.select("row_no", "text").join(wanted, "row_no", "left_semi").write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
 
@@ -262,35 +271,35 @@ def group_rows(rows: DataFrame, folder: str) -> DataFrame:
     new folder for tables in between.
     """
     spark = rows.sparkSession
-    weights, often = map(spark.sparkContext.broadcast, class_weights(rows))
+    weights = spark.sparkContext.broadcast(class_weights(rows))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            found = [shingles(text, hashes) for text in batch["text"]]
-            keys = [band_keys(sample(s, weigh(s, n, weights.value))) if len(s) else np.empty(0, np.int64) for s, n in found]
-            yield pd.DataFrame({"row_no": batch["row_no"], "h1": batch["h1"], "h2": batch["h2"], "bands": keys})
+            signed = []
+            for text in batch["text"]:
+                found, repeats = shingles(text, hashes)
+                weight = weigh(found, repeats, weights.value)
+                keys = band_keys(sample(found, weight)) if len(found) else np.empty(0, np.int64)
+                signed.append((keys, float(weight.sum()), len(found), sketch(found, weight)))
+            values = dict(zip(("bands", "mass", "kinds", "sketch"), map(list, zip(*signed))))
+            yield pd.DataFrame({"row_no": batch["row_no"], "h1": batch["h1"], "h2": batch["h2"]} | values)
 
     # Two hashes of 64 bits tell texts apart.
     text = F.coalesce("text", F.lit(""))
     hashed = rows.select("row_no", text.alias("text"), F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
-    hashed.mapInPandas(sign, "row_no bigint, h1 bigint, h2 bigint, bands array<bigint>").write.parquet(f"{folder}/signed")
+    schema = "row_no bigint, h1 bigint, h2 bigint, bands array<bigint>, mass double, kinds bigint, sketch array<bigint>"
+    hashed.mapInPandas(sign, schema).write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     firsts = signed.groupBy("h1", "h2").agg(F.min("row_no").alias("text_no"))
     signed.select("row_no", "h1", "h2").join(firsts, ["h1", "h2"]).select("row_no", "text_no").write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
-    distinct = signed.join(copies.where("row_no = text_no").select("row_no"), "row_no", "left_semi")
-    bands = distinct.select(F.col("row_no").alias("text_no"), F.explode("bands").alias("band"))
-    _candidates(bands).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row_no")).distinct()
-    rows.select("row_no", "text").join(wanted, "row_no", "left_semi").write.parquet(f"{folder}/texts")
-    # Every text that shares a bucket is here, as it was compared with a hub.
-    texts = spark.read.parquet(f"{folder}/texts")
-    roots = components(_verified(pairs, texts, weights)).select(F.col("node").alias("text_no"), "root")
-    _by_rarest(texts, weights, often).write.parquet(f"{folder}/rarest")
-    _apart(spark.read.parquet(f"{folder}/rarest"), roots).write.parquet(f"{folder}/apart")
-    links = _verified(spark.read.parquet(f"{folder}/apart"), texts, weights)
+    distinct = signed.join(copies.where("row_no = text_no").select("row_no"), "row_no", "left_semi").withColumnRenamed("row_no", "text_no")
+    bands = distinct.select("text_no", F.explode("bands").alias("band"))
+    sketches = distinct.select("text_no", "mass", "kinds", "sketch")
+    similar = _verified(_candidates(bands, sketches), rows, weights, f"{folder}/near-hubs")
+    roots = components(similar).select(F.col("node").alias("text_no"), "root")
+    links = _verified(_apart(bands, sketches, roots), rows, weights, f"{folder}/apart")
     for side in ("a", "b"):
         root = roots.select(F.col("text_no").alias(side), "root")
         links = links.join(root, side, "left").withColumn(side, F.coalesce("root", side)).drop("root")

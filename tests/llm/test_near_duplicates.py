@@ -112,3 +112,21 @@ def test_every_document_has_a_class(spark):
     expected = brute_force([r.text for r in docs])
     together = {r.doc_id: docs[expected[i]].doc_id for i, r in enumerate(docs) if (r.text or "").split()}
     assert {i: found[i] for i in together} == together
+
+
+def test_sketches_spare_unlike_pairs_and_lose_none(spark):
+    # Many texts that share 60 of 100 words with each other, and one that has a near copy.
+    rng, hashes = random.Random(3), WordHashes()
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    base = words(60)
+    texts = [" ".join([*base, *words(40)]) for _ in range(60)]
+    texts += [texts[0] + " end", "one two", "one two", "one"]
+    rows = []
+    for i, text in enumerate(texts):
+        found, repeats = nd.shingles(text, hashes)
+        weight = nd.weigh(found, repeats, np.ones(1 << nd.CLASS_BITS))
+        rows.append((i, float(weight.sum()), len(found), nd.sketch(found, weight).tolist()))
+    table = spark.createDataFrame(rows, "text_no bigint, mass double, kinds bigint, sketch array<bigint>")
+    bands = table.selectExpr("text_no", "1L AS band")
+    found = nd._apart(bands, table, spark.createDataFrame([], "text_no bigint, root bigint")).collect()
+    assert {(r.a, r.b) for r in found} == {(0, 60), (61, 62)}
