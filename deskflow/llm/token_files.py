@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskflow.llm.batches import small_parts
 from deskflow.llm.huffman import Codebook, code_lengths
 from deskflow.llm.tokens import encoded_parts
 from deskflow.session import fresh_work_dir
@@ -52,18 +53,17 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID, order: s
 
 def _codes_of(encoded: DataFrame) -> pd.DataFrame:
     """Code lengths from the counts of all ids; one row for each id that occurs."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids, "<u4"))
-                if len(own) > len(total):
-                    total = np.pad(total, (0, len(own) - len(total)))
-                total[:len(own)] += own
+        for part in small_parts(batches):
+            own = np.bincount(np.frombuffer(b"".join(part["ids"].to_pylist()), "<u4"))
+            if len(own) > len(total):
+                total = np.pad(total, (0, len(own) - len(total)))
+            total[:len(own)] += own
         seen = np.flatnonzero(total)
-        yield pd.DataFrame({"id": seen, "n": total[seen]})
+        yield pa.RecordBatch.from_pydict({"id": seen, "n": total[seen]})
 
-    counts = encoded.select("ids").mapInPandas(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     found = counts.toPandas().sort_values("id")
     found["length"] = code_lengths(found["n"].to_numpy(np.int64), LONGEST_CODE)
     return found[["id", "length"]]
@@ -79,44 +79,52 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     codes = _codes_of(encoded)
     spark.createDataFrame(codes, "id bigint, length int").coalesce(1).write.parquet(f"{folder}/codes")
 
-    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = Codebook(codes["id"].to_numpy(), codes["length"].to_numpy())
-        for batch in batches:
-            ids = [np.frombuffer(x, "<u4") for x in batch["ids"]]
+        for part in small_parts(batches):
+            ids = [np.frombuffer(x, "<u4") for x in part["ids"].to_pylist()]
             coded = [book.encode(x) for x in ids]
-            yield pd.DataFrame({"place": batch["place"], "doc_id": batch["doc_id"], "n_tokens": list(map(len, ids)),
-                                "payload": [payload for payload, _ in coded], "checkpoints": [marks for _, marks in coded]})
+            yield pa.RecordBatch.from_pydict({
+                "place": part["place"], "doc_id": part["doc_id"], "n_tokens": pa.array(map(len, ids), pa.int64()),
+                "payload": pa.array([payload for payload, _ in coded], pa.binary()),
+                "checkpoints": pa.array([marks for _, marks in coded], pa.list_(pa.int64()))})
 
     # Sorted before they are compressed: finding the ranges reads the places alone.
     ordered = encoded.repartitionByRange("place").sortWithinPartitions("place")
-    blocks = ordered.mapInPandas(compress, "place bigint, doc_id bigint, n_tokens bigint, payload binary, checkpoints array<bigint>")
+    blocks = ordered.mapInArrow(compress, "place bigint, doc_id bigint, n_tokens bigint, payload binary, checkpoints array<bigint>")
     blocks.select(F.spark_partition_id().alias("shard"), "*").write.parquet(f"{folder}/blocks")
     remove_path(spark, encoded_path)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``shard``, ``place``, ``doc_id`` and ``ids`` (32-bit numbers) of every block."""
+def read_token_files(spark: SparkSession, folder: str, checksums: bool = False) -> DataFrame:
+    """``shard``, ``place``, ``doc_id`` and ``ids`` (32-bit numbers) of every block.
+
+    With ``checksums`` there are ``n_tokens`` and ``ids_crc32``, counted and
+    computed from the ids, in place of the ids themselves.
+    """
     codes = spark.read.parquet(f"{folder}/codes").toPandas()
 
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = Codebook(codes["id"].to_numpy(), codes["length"].to_numpy())
-        for batch in batches:
-            ids = book.decode(list(zip(batch["payload"], batch["checkpoints"], batch["n_tokens"])))
-            yield pd.DataFrame({"shard": batch["shard"], "place": batch["place"], "doc_id": batch["doc_id"],
-                                "ids": [x.astype("<u4").tobytes() for x in ids]})
+        for part in small_parts(batches):
+            marks = part["checkpoints"]
+            starts = marks.offsets.to_numpy() - marks.offsets[0].as_py()
+            marks = np.split(marks.flatten().to_numpy(), starts[1:-1])
+            ids = [x.astype("<u4", copy=False) for x in book.decode(list(zip(part["payload"].to_pylist(), marks, part["n_tokens"].to_pylist())))]
+            found = {"n_tokens": pa.array(map(len, ids), pa.int64()), "ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64())} \
+                if checksums else {"ids": pa.array([x.tobytes() for x in ids], pa.binary())}
+            yield pa.RecordBatch.from_pydict({name: part[name] for name in ("shard", "place", "doc_id")} | found)
 
-    return spark.read.parquet(f"{folder}/blocks").mapInPandas(expand, "shard int, place bigint, doc_id bigint, ids binary")
+    result = "n_tokens bigint, ids_crc32 bigint" if checksums else "ids binary"
+    return spark.read.parquet(f"{folder}/blocks").mapInArrow(expand, f"shard int, place bigint, doc_id bigint, {result}")
 
 
 def block_index(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and
     the checksum of its ids, of all blocks in a folder of token files."""
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"shard": batch["shard"], "place": batch["place"], "doc_id": batch["doc_id"],
-                                "n_tokens": batch["ids"].map(len) // 4, "ids_crc32": batch["ids"].map(zlib.crc32)})
-
-    rows = read_token_files(spark, folder).mapInPandas(check, "shard int, place bigint, doc_id bigint, n_tokens bigint, ids_crc32 bigint")
+    # The ids are checked where they are decoded: a second Python step would
+    # need a second worker beside each task.
+    rows = read_token_files(spark, folder, checksums=True)
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     # One small row a shard is lined up in one place, documents only within shards.
     shards = spark.read.parquet(f"{folder}/blocks").groupBy("shard").agg(F.sum("n_tokens").alias("n"))

@@ -11,16 +11,20 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from deskflow.llm.batches import small_parts
+
 # Words kept while a task runs, and from one task to the next.
-_KNOWN_WORDS, _LASTING_WORDS = 300_000, 60_000
+_KNOWN_WORDS, _LASTING_WORDS = 600_000, 200_000
 _PIECE_BYTES = 2_000_000
 _LINE_WORDS = 200
-_ROWS_AT_ONCE = 500
 _WHITE = b" \t\n\v\f\r"
 
 
@@ -43,7 +47,7 @@ class WordEncoder:
         # Spark's tasks keep all cores busy; threads of the tokenizer only cost memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._rows: dict[bytes, int] = {}
+        self._rows: dict[str, int] = {}
         self._ids = np.empty(0, np.uint32)
         self._starts = np.empty(0, np.int64)
         self._sizes = np.empty(0, np.int64)
@@ -61,18 +65,19 @@ class WordEncoder:
         self._rows = dict(zip(words, range(len(words))))
         self._starts, self._sizes, self._uses = ends - sizes, sizes, self._uses[kept]
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, new: list[str]) -> np.ndarray:
+        """Encode new words and keep them; returns their rows."""
         # New words are encoded in lines of a few hundred; the offsets of the
         # ids tell the words of a line apart.
-        new = list(words)
-        lines = [[w.decode() for w in new[i:i + _LINE_WORDS]] for i in range(0, len(new), _LINE_WORDS)]
+        lines = [new[i:i + _LINE_WORDS] for i in range(0, len(new), _LINE_WORDS)]
         ids, sizes = [], []
         for line, found in zip(lines, self._tokenizer.encode_batch([" ".join(x) for x in lines],
                                                                    add_special_tokens=False)):
             begins = np.cumsum([0, *(len(w) + 1 for w in line[:-1])])
-            at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+            own = found.ids
+            at = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(own))
             sizes.append(np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(line)))
-            ids.append(np.array(found.ids, np.uint32))
+            ids.append(np.array(own, np.uint32))
         ids, sizes = np.concatenate(ids), np.concatenate(sizes)
         first = len(self._rows)
         self._rows.update(zip(new, range(first, first + len(new))))
@@ -80,48 +85,52 @@ class WordEncoder:
         self._sizes = np.concatenate([self._sizes, sizes])
         self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
         self._ids = np.concatenate([self._ids, ids])
-
-    def _look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in order, and how many each word has."""
-        if new := set(words).difference(self._rows):
-            if len(self._rows) > _KNOWN_WORDS:
-                self.forget_rare(_KNOWN_WORDS // 2)
-                new = set(words).difference(self._rows)
-            self._learn(new)
-        rows = np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
-        self._uses += np.bincount(rows, minlength=len(self._uses))
+        return np.arange(first, first + len(new))
+
+    def _rows_of(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
+
+    def _look_up(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text. Each distinct word is looked up once."""
+        # Special tokens are matched in the text as written, so a text that
+        # may hold one keeps its capital letters.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self._rows_of(words)
+        if (known < 0).any() and len(self._rows) > _KNOWN_WORDS:
+            self.forget_rare(_KNOWN_WORDS // 2)
+            known = self._rows_of(words)
+        if len(new := np.flatnonzero(known < 0)):
+            known[new] = self._learn([words[i] for i in new.tolist()])
+        places = coded.indices.to_numpy()
+        self._uses[known] += np.bincount(places, minlength=len(words))
+        rows = known[places]
         sizes = self._sizes[rows]
         ends = np.cumsum(sizes)
-        return self._ids[np.repeat(self._starts[rows] - ends + sizes, sizes) + np.arange(sizes.sum())], ends
+        ids = self._ids[np.repeat(self._starts[rows] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        last_words = np.cumsum(pc.list_value_length(split).to_numpy())
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], last_words])]
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            yield ids[first:last]
 
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    def encode_all(self, texts: Iterable[str | None] | pa.Array) -> Iterator[np.ndarray]:
         """Ids of each whole text, in order; none for a missing text. Short
         texts are looked up together, long ones piece by piece."""
-        held: list[list[bytes]] = []
-        size = 0
-        for text in texts:
-            raw = (text or "").encode()
-            # Special tokens are matched in the text as written, so a text that
-            # may hold one keeps its capital letters.
-            raw = raw if b"<|" in raw else raw.lower()
-            if len(raw) > _PIECE_BYTES:
-                yield from self._encode_held(held)
-                held, size = [], 0
-                yield np.concatenate([self._look_up(p.split())[0] for p in pieces(raw)])
-                continue
-            held.append(raw.split())
-            size += len(raw)
-            if size > _PIECE_BYTES:
-                yield from self._encode_held(held)
-                held, size = [], 0
-        yield from self._encode_held(held)
-
-    def _encode_held(self, held: list[list[bytes]]) -> Iterator[np.ndarray]:
-        ids, ends = self._look_up([w for words in held for w in words])
-        ends = np.concatenate([[0], ends])
-        at = np.cumsum([0, *map(len, held)])
-        for first, last in zip(at[:-1], at[1:]):
-            yield ids[ends[first]:ends[last]]
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        first = size = 0
+        for i, length in enumerate(pc.binary_length(texts).to_pylist()):
+            if size + length > _PIECE_BYTES:
+                yield from self._look_up(texts[first:i])
+                first, size = i, 0
+            if length > _PIECE_BYTES:
+                raw = texts[i].as_py().encode()
+                yield np.concatenate([next(self._look_up(pa.array([p.decode()]))) for p in pieces(raw)])
+                first = i + 1
+            else:
+                size += length
+        yield from self._look_up(texts[first:])
 
 
 @lru_cache(maxsize=1)
@@ -133,8 +142,6 @@ def encoder_of(path: str) -> WordEncoder:
 def encoded_parts(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Small parts of the batches with the ids of their ``text``."""
     encoder = encoder_of(path)
-    for batch in batches:
-        for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            part = batch.slice(at, _ROWS_AT_ONCE)
-            yield part, list(encoder.encode_all(part["text"].to_pylist()))
+    for part in small_parts(batches):
+        yield part, list(encoder.encode_all(part["text"]))
     encoder.forget_rare()

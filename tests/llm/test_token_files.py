@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import heapq
 import os
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -71,3 +73,41 @@ def test_files_give_back_every_text(spark):
     docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
     expected = expected_index({r.doc_id: r.text for r in docs.collect()})
     assert sorted(map(tuple, token_files.index_of_written(docs).collect())) == expected
+
+
+def test_index_needs_one_python_worker_a_task(spark, scratch):
+    token_files.write_token_files(documents(spark, ODD_TEXTS), scratch + "/files", TOKENIZER)
+    plan = token_files.block_index(spark, scratch + "/files")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("MapInPandas") == 1
+    ids = {r.doc_id: bytes(r.ids) for r in token_files.read_token_files(spark, scratch + "/files").collect()}
+    index = token_files.block_index(spark, scratch + "/files").collect()
+    assert {r.doc_id: (r.n_tokens, r.ids_crc32) for r in index} == {k: (len(x) // 4, zlib.crc32(x)) for k, x in ids.items()}
+    assert len(index) == len(ODD_TEXTS)
+
+
+LEFT_AFTER_ENCODING = r"""
+import re, sys
+import numpy as np, pyarrow as pa
+from deskflow.llm import tokens
+
+def held():
+    return sum(map(int, re.findall(r"Pss_Anon:\s+(\d+)", open("/proc/self/smaps_rollup").read()))) / 1024
+
+tokens.encoder_of(sys.argv[1])
+before = held()
+words = np.array([f"w{i:x}" for i in range(2000)])
+def batches():
+    for seed in range(2):
+        picked = np.random.default_rng(seed).choice(words, (6000, 1500))
+        yield pa.RecordBatch.from_pydict({"text": [" ".join(x) for x in picked]})
+for _ in tokens.encoded_parts(batches(), sys.argv[1]):
+    pass
+del _
+print(held() - before)
+"""
+
+
+def test_encoding_gives_its_memory_back():
+    done = subprocess.run([sys.executable, "-c", LEFT_AFTER_ENCODING, TOKENIZER], capture_output=True, text=True, check=True,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert float(done.stdout) < 60
