@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 
+Batch = TypeVar("Batch")
+
 _ROWS_AT_ONCE = 500
 
 
@@ -19,11 +22,18 @@ def give_back_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def lean(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The batches as they come; what each took is given back after it."""
+    for batch in batches:
+        yield batch
+        del batch
+        give_back_memory()
+
+
 def small_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of all batches, a few hundred at a time."""
-    for batch in batches:
+    for batch in lean(batches):
         for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
             yield batch.slice(at, _ROWS_AT_ONCE)
         del batch
-        give_back_memory()
     give_back_memory()

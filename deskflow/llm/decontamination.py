@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow.llm.batches import lean
 from deskflow.llm.columns import whole_row
 from deskflow.llm.words import WordHashes, gram_hashes
 from deskflow.session import fresh_work_dir
@@ -67,7 +68,7 @@ def _item_prints(benchmark: DataFrame) -> DataFrame:
     """Every item's text with its window length and fingerprints."""
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in lean(batches):
             words = [words_in(text) for text in batch["text"]]
             window = [min(len(w), WINDOW) for w in words]
             found = [fingerprints(hashes.of(w), n) if n else np.empty(0, np.int64) for w, n in zip(words, window)]
@@ -136,7 +137,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def screen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in lean(batches):
             words = [words_in(text) for text in batch["text"]]
             passing = []
             for w in words:
@@ -156,7 +157,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in lean(batches):
             rows = []
             for text, named_items in zip(batch["words"], batch["items"]):
                 by_id: dict[str, list[bytes]] = {}

@@ -43,6 +43,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow.llm.batches import lean
 from deskflow.llm.columns import whole_row
 from deskflow.llm.words import WordHashes, gram_hashes
 from deskflow.operators.components import components
@@ -82,7 +83,7 @@ def class_weights(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, total, rows = WordHashes(), np.zeros(1 << CLASS_BITS, np.uint32), 0
-        for batch in batches:
+        for batch in lean(batches):
             rows += len(batch)
             for text in batch["text"]:
                 np.add.at(total, (shingles(text, hashes)[0] >> np.uint64(64 - CLASS_BITS)).astype(np.int64), 1)
@@ -91,7 +92,7 @@ def class_weights(docs: DataFrame) -> np.ndarray:
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, tuple[int, np.ndarray]] = {}
-        for batch in batches:
+        for batch in lean(batches):
             for number, rows, counts in zip(batch["slice"], batch["rows"], batch["counts"]):
                 before, total = sums.get(number, (0, 0))
                 sums[number] = before + rows, total + np.frombuffer(zlib.decompress(counts), np.int64)
@@ -251,7 +252,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, weights, folder: str) -> DataFr
             found, repeats = shingles(text, hashes)
             return found, weigh(found, repeats, weights.value)
 
-        for batch in batches:
+        for batch in lean(batches):
             last, of_last, similar = None, None, []
             for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"]):
                 if a != last:
@@ -275,7 +276,7 @@ def group_rows(rows: DataFrame, folder: str) -> DataFrame:
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in lean(batches):
             signed = []
             for text in batch["text"]:
                 found, repeats = shingles(text, hashes)
