@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from deskflow.llm.batches import small_parts
 from deskflow.llm.huffman import Codebook, code_lengths
@@ -39,24 +40,29 @@ END_ID = 2
 LONGEST_CODE = 18
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID, order: str = "doc_id") -> DataFrame:
+def smallest_type(tokenizer: str, end_id: int = END_ID) -> str:
+    """Type of the shortest numbers that hold all ids: 16 bits for most vocabularies."""
+    return np.min_scalar_type(max(end_id, *Tokenizer.from_file(tokenizer).get_vocab().values())).newbyteorder("<").str
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID, order: str = "doc_id", kind: str = "<u4") -> DataFrame:
     """``place`` (the column ``order``), ``doc_id`` and ``ids``, each text's ids
-    and the end id as 32-bit numbers."""
+    and the end id as numbers of type ``kind``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, found in encoded_parts(batches, tokenizer):
-            ids = pa.array([np.append(x, np.uint32(end_id)).astype("<u4").tobytes() for x in found], pa.binary())
+            ids = pa.array([np.append(x, np.uint32(end_id)).astype(kind).tobytes() for x in found], pa.binary())
             yield pa.RecordBatch.from_arrays([part["place"], part["doc_id"], ids], ["place", "doc_id", "ids"])
 
     placed = docs.select(F.col(order).cast("bigint").alias("place"), "doc_id", "text")
     return placed.mapInArrow(encode, "place bigint, doc_id bigint, ids binary")
 
 
-def _codes_of(encoded: DataFrame) -> pd.DataFrame:
+def _codes_of(encoded: DataFrame, kind: str) -> pd.DataFrame:
     """Code lengths from the counts of all ids; one row for each id that occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for part in small_parts(batches):
-            own = np.bincount(np.frombuffer(b"".join(part["ids"].to_pylist()), "<u4"))
+            own = np.bincount(np.frombuffer(b"".join(part["ids"].to_pylist()), kind))
             if len(own) > len(total):
                 total = np.pad(total, (0, len(own) - len(total)))
             total[:len(own)] += own
@@ -74,15 +80,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     numbers in the column ``order``."""
     spark = docs.sparkSession
     encoded_path = fresh_work_dir(spark, "token-ids")
-    encode_texts(docs, tokenizer, end_id, order).write.option("compression", "zstd").parquet(encoded_path)
+    kind = smallest_type(tokenizer, end_id)
+    encode_texts(docs, tokenizer, end_id, order, kind).write.option("compression", "zstd").parquet(encoded_path)
     encoded = spark.read.parquet(encoded_path)
-    codes = _codes_of(encoded)
+    codes = _codes_of(encoded, kind)
     spark.createDataFrame(codes, "id bigint, length int").coalesce(1).write.parquet(f"{folder}/codes")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = Codebook(codes["id"].to_numpy(), codes["length"].to_numpy())
         for part in small_parts(batches):
-            ids = [np.frombuffer(x, "<u4") for x in part["ids"].to_pylist()]
+            ids = [np.frombuffer(x, kind) for x in part["ids"].to_pylist()]
             coded = [book.encode(x) for x in ids]
             yield pa.RecordBatch.from_pydict({
                 "place": part["place"], "doc_id": part["doc_id"], "n_tokens": pa.array(map(len, ids), pa.int64()),

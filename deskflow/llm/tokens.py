@@ -1,9 +1,10 @@
 """Token ids of whole texts, encoded once per distinct word.
 
 The word-level tokenizer files drop white space and never join characters
-across it, so a text's ids are the ids of its white-space separated words in
-order. Each task keeps the words it has seen with their ids, which is several
-times faster than encoding every text afresh and gives the same ids.
+across it, nor a letter and a punctuation mark after it. So a text's ids are the
+ids of its words in order, and a word is the same with a comma behind it. Each
+task keeps the words it has seen with their ids, which is several times faster
+than encoding every text afresh and gives the same ids.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import repeat
 from operator import itemgetter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from deskflow.llm.batches import small_parts
 
@@ -26,6 +28,9 @@ _KNOWN_WORDS, _LASTING_WORDS = 600_000, 200_000
 _PIECE_BYTES = 2_000_000
 _LINE_WORDS = 200
 _WHITE = b" \t\n\v\f\r"
+# A Latin letter and a punctuation mark. An apostrophe may belong to the letters
+# after it, and a small İ ends in a mark that joins with punctuation.
+_MARK_AFTER_LETTER = r"([a-zA-ZÀ-ÖØ-öø-įı-ɏ])([!-&(-/:-@\[-`{-~])"
 
 
 def pieces(raw: bytes, size: int = _PIECE_BYTES) -> Iterator[bytes]:
@@ -47,6 +52,16 @@ class WordEncoder:
         # Spark's tasks keep all cores busy; threads of the tokenizer only cost memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        # Lower-case ASCII letters need neither normalizing nor splitting, which
+        # take longer than finding their ids.
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        alike = bare.encode(ascii_lowercase).ids == self._tokenizer.encode(ascii_lowercase, add_special_tokens=False).ids
+        self._bare = bare if alike else self._tokenizer
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
         self._rows: dict[str, int] = {}
         self._ids = np.empty(0, np.uint32)
         self._starts = np.empty(0, np.int64)
@@ -65,27 +80,46 @@ class WordEncoder:
         self._rows = dict(zip(words, range(len(words))))
         self._starts, self._sizes, self._uses = ends - sizes, sizes, self._uses[kept]
 
+    def _encode_lines(self, words: list[str], tokenizer: Tokenizer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of words made of letters, and how many each word has."""
+        lines = [words[i:i + _LINE_WORDS] for i in range(0, len(words), _LINE_WORDS)]
+        for line, found in zip(lines, tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids])
+            # Every word has an end, so with as many ends as words each has one.
+            if len(ends) == len(line):
+                yield ids, np.diff(ends, prepend=-1)
+            else:
+                yield from self._encode_lines_by_offsets(line)
+
+    def _encode_lines_by_offsets(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of any words, and how many each word has."""
+        lines = [words[i:i + _LINE_WORDS] for i in range(0, len(words), _LINE_WORDS)]
+        for line, found in zip(lines, self._tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
+            begins = np.cumsum([0, *(len(w) + 1 for w in line[:-1])])
+            ids = np.array(found.ids, np.uint32)
+            at = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(ids))
+            yield ids, np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(line))
+
     def _learn(self, new: list[str]) -> np.ndarray:
         """Encode new words and keep them; returns their rows."""
-        # New words are encoded in lines of a few hundred; the offsets of the
-        # ids tell the words of a line apart.
-        lines = [new[i:i + _LINE_WORDS] for i in range(0, len(new), _LINE_WORDS)]
-        ids, sizes = [], []
-        for line, found in zip(lines, self._tokenizer.encode_batch([" ".join(x) for x in lines],
-                                                                   add_special_tokens=False)):
-            begins = np.cumsum([0, *(len(w) + 1 for w in line[:-1])])
-            own = found.ids
-            at = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(own))
-            sizes.append(np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(line)))
-            ids.append(np.array(own, np.uint32))
-        ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        # New words are encoded in lines of a few hundred.
+        letters = np.fromiter(map(str.isalpha, new), bool, len(new)) & self._ends_word.any()
+        plain = letters & np.fromiter((w.isascii() and w.islower() for w in new), bool, len(new))
+        order = np.concatenate([np.flatnonzero(x) for x in (plain, letters & ~plain, ~letters)])
+        new, n_plain, n_letters = [new[i] for i in order.tolist()], plain.sum(), letters.sum()
+        ids, sizes = map(np.concatenate, zip(*self._encode_lines(new[:n_plain], self._bare),
+                                             *self._encode_lines(new[n_plain:n_letters], self._tokenizer),
+                                             *self._encode_lines_by_offsets(new[n_letters:])))
         first = len(self._rows)
         self._rows.update(zip(new, range(first, first + len(new))))
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
         self._sizes = np.concatenate([self._sizes, sizes])
         self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
         self._ids = np.concatenate([self._ids, ids])
-        return np.arange(first, first + len(new))
+        rows = np.empty(len(new), np.int64)
+        rows[order] = np.arange(first, first + len(new))
+        return rows
 
     def _rows_of(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
@@ -93,8 +127,10 @@ class WordEncoder:
     def _look_up(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text. Each distinct word is looked up once."""
         # Special tokens are matched in the text as written, so a text that
-        # may hold one keeps its capital letters.
-        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        # may hold one stays as it is.
+        parted = pc.replace_substring_regex(pc.ascii_lower(texts), _MARK_AFTER_LETTER, r"\1 \2",
+                                            memory_pool=pa.system_memory_pool())
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, parted)
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()

@@ -57,6 +57,23 @@ def test_words_encode_like_texts():
     assert b"".join(tokens.pieces(b"ab cd  efg h", 3)) == b"ab cd  efg h"
 
 
+def test_a_word_is_learned_once_whatever_mark_follows():
+    encoder, own = tokens.WordEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    # Made-up words before every ASCII mark, and every letter up to U+052F before a comma.
+    marks = [f"qomzav{m} élurk{m}{m}x" for m in map(chr, range(33, 127)) if not m.isalnum()]
+    texts = [*marks, *(f"a{c}, {c}. {c}'s,'ll" for c in map(chr, range(0xA1, 0x530))), "İ, i\u0307, a<\u0338 a,\u0301"]
+    assert [list(x) for x in encoder.encode_all(texts)] == [own.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [w for w in encoder._rows if w.startswith("qomzav")] == ["qomzav", "qomzav'"]
+
+
+def test_ids_are_kept_in_few_bytes(spark):
+    assert token_files.smallest_type(TOKENIZER) == "<u2" and token_files.smallest_type(TOKENIZER, 70_000) == "<u4"
+    docs = documents(spark, ["the end"])
+    for kind in ("<u2", "<u4"):
+        ids = token_files.encode_texts(docs, TOKENIZER, kind=kind).first().ids
+        assert list(np.frombuffer(ids, kind)) == [*Tokenizer.from_file(TOKENIZER).encode("the end").ids, token_files.END_ID]
+
+
 def expected_index(texts):
     own, start, rows = Tokenizer.from_file(TOKENIZER), 0, []
     for key, text in sorted(texts.items()):
