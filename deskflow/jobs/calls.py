call_status_changes: pick each instant's change before pairing it with calls

Symptom: The query shuffled several times what it reads: every pair of a call and a status change, with its texts twice, and all staff's status changes by login.
Evidence: On 40,000 calls and 200,000 changes (4 MB of Parquet) it wrote and read 16 MB of shuffle, 10 MB of it for the 172,131 pairs and 3 MB for changes of other departments.
Fix: The change kept for an instant is the same for every call, so it is chosen before the range join, and windows of a call listed more than once no longer overlap. The join's pairs are then the result. A semi-join with the department's staff drops other people's changes where they are read; Spark broadcasts it only while the staff table is small.
Effect: at 1 GB of input CPU 213 -> 117 s, shuffle 0.86 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 268 -> 69 MB; at 6 GB of input CPU 2146 -> 515 s, shuffle 26.57 -> 0.22 GB, spill 13.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 162 -> 34 s, peak JVM execution memory of a task 1986 -> 88 MB; with hot keys, at 1 GB of input CPU 201 -> 108 s, shuffle 0.72 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 235 -> 68 MB.

@@ -25,8 +25,9 @@ def call_status_changes(spark: SparkSession, tables_dir: str, department_prefix:
                         minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """For every bridged call, the department's status changes from the
     look-back start until bridging."""
-    return K.status_changes_before_call(_t(spark, tables_dir, "call_sessions"),
-                                        _t(spark, tables_dir, "availability_history"),
+    changes = K.of_department_engineers(_t(spark, tables_dir, "availability_history"), _t(spark, tables_dir, "staff"),
+                                        _t(spark, tables_dir, "org_units"), department_prefix)
+    return K.status_changes_before_call(_t(spark, tables_dir, "call_sessions"), changes,
                                         _engineers(spark, tables_dir, department_prefix), minutes)
 
 

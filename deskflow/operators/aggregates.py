@@ -93,6 +93,7 @@ def share_of_total(rows: DataFrame, count_col: str, share_col: str = "share",
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key in ``order`` (deterministic duplicate removal).
+    Rows that are alike in it go by their other columns, from left to right.
 
     Implemented as a ``min`` over a struct of the order columns and the row,
     which aggregates partially before the shuffle: a hot key never gathers

@@ -33,6 +33,16 @@ _IGNORED = r"(?s)Ignored UNALLOCATED numbers: \[[^\]]*\] (.*?)(?:<hr />|$)"
 _CONTACTED = r"Currently contacted \[[^\]]*\] \{([^}]*)\}"
 
 
+def _department_staff(staff: DataFrame, org_units: DataFrame, department_prefix: str,
+                      shifts: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """Staff who have an availability state and work one of the shifts, and
+    the departments whose name starts with the prefix (any case)."""
+    departments = org_units.filter((F.col("unit_type") == F.lit("department"))
+                                   & F.lower(F.col("name")).startswith(department_prefix.lower())).select(
+        F.col("unit_id").alias("department_id"), F.col("name").alias("department"))
+    return staff.filter(F.col("availability_id").isNotNull() & F.col("shift_id").isin(*shifts)), departments
+
+
 def department_engineers(staff: DataFrame, org_units: DataFrame, department_prefix: str = DEPARTMENT_PREFIX,
                          shifts: Sequence[int] = WORKING_SHIFTS) -> DataFrame:
     """Staff of the departments whose name starts with the prefix (any
@@ -40,29 +50,48 @@ def department_engineers(staff: DataFrame, org_units: DataFrame, department_pref
 
     Columns: ``login_id, username, user`` (full name), ``department``.
     """
-    departments = org_units.filter((F.col("unit_type") == F.lit("department"))
-                                   & F.lower(F.col("name")).startswith(department_prefix.lower())).select(
-        F.col("unit_id").alias("department_id"), F.col("name").alias("department"))
-    eligible = staff.filter(F.col("availability_id").isNotNull() & F.col("shift_id").isin(*shifts))
+    eligible, departments = _department_staff(staff, org_units, department_prefix, shifts)
     return eligible.join(departments, "department_id", "inner").select(
         "login_id", "username", C.full_name("first_name", "last_name").alias("user"), "department")
 
 
+def of_department_engineers(rows: DataFrame, staff: DataFrame, org_units: DataFrame,
+                            department_prefix: str = DEPARTMENT_PREFIX,
+                            shifts: Sequence[int] = WORKING_SHIFTS) -> DataFrame:
+    """The rows whose ``login_id`` is one of ``department_engineers``.
+
+    Spark takes an inner join for as large as the product of its sides, so
+    ``department_engineers`` seems too large to broadcast. A semi-join seems no
+    larger than ``staff``; while that is small, other people's rows are dropped
+    where they are read, before any shuffle.
+    """
+    eligible, departments = _department_staff(staff, org_units, department_prefix, shifts)
+    logins = eligible.join(departments, "department_id", "left_semi").select("login_id")
+    return rows.join(logins, "login_id", "left_semi")
+
+
 def status_changes_before_call(calls: DataFrame, availability: DataFrame, engineers: DataFrame,
                                minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """For every bridged call, the department's status changes from
     ``minutes`` before queueing until bridging, both ends included.
 
     One row per call and change time; changes of several people at the same
-    instant keep the smallest ``(user, status, department)``.
+    instant keep the smallest ``(user, status, department)``. That choice is
+    the same for every call, so it is made before changes meet calls, and the
+    pairs, by far the most rows, are never shuffled.
     """
-    anchors = calls.filter(F.col("bridged_at").isNotNull()).select("call_id", "queued_at", "bridged_at")
     changes = availability.join(engineers.select("login_id", "user", "department"), "login_id", "inner").select(
         "changed_at", "user", "status", "department")
-    lo = F.col("queued_at") - F.expr(f"INTERVAL {minutes} MINUTES")
-    pairs = range_join(anchors, changes, lo, F.col("bridged_at"), F.col("changed_at"), bucket_seconds=minutes * 60)
-    rows = pairs.select("call_id", "changed_at", "user", "status", "department")
-    return one_row_per_key(rows, ["call_id", "changed_at"], [F.col("user"), F.col("status"), F.col("department")])
+    changes = one_row_per_key(changes, ["changed_at"], [])
+    since = F.col("queued_at") - F.expr(f"INTERVAL {minutes} MINUTES")
+    windows = calls.select("call_id", since.alias("since"), F.col("bridged_at").alias("until")).dropna(
+        subset=["since", "until"])
+    # Where a call is listed more than once, each window starts after the earlier ones.
+    earlier = Window.partitionBy("call_id").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    after = F.max("until").over(earlier) + F.expr("INTERVAL 1 MICROSECOND")
+    windows = windows.select("call_id", F.greatest("since", after).alias("since"), "until")
+    pairs = range_join(windows, changes, F.col("since"), F.col("until"), F.col("changed_at"), bucket_seconds=minutes * 60)
+    return pairs.select("call_id", "changed_at", "user", "status", "department")
 
 
 def calls_before_call(calls: DataFrame, engineers: DataFrame, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
