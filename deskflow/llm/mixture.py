op5_source_mix: leave texts behind that the mix doesn't take

Symptom: The source mix shuffled every document's text twice, once to line up its source and once to sort by training position, also for documents that the mix then doesn't take.
Evidence: On 0.51 GB of documents it wrote 1,392 MB and read 1,972 MB of shuffle; documents that aren't taken were in both.
Fix: The word totals of a source's runs already tell in which run its share of the mix ends. Documents behind that run are lined up without their text, and those that turn out not to be taken are sorted without it. The totals are computed once and used for both; one row a source is broadcast.
Effect: at 0.6 GB of input CPU 361 -> 318 s, shuffle 1.71 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 173 -> 109 MB; at 6 GB of input CPU 2162 -> 1779 s, shuffle 17.04 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 18.29 -> 18.28 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 173 -> 436 MB; with hot keys, at 0.6 GB of input CPU 240 -> 216 s, shuffle 0.52 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 106 -> 103 MB.

@@ -94,7 +94,8 @@ def plan_mix(rows: DataFrame, schedule_of: Callable[[int], Schedule] = curriculu
     """Add to rows of ``key``, ``source`` and ``size`` what the mix takes.
 
     ``copies`` is how often a row is taken, ``taken`` the words that makes,
-    ``before`` the words of its source in front of it.
+    ``before`` the words of its source in front of it. Further columns, such as
+    the document itself, are kept for rows that are taken and empty for others.
     """
     # Lines are sources with a name for the missing one, so that they can be joined on.
     line = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
@@ -103,17 +104,24 @@ def plan_mix(rows: DataFrame, schedule_of: Callable[[int], Schedule] = curriculu
     runs = order.groupBy("line", "run").agg(F.sum("size").alias("run_size"))
     earlier = Window.partitionBy("line").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select("line", "run", F.coalesce(F.sum("run_size").over(earlier), F.lit(0)).alias("run_start"))
-    within = Window.partitionBy("line", "run").orderBy("place", "key").rowsBetween(Window.unboundedPreceding, -1)
-    lined = order.withColumn("in_run", F.coalesce(F.sum("size").over(within), F.lit(0))).join(runs, ["line", "run"])
-    lined = lined.join(F.broadcast(_source_plan(rows, schedule_of)), "line")
-    before = F.col("run_start") + F.col("in_run")
+    runs = runs.join(F.broadcast(_source_plan(rows, schedule_of)), "line")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     # What full rounds leave of the target goes to the first documents in line.
     left = F.col("target") - whole * F.col("source_size")
+
+    # Documents behind a source's last run that is taken stay behind when the others are lined up.
+    last = runs.where((whole > 0) | (F.col("run_start") < left)).groupBy("line").agg(F.max("run").alias("last_run"))
+    further = [c for c in rows.columns if c not in ("key", "source", "size")]
+    order = order.join(F.broadcast(last), "line", "left").withColumns(
+        {c: F.when(F.col("run") <= F.col("last_run"), F.col(c)) for c in further}).drop("last_run")
+    within = Window.partitionBy("line", "run").orderBy("place", "key").rowsBetween(Window.unboundedPreceding, -1)
+    lined = order.withColumn("in_run", F.coalesce(F.sum("size").over(within), F.lit(0))).join(runs, ["line", "run"])
+    before = F.col("run_start") + F.col("in_run")
     copies = F.when(F.col("size") == 0, 0).otherwise(
         whole + F.when(before + F.col("size") / 2 < left, 1).otherwise(0)).cast("int")
-    return lined.select(*rows.columns, "source_size", "target", "opening", before.alias("before"),
-                        copies.alias("copies"), (copies * F.col("size")).cast("bigint").alias("taken"))
+    mixed = lined.select(*rows.columns, "source_size", "target", "opening", before.alias("before"),
+                         copies.alias("copies"), (copies * F.col("size")).cast("bigint").alias("taken"))
+    return mixed.withColumns({c: F.when(F.col("copies") > 0, F.col(c)) for c in further})
 
 
 def _position_of_copy(copy: Column) -> Column:

@@ -62,3 +62,20 @@ def test_taken_words_are_those_read_in_training_order(spark):
     assert {r.doc_id: (r.taken, r.words_before) for r in found} == {i: (taken[i], first.get(i)) for i in range(len(texts))}
     assert len(found) == len(texts) and len(m.taken_from(docs.union(docs)).collect()) == 2 * len(texts)
     assert m.taken_from(docs.where("false")).count() == 0
+
+
+def test_only_documents_that_are_taken_are_carried_along(spark):
+    texts = [" ".join(["word"] * (1 + i % 5)) for i in range(600)] + [None, "", " "]
+    sources = [*["a", "b", None] * 200, "empty", "empty", "a"]
+    docs = documents(spark, texts, sources)
+    docs = docs.union(docs.where("doc_id % 7 = 0")).union(docs.where("doc_id = 3").selectExpr(*[
+        "CAST(NULL AS bigint) AS doc_id" if c == "doc_id" else c for c in docs.columns]))
+    rows = m.plan_mix(m._sized(docs, m.whole_row())).collect()
+    assert len(rows) == docs.count() and {r.copies for r in rows} >= {0, 1, 2}
+    for r in rows:
+        assert (r.row is None) == (r.copies == 0)
+        assert r.row is None or (r.row.doc_id, r.row.source, len(r.row.text.split())) == (r.key, r.source, r["size"])
+    # The first documents of a source in line are those that are taken once more.
+    for source in {r.source for r in rows}:
+        line = sorted((r.before, -r.copies) for r in rows if r.source == source and r["size"])
+        assert line == sorted(line, key=lambda x: x[1])
