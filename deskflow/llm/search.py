@@ -142,13 +142,25 @@ class Finder:
 
     def add(self, doc_ids: np.ndarray, impacts: np.ndarray) -> None:
         """Search documents, given by their impact (rows: terms) per document."""
+        # Most impacts are 0, and only the others can raise a maximum.
+        term, doc = np.nonzero(impacts)
+        impact = impacts[term, doc]
         # Documents with the same strongest term are put side by side.
-        order = np.argsort((impacts * self.items.weights[:, None]).argmax(axis=0), kind="stable")
-        self.doc_ids = doc_ids[order]
-        self.levels = [impacts[:, order]]
+        strength = impact * self.items.weights[term]
+        most = np.zeros(len(doc_ids))
+        np.maximum.at(most, doc, strength)
+        is_strongest = strength == most[doc]
+        strongest = np.zeros(len(doc_ids), np.int64)
+        strongest[doc[is_strongest]] = term[is_strongest]
+        self.doc_ids, self.order = doc_ids, np.argsort(strongest, kind="stable")
+        node = np.argsort(self.order)[doc]
+        # The lowest level stays as it came; ``order`` tells where its documents are.
+        self.levels = [impacts]
         for size in (DOC_LEAF, NODES_PER_PARENT):
-            below = self.levels[-1]
-            self.levels.append(np.maximum.reduceat(below, np.arange(0, below.shape[1], size), axis=1))
+            node = node // size
+            maxima = np.zeros((len(impacts), -(-self.levels[-1].shape[1] // size)))
+            np.maximum.at(maxima, (term, node), impact)
+            self.levels.append(maxima)
         self._descend(self.items.root, 2, np.arange(self.levels[2].shape[1]))
 
     def _descend(self, node: ItemNode, level: int, columns: np.ndarray) -> None:
@@ -170,16 +182,18 @@ class Finder:
             self._score(node, columns)
 
     def _score(self, node: ItemNode, columns: np.ndarray) -> None:
-        impacts = self.levels[0][np.ix_(node.terms, columns)].astype(self.number, copy=False)
+        docs = self.order[columns]
         for item in node.items:
             terms = self.items.of_item[item]
-            scores = self.items.weights[terms].astype(self.number) @ impacts[np.searchsorted(node.terms, terms)]
+            # Whole rows first: they lie together in memory, single columns don't.
+            impacts = self.levels[0][terms][:, docs].astype(self.number, copy=False)
+            scores = self.items.weights[terms].astype(self.number) @ impacts
             better = np.flatnonzero(scores >= max(1, self.scores[item, -1]))
             if len(better):
                 scores = np.concatenate([self.scores[item], scores[better]])
-                docs = np.concatenate([self.docs[item], self.doc_ids[columns[better]]])
-                first = np.lexsort((docs, -scores))[:self.scores.shape[1]]
-                self.scores[item], self.docs[item] = scores[first], docs[first]
+                found = np.concatenate([self.docs[item], self.doc_ids[docs[better]]])
+                first = np.lexsort((found, -scores))[:self.scores.shape[1]]
+                self.scores[item], self.docs[item] = scores[first], found[first]
 
     def found(self) -> pd.DataFrame:
         item, place = np.nonzero(self.scores)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from deskflow.llm import search as S
@@ -84,3 +86,24 @@ def test_bounds_drop_documents_without_losing_any(spark):
         impacts[np.isin(block.terms, own), i] = 10
     finder.add(np.arange(len(texts)), impacts)
     assert sum(scored) <= len(texts) * len(items) * 0.6
+
+
+def test_searching_needs_little_memory_beside_the_impacts():
+    """Documents hold few of the items' terms, so nothing else is as large as the table of both."""
+    rng = np.random.default_rng(9)
+    rows = pd.DataFrame({"item_id": np.repeat(np.arange(200), 20), "term": rng.integers(0, 4000, 4000)}).drop_duplicates()
+    block = S.build_items(rows.assign(weight=rng.integers(1, 5000, len(rows))))
+    impacts = np.zeros((len(block.terms), 1000))
+    held = rng.integers(0, len(block.terms), (30, 1000))
+    impacts[held, np.arange(1000)] = rng.integers(1, 10**6, (30, 1000))
+    finder = S.Finder(block, 5)
+    tracemalloc.start()
+    finder.add(np.arange(1000) % 990, impacts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < impacts.nbytes / 2
+    found = {(r.item_id, r.doc_id, r.score) for r in finder.found().itertuples()}
+    for item, terms in enumerate(block.of_item):
+        scores = block.weights[terms] @ impacts[terms]
+        best = sorted((-score, doc % 990) for doc, score in enumerate(scores) if score)[:5]
+        assert {(doc, -score) for score, doc in best} == {(doc, score) for i, doc, score in found if i == block.ids[item]}
